@@ -1,0 +1,28 @@
+"""Join helpers.
+
+Only tables whose size has been checked are broadcast. A dimension such as
+the role policy is small by nature, but the check still runs, and a table
+that fails it is joined with a shuffle instead. Tables that grow with the data
+(the catalog, loans) are never hinted: adaptive execution measures the
+shuffled side at run time and broadcasts it only when it is small, and splits
+skewed partitions otherwise.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a dimension table that is broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so the check costs little
+    even when the table turns out to be large.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
