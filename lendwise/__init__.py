@@ -16,6 +16,10 @@ Layout:
 * ``streaming`` - Structured Streaming jobs over the loan feeds.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from lendwise.params import (
     LOST_THRESHOLD_DAYS,
     REPORT_DAY,
@@ -24,6 +28,11 @@ from lendwise.params import (
     TRAIN_FRACTION,
 )
 
+# The few operators that run Python on executors (grouped fits) ship their
+# code to the Python workers by value, so executors need no copy of this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "LOST_THRESHOLD_DAYS",
     "REPORT_DAY",
