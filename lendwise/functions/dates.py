@@ -30,7 +30,7 @@ def parse_day_first(text: Column) -> Column:
     """
     trimmed = strip_blanks(text)
     return F.when(
-        trimmed.rlike(DAY_FIRST_PATTERN), F.try_to_date(trimmed, F.lit(DAY_FIRST_FORMAT))
+        trimmed.rlike(DAY_FIRST_PATTERN), F.try_to_date(trimmed, DAY_FIRST_FORMAT)
     )
 
 
