@@ -51,3 +51,71 @@ def append_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loans table plus the current state of every change-fed loan."""
     state = changes.latest_state(read_loan_updates(spark, tables_dir))
     return changes.append_loans(read_loans(spark, tables_dir), state)
+
+
+# --- SQL statements of what the jobs return --------------------------------
+#
+# Plain SQL over views named after the tables, stating each job's result
+# independently of the DataFrame code; the tests run them on another engine.
+
+VALIDATED_RECORDS_SQL = r"""
+WITH r AS (
+  SELECT *,
+         regexp_replace(borrow_date, '^\s+|\s+$', '', 'g') AS b_t,
+         regexp_replace(return_date, '^\s+|\s+$', '', 'g') AS r_t,
+         lower(regexp_replace(reservation_status, '^\s+|\s+$', '', 'g')) AS s_t,
+         regexp_replace(overdue_status, '^\s+|\s+$', '', 'g') AS o_t
+  FROM loan_records),
+p AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(b_t, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+              THEN CAST(try_strptime(b_t, '%d-%m-%Y') AS DATE) END AS b_d,
+         CASE WHEN regexp_full_match(r_t, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+              THEN CAST(try_strptime(r_t, '%d-%m-%Y') AS DATE) END AS r_d
+  FROM r)
+SELECT *,
+       CASE WHEN b_d IS NULL THEN 'borrow_date'
+            WHEN r_t <> '' AND r_d IS NULL THEN 'return_date'
+            WHEN s_t NOT IN ('true', 'false') THEN 'reservation_status'
+            WHEN o_t NOT IN ('0', '1') THEN 'overdue_status' END AS reason
+FROM p
+"""
+
+INGEST_LOAN_RECORDS_SQL = f"""
+SELECT record_id, nullif(user_id, '') AS user_id, nullif(book_id, '') AS book_id,
+       b_d AS borrow_date, r_d AS return_date, s_t = 'true' AS reservation_status,
+       CAST(o_t AS INTEGER) AS overdue_status, nullif(user_role, '') AS user_role,
+       nullif(book_category, '') AS book_category
+FROM ({VALIDATED_RECORDS_SQL}) WHERE reason IS NULL
+"""
+
+REJECT_LOAN_RECORDS_SQL = f"""
+SELECT record_id, borrow_date, return_date, reservation_status, overdue_status,
+       user_id, book_id, user_role, book_category, reason
+FROM ({VALIDATED_RECORDS_SQL}) WHERE reason IS NOT NULL
+"""
+
+EXPORT_LOANS_CSV_SQL = """
+SELECT coalesce(user_id, '') AS user_id, coalesce(book_id, '') AS book_id,
+       coalesce(strftime(borrow_date, '%d-%m-%Y'), '') AS borrow_date,
+       coalesce(strftime(return_date, '%d-%m-%Y'), '') AS return_date,
+       CASE WHEN reservation_status THEN 'TRUE' WHEN NOT reservation_status THEN 'FALSE'
+            ELSE '' END AS reservation_status,
+       coalesce(CAST(overdue_status AS VARCHAR), '') AS overdue_status,
+       coalesce(user_role, '') AS user_role, coalesce(book_category, '') AS book_category
+FROM (SELECT DISTINCT * FROM loans)
+"""
+
+LOAN_STATE_SQL = """
+SELECT DISTINCT ON (loan_id) loan_id, user_id, book_id, borrow_date, return_date,
+       reservation_status, overdue_status, user_role, book_category, checkout_hour, updated_at
+FROM loan_updates ORDER BY loan_id, updated_at DESC
+"""
+
+APPEND_LOANS_SQL = f"""
+SELECT loan_id, user_id, book_id, borrow_date, return_date, reservation_status,
+       overdue_status, user_role, book_category, checkout_hour FROM loans
+UNION ALL
+SELECT loan_id, user_id, book_id, borrow_date, return_date, reservation_status,
+       overdue_status, user_role, book_category, checkout_hour FROM ({LOAN_STATE_SQL})
+"""

@@ -26,7 +26,13 @@ from lendwise.operators import metrics as mt
 from lendwise.operators import series as ser
 from lendwise.operators import usage
 from lendwise.params import LOST_THRESHOLD_DAYS, REPORT_DAY, RISK_LABELS
-from lendwise.plans.circulation import lost_loans_report
+from lendwise.plans.circulation import (
+    AGED_OPEN_LOANS_SQL,
+    AVAILABILITY_SERIES_SQL,
+    DISTINCT_LOANS_SQL,
+    MONTHLY_SERIES_SQL,
+    lost_loans_report,
+)
 from lendwise.plans.risk import riskiest_first, train_late_model
 from lendwise.session import new_run_dir
 from lendwise.sources import export
@@ -209,3 +215,21 @@ def dashboard_panels(
     for panel in panels[1:]:
         result = result.unionByName(panel)
     return result
+
+
+# --- SQL statement of the report's row counts -------------------------------
+
+CIRCULATION_REPORT_SQL = f"""
+WITH m AS (SELECT count(*) AS n FROM ({MONTHLY_SERIES_SQL})),
+d AS (SELECT count(*) AS n FROM ({AVAILABILITY_SERIES_SQL})),
+a AS ({AGED_OPEN_LOANS_SQL})
+SELECT 'enriched_loans' AS report_table, CAST(count(*) AS BIGINT) AS row_count
+FROM ({DISTINCT_LOANS_SQL})
+UNION ALL SELECT 'demand_backtest', CAST(n - floor(n * 0.8) AS BIGINT) FROM m
+UNION ALL SELECT 'availability_backtest', CAST(n - floor(n * 0.8) AS BIGINT) FROM d
+UNION ALL SELECT 'model_metrics', CAST(4 AS BIGINT)
+UNION ALL SELECT 'lost_loans', CAST(count(*) FILTER (WHERE borrow_age > expected_days + 14) AS BIGINT)
+FROM a
+UNION ALL SELECT 'scored_loans', CAST(count(*) AS BIGINT) FROM a
+UNION ALL SELECT 'classifier_accuracy', CAST(1 AS BIGINT)
+"""

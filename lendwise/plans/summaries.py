@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwise.operators import approx
 from lendwise.operators import catalog as cat
 from lendwise.operators import loans as ln
+from lendwise.plans.circulation import TOP_TITLES_SQL
 from lendwise.sources.tables import read_books, read_loans, read_policy
 
 
@@ -27,3 +28,8 @@ def approx_open_loan_age_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_distinct_borrowers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct borrowers per borrow month."""
     return approx.approx_distinct_borrowers_by_month(read_loans(spark, tables_dir))
+
+
+# The approximate titles summary counts exactly, so its result is stated by
+# the exact top-titles statement; the other summaries are estimates.
+APPROX_TOP_TITLES_SQL = TOP_TITLES_SQL

@@ -60,7 +60,8 @@ def write_loans_csv(loans: DataFrame, path: str) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("quoteAll", False)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -73,6 +74,9 @@ def read_loans_csv(spark, path: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
