@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.params import LATE_CUTOFF
+from lendwise.session import materialize
 
 DURATION_FEATURES = ["days_borrowed", "days_since_due"]
 CATEGORICAL_FEATURES = ["user_role", "book_category"]
@@ -37,9 +38,11 @@ LABEL = "violation_label"
 WITH_DURATIONS = True
 WITHOUT_DURATIONS = False
 
-# Newton-step cap and convergence tolerance (largest relative weight change).
+# Newton-step cap and convergence tolerances: largest relative weight change,
+# and remaining improvement relative to the objective.
 MAX_ITER = 100
 TOLERANCE = 1e-9
+DECREMENT_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -98,10 +101,8 @@ def eligible_loans(features: DataFrame) -> DataFrame:
 
 def learn_encoding(train: DataFrame, with_durations: bool = WITH_DURATIONS) -> Encoding:
     """Sorted distinct non-null levels of role and category among training rows."""
-    levels = {}
-    for col in CATEGORICAL_FEATURES:
-        rows = train.where(F.col(col).isNotNull()).select(col).distinct().collect()
-        levels[col] = sorted(r[0] for r in rows)
+    row = train.agg(*[F.collect_set(col).alias(col) for col in CATEGORICAL_FEATURES]).first()
+    levels = {col: sorted(row[col] or []) for col in CATEGORICAL_FEATURES}
     return Encoding(levels, with_durations)
 
 
@@ -161,6 +162,9 @@ def _newton(data: DataFrame, n_features: int) -> np.ndarray:
         except np.linalg.LinAlgError:
             step_dir = np.linalg.lstsq(h, g, rcond=None)[0]
         slope = float(g @ step_dir)
+        # Half the squared Newton decrement bounds the remaining improvement.
+        if slope / 2 <= DECREMENT_TOLERANCE * (1.0 + abs(objective)):
+            break
         step = 1.0
         while True:
             candidate = weights - step * step_dir
@@ -180,7 +184,7 @@ def fit_late_classifier(train: DataFrame, encoding: Encoding) -> LateModel:
     """Fit the penalised logistic regression on training rows.
 
     Training rows are collapsed to distinct feature vectors with a count,
-    checkpointed, and the objective is minimised by damped Newton steps; each
+    written to the checkpoint folder, and the objective is minimised by damped Newton steps; each
     step is one Spark job whose partitions return their partial gradient and
     Hessian (a few hundred numbers each). Newton converges in a handful of steps even when the
     classes are nearly separable, where first-order methods crawl.
@@ -191,7 +195,8 @@ def fit_late_classifier(train: DataFrame, encoding: Encoding) -> LateModel:
         *[c.alias(f"f{i}") for i, c in enumerate(encoding.columns())],
         F.col(LABEL).cast("double").alias("label"),
         "weight",
-    ).checkpoint()
+    )
+    data = materialize(data, "late-model-rows")
     stats = data.agg(F.sum("weight").alias("n"), F.collect_set("label").alias("labels")).first()
     n_train = int(stats["n"] or 0)
     labels = set(stats["labels"] or [])

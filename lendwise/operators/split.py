@@ -56,8 +56,28 @@ def _bucket(level: int):
     return F.shiftright(F.col(HASH_COL), shift)
 
 
-def _cutoffs(rows: DataFrame, label: str, id_col: str, quotas: dict, sizes: dict) -> dict:
-    """The (hash, id) of each class's last test row, for classes needing a cut."""
+def _histogram(rows: DataFrame, label: str, level: int, scope=None) -> dict:
+    """Row counts per class and hash bucket at ``level``: {class: [(bucket, n), ...]}."""
+    if scope is not None:
+        rows = rows.where(scope)
+    hist = (
+        rows.groupBy(F.col(label).alias("c"), _bucket(level).alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    by_class: dict = {}
+    for r in hist:
+        by_class.setdefault(r["c"], []).append((r["b"], r["n"]))
+    return by_class
+
+
+def _cutoffs(
+    rows: DataFrame, label: str, id_col: str, quotas: dict, sizes: dict, first: dict
+) -> dict:
+    """The (hash, id) of each class's last test row, for classes needing a cut.
+
+    ``first`` is the level-1 histogram, already computed with the class sizes.
+    """
     pending = {c: q for c, q in quotas.items() if 0 < q < sizes[c]}
     found: dict = {}
     narrowed = {c: [] for c in pending}  # per class: bucket chosen at each level
@@ -72,18 +92,13 @@ def _cutoffs(rows: DataFrame, label: str, id_col: str, quotas: dict, sizes: dict
                 cond = cond & (_bucket(lvl) == F.lit(b))
             return cond
 
-        scope = None
-        for c in pending:
-            scope = in_range(c) if scope is None else scope | in_range(c)
-        hist = (
-            rows.where(scope)
-            .groupBy(F.col(label).alias("c"), _bucket(level).alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        by_class: dict = {}
-        for r in hist:
-            by_class.setdefault(r["c"], []).append((r["b"], r["n"]))
+        if level == 1:
+            by_class = first
+        else:
+            scope = None
+            for c in pending:
+                scope = in_range(c) if scope is None else scope | in_range(c)
+            by_class = _histogram(rows, label, level, scope)
         ranked = {}
         for c in list(pending):
             need = pending[c]
@@ -135,12 +150,10 @@ def stratified_split(
     ``df`` must hold one row per id and no null labels.
     """
     hashed = df.withColumn(HASH_COL, F.xxhash64(F.lit(seed), F.col(id_col)))
-    sizes = {
-        r["c"]: r["n"]
-        for r in hashed.groupBy(F.col(label).alias("c")).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    first = _histogram(hashed, label, 1)
+    sizes = {c: sum(n for _, n in buckets) for c, buckets in first.items()}
     quotas = class_quotas(sizes, test_fraction)
-    cuts = _cutoffs(hashed, label, id_col, quotas, sizes)
+    cuts = _cutoffs(hashed, label, id_col, quotas, sizes, first)
     is_test = F.lit(False)
     for c, q in quotas.items():
         if q == 0:

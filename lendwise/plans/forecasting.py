@@ -1,10 +1,10 @@
 """Demand and availability back-tests as named jobs over a folder of tables.
 
-The availability jobs build the daily series once, checkpoint it (a few
+The availability jobs build the daily series once, write it (a few
 thousand rows per series, whatever the loan volume) into the session's
 checkpoint folder, and fit every model from that copy. The fits then never
 re-read or re-shuffle the loans, and a lost executor costs a re-read of the
-checkpoint rather than of the loans.
+written series rather than of the loans.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from lendwise.operators import forecast as fc
 from lendwise.operators import loans as ln
 from lendwise.operators import metrics as mt
 from lendwise.operators import series as ser
+from lendwise.session import materialize
 from lendwise.sources.tables import read_books, read_loans
 
 
@@ -29,7 +30,7 @@ def _availability_split(
     daily = ser.availability_series(
         _loans(spark, tables_dir), cat.dedupe_catalog(read_books(spark, tables_dir)), keys
     )
-    return fc.availability_split(daily).checkpoint()
+    return materialize(fc.availability_split(daily), "availability-series")
 
 
 def _demand_backtest(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:

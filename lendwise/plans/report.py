@@ -49,6 +49,12 @@ REPORT_TABLES = [
 ]
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class Snapshot:
     loans: DataFrame
@@ -88,14 +94,16 @@ def run_circulation_report(
 
     write("enriched_loans", cat.enrich_loans(snap.loans, snap.catalog))
     demand = write("demand_backtest", fc.forecast_demand(ser.monthly_demand(snap.loans)))
-    split = fc.availability_split(ser.availability_series(snap.loans, snap.catalog)).checkpoint()
+    split = fc.availability_split(ser.availability_series(snap.loans, snap.catalog))
+    split = write_table(split, f"{run_dir}/work/availability_series")
     availability = write("availability_backtest", fc.compare_availability(split))
     write("model_metrics", mt.model_scoreboard(demand, availability))
     write(
         "lost_loans",
         lost_loans_report(snap.loans, snap.catalog, snap.policy, as_of, threshold_days),
     )
-    features = ln.violation_features(snap.loans, snap.policy, as_of).checkpoint()
+    features = ln.violation_features(snap.loans, snap.policy, as_of)
+    features = write_table(features, f"{run_dir}/work/loan_features")
     late = train_late_model(features)
     write(
         "scored_loans",

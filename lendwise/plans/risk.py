@@ -1,7 +1,7 @@
 """Late-return risk jobs: split, fit, accuracy and scoring of open loans.
 
 The per-loan features are computed once from the distinct loans and
-checkpointed into the session's checkpoint folder; the split, the fit, the
+written into the session's checkpoint folder; the split, the fit, the
 accuracy and the scoring all read that copy instead of re-shuffling the loans.
 """
 
@@ -19,6 +19,7 @@ from lendwise.operators import classifier as clf
 from lendwise.operators import loans as ln
 from lendwise.operators import split as sp
 from lendwise.params import REPORT_DAY, RISK_LABELS, TOP_RISKS
+from lendwise.session import materialize
 from lendwise.sources.tables import read_books, read_loans, read_policy
 
 SCORED_COLUMNS = ["loan_id", "user_id", "book_title", "borrow_date", "late_probability",
@@ -44,7 +45,8 @@ def loan_features(
     spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY
 ) -> DataFrame:
     loans = ln.distinct_loans(read_loans(spark, tables_dir))
-    return ln.violation_features(loans, read_policy(spark, tables_dir), as_of).checkpoint()
+    features = ln.violation_features(loans, read_policy(spark, tables_dir), as_of)
+    return materialize(features, "loan-features")
 
 
 def train_late_model(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every lendwise job relies on. Adaptive execution re-plans joins
 # from measured shuffle sizes: it turns a join into a broadcast only when the
@@ -67,3 +67,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder for one run of ``job``."""
     stamp = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/lendwise/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder; read it back.
+
+    This cuts the lineage: later jobs read the written table instead of
+    recomputing (and re-shuffling) its inputs, and a lost executor costs a
+    re-read of the table. Unlike a reliable RDD checkpoint, which computes its
+    input once for the action and again to write the checkpoint, the plan
+    runs once.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
