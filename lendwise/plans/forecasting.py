@@ -1,8 +1,9 @@
 """Demand and availability back-tests as named jobs over a folder of tables.
 
-The availability jobs build the daily series once, write it (a few
-thousand rows per series, whatever the loan volume) into the session's
-checkpoint folder, and fit every model from that copy. The fits then never
+Each job builds its series once - monthly demand or daily availability, a
+few thousand rows per series whatever the loan volume - writes it into the
+session's checkpoint folder, and fits every model from that copy. The fits
+(bounds, zero-filling, sums for least squares, hold-out rows) then never
 re-read or re-shuffle the loans, and a lost executor costs a re-read of the
 written series rather than of the loans.
 """
@@ -34,7 +35,7 @@ def _availability_split(
 
 
 def _demand_backtest(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    monthly = ser.monthly_demand(_loans(spark, tables_dir), keys)
+    monthly = materialize(ser.monthly_demand(_loans(spark, tables_dir), keys), "monthly-demand")
     return fc.forecast_demand(monthly, keys)
 
 
