@@ -71,25 +71,41 @@ def forecast_availability_holt_winters(
 
 
 def forecast_availability_tree(
-    split: DataFrame, max_depth: int = TREE_MAX_DEPTH, seed: int = SPLIT_SEED
+    split: DataFrame,
+    keys: Sequence[str] = (),
+    max_depth: int = TREE_MAX_DEPTH,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Depth-limited squared-error regression tree of available copies.
 
-    Fitted with Spark ML on the training days. Each training day's value is
-    its own split candidate (up to ``MAX_TREE_BINS``), so thresholds match an
-    exact tree on series of ordinary length. Each leaf predicts the mean of
-    its training days.
+    Fitted with Spark ML (distributed) on the training days. Each training
+    value is its own split candidate up to ``MAX_TREE_BINS``, so thresholds
+    match an exact tree on series of ordinary length; each leaf predicts the
+    mean of its training days.
+
+    With ``keys`` one pooled tree serves every series, with each series'
+    training mean as an extra feature, so series of different sizes share
+    structure (weekday, season, flows) while keeping their own level. Series
+    without training days get null predictions.
     """
-    assembler = VectorAssembler(inputCols=AVAILABILITY_FEATURES, outputCol="features")
+    features = list(AVAILABILITY_FEATURES)
+    rows = split
+    if keys:
+        level = (
+            split.where("is_train")
+            .groupBy(*keys)
+            .agg(F.avg("available_books").alias("series_level"))
+        )
+        rows = split.join(level, list(keys), "left").where(F.col("series_level").isNotNull())
+        features.append("series_level")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     train = assembler.transform(
-        split.where("is_train").withColumn("label", F.col("available_books").cast("double"))
+        rows.where("is_train").withColumn("label", F.col("available_books").cast("double"))
     )
     n_train = train.count()
-    test = split.where(~F.col("is_train"))
+    test = split.where(~F.col("is_train")).select(*keys, "date", "available_books")
     if n_train == 0:
-        return test.select(
-            "date", "available_books", F.lit(None).cast("double").alias("pred_tree")
-        )
+        return test.withColumn("pred_tree", F.lit(None).cast("double"))
     tree = DecisionTreeRegressor(
         maxDepth=max_depth,
         maxBins=int(min(max(n_train, 32), MAX_TREE_BINS)),
@@ -101,18 +117,22 @@ def forecast_availability_tree(
         predictionCol="pred_tree",
     )
     model = tree.fit(train)
-    return model.transform(assembler.transform(test)).select(
-        "date", "available_books", "pred_tree"
+    predicted = model.transform(assembler.transform(rows.where(~F.col("is_train"))))
+    if not keys:
+        return predicted.select("date", "available_books", "pred_tree")
+    return test.join(
+        predicted.select(*keys, "date", "pred_tree"), [*keys, "date"], "left"
     )
 
 
-def compare_availability(split: DataFrame) -> DataFrame:
-    """Hold-out days with the actual value and all three forecasts."""
-    linear = forecast_availability_linear(split)
-    hw = forecast_availability_holt_winters(split).select("date", "pred_holt_winters")
-    tree = forecast_availability_tree(split).select("date", "pred_tree")
+def compare_availability(split: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Hold-out days with the actual value and all three forecasts, per key."""
+    on = [*keys, "date"]
+    linear = forecast_availability_linear(split, keys)
+    hw = forecast_availability_holt_winters(split, keys).select(*on, "pred_holt_winters")
+    tree = forecast_availability_tree(split, keys).select(*on, "pred_tree")
     return (
-        linear.join(hw, "date", "left")
-        .join(tree, "date", "left")
-        .select("date", "available_books", "pred_linear", "pred_holt_winters", "pred_tree")
+        linear.join(hw, on, "left")
+        .join(tree, on, "left")
+        .select(*on, "available_books", "pred_linear", "pred_holt_winters", "pred_tree")
     )

@@ -29,18 +29,22 @@ def regression_metrics(
     )
 
 
-def model_scoreboard(demand: DataFrame, availability: DataFrame) -> DataFrame:
-    """MAE and R² of the four regressors, one row per model.
+def model_scoreboard(
+    demand: DataFrame, availability: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """MAE and R² of the four regressors, one row per model (and key).
 
     ``demand`` is the demand back-test and ``availability`` the three-way
     availability comparison; their hold-out rows are stacked by model.
     """
     stacked = demand.select(
+        *keys,
         F.lit(DEMAND_MODEL).alias("model"),
         F.col("actual_demand").cast("double").alias("actual"),
         F.col("predicted_demand").alias("predicted"),
     ).unionByName(
         availability.select(
+            *keys,
             F.col("available_books").cast("double").alias("actual"),
             F.inline(
                 F.array(
@@ -52,6 +56,8 @@ def model_scoreboard(demand: DataFrame, availability: DataFrame) -> DataFrame:
                     F.struct(F.lit(TREE_MODEL).alias("model"), F.col("pred_tree").alias("predicted")),
                 )
             ),
-        ).select("model", "actual", "predicted")
+        ).select(*keys, "model", "actual", "predicted")
+    )
+    return regression_metrics(stacked, "actual", "predicted", [*keys, "model"]).select(
+        *keys, "model", "mae", "r2"
     )
-    return regression_metrics(stacked, "actual", "predicted", ["model"]).select("model", "mae", "r2")

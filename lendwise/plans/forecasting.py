@@ -109,3 +109,25 @@ def model_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         _demand_backtest(spark, tables_dir),
         fc.compare_availability(_availability_split(spark, tables_dir)),
     )
+
+
+def forecast_availability_tree_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regression-tree back-test of daily available copies per loan category (pooled tree)."""
+    keys = ("book_category",)
+    return fc.forecast_availability_tree(_availability_split(spark, tables_dir, keys), keys)
+
+
+def compare_availability_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three availability forecasters beside the actual value, per loan category."""
+    keys = ("book_category",)
+    return fc.compare_availability(_availability_split(spark, tables_dir, keys), keys)
+
+
+def model_scoreboard_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out MAE and R² of the four regressors for every loan category."""
+    keys = ("book_category",)
+    return mt.model_scoreboard(
+        _demand_backtest(spark, tables_dir, keys),
+        fc.compare_availability(_availability_split(spark, tables_dir, keys), keys),
+        keys,
+    )

@@ -224,3 +224,20 @@ def test_unknown_role_or_reservation_is_not_scored(spark):
     )
     rows = clf.score_loans(df, model).collect()
     assert all(r["margin"] is None and r["late_probability"] is None for r in rows)
+
+
+def test_pooled_tree_keeps_each_series_level(spark):
+    # Two made-up series with the same weekday step at different levels.
+    rows = []
+    for key, base in (("a", 10), ("b", 100)):
+        for i in range(70):
+            day = D(2024, 1, 1) + datetime.timedelta(days=i)
+            rows.append((key, day, i, 70, base + (10 if day.weekday() >= 5 else 0), 0, 0))
+    daily = spark.createDataFrame(
+        rows,
+        "k string, date date, time_idx int, n_periods int, available_books long, "
+        "checkouts long, returns long",
+    )
+    result = fc.forecast_availability_tree(fc.availability_split(daily), ("k",)).collect()
+    assert len(result) == 28
+    assert all(r["pred_tree"] == pytest.approx(r["available_books"]) for r in result)
