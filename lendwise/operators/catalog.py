@@ -83,7 +83,9 @@ def backfill_catalog(
 def catalog_issues(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Books needing catalog attention: borrowed but missing, or listed twice or more.
 
-    ``loans`` may hold repeated rows; loans are counted by distinct id.
+    ``loans`` may hold repeated rows; loans are counted by distinct id. Both
+    sides are reduced to one row per book first and combined with one outer
+    join, so each table is read once.
     """
     listed = books.groupBy("book_id").agg(F.count(F.lit(1)).alias("catalog_rows"))
     borrowed = (
@@ -91,23 +93,14 @@ def catalog_issues(books: DataFrame, loans: DataFrame) -> DataFrame:
         .groupBy("book_id")
         .agg(F.count_distinct("loan_id").alias("loans"))
     )
-    repeated = (
-        listed.where(F.col("catalog_rows") >= 2)
-        .join(borrowed, on="book_id", how="left")
-        .select(
-            "book_id",
-            F.lit("repeated").alias("issue"),
-            "catalog_rows",
-            F.coalesce(F.col("loans"), F.lit(0)).cast("long").alias("loans"),
-        )
-    )
-    missing = borrowed.join(listed, on="book_id", how="left_anti").select(
+    both = listed.join(borrowed, on="book_id", how="full")
+    missing = F.col("catalog_rows").isNull()
+    return both.where(missing | (F.col("catalog_rows") >= 2)).select(
         "book_id",
-        F.lit("missing").alias("issue"),
-        F.lit(0).cast("long").alias("catalog_rows"),
-        F.col("loans").cast("long"),
+        F.when(missing, F.lit("missing")).otherwise(F.lit("repeated")).alias("issue"),
+        F.coalesce(F.col("catalog_rows"), F.lit(0)).cast("long").alias("catalog_rows"),
+        F.coalesce(F.col("loans"), F.lit(0)).cast("long").alias("loans"),
     )
-    return repeated.unionByName(missing)
 
 
 def total_capacity(catalog: DataFrame) -> DataFrame:

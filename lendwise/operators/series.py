@@ -2,9 +2,11 @@
 
 Every series is built the same way: loans are aggregated to one row per key
 and period first (a map-side combined aggregate, so a hot book or category
-costs no more than a cold one), a gap-free calendar is generated per key from
-that key's bounds, and the two are joined. Windows run over the aggregated
-series only, where each key holds at most one row per calendar period.
+costs no more than a cold one); then each aggregated row, ordered within its
+key, emits itself and zero rows for the empty periods up to the next row
+(``lead`` + ``sequence``). The loans are read once, no calendar join is
+needed, and windows only ever see the aggregated series, where each key holds
+at most one row per calendar period.
 
 ``keys`` names the series key columns; ``()`` gives one library-wide series.
 Loans with a null key are left out of keyed series.
@@ -75,33 +77,13 @@ def daily_flows(loans: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def calendar(
-    bounds: DataFrame,
-    keys: Sequence[str] = (),
-    unit: str = DAY,
-    start_col: str = "start_date",
-    end_col: str = "end_date",
-    date_col: str = "date",
-) -> DataFrame:
-    """One row per period between each key's inclusive bounds.
+def _ordered(keys: Sequence[str], date_col: str) -> Window:
+    return Window.partitionBy(*keys).orderBy(date_col)
 
-    Bounds must be period starts (any day for days, a first of the month for
-    months). Adds ``time_idx`` (periods since the key's first, from 0) and
-    ``n_periods`` (the key's series length).
-    """
-    start, end = F.col(start_col), F.col(end_col)
-    if unit == DAY:
-        step = F.expr("INTERVAL 1 DAY")
-        length = F.datediff(end, start) + 1
-    elif unit == MONTH:
-        step = F.expr("INTERVAL 1 MONTH")
-        length = F.months_between(end, start).cast("int") + 1
-    else:
-        raise ValueError(f"unknown calendar unit {unit!r}")
-    return bounds.select(
-        *keys,
-        F.posexplode(F.sequence(start, end, step)).alias("time_idx", date_col),
-        length.cast("int").alias("n_periods"),
+
+def _whole(keys: Sequence[str], date_col: str) -> Window:
+    return _ordered(keys, date_col).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
 
 
@@ -111,25 +93,57 @@ def fill_calendar(
     date_col: str,
     value_cols: Sequence[str],
     unit: str = DAY,
-    start: Column | None = None,
-    end: Column | None = None,
 ) -> DataFrame:
-    """Zero-fill ``counts`` over each key's calendar.
+    """Zero-fill ``counts`` between each key's first and last period.
 
-    The calendar runs from ``start`` to ``end`` per key, by default the first
-    and last ``date_col`` present in ``counts``. Missing counts become 0.
+    ``counts`` holds at most one row per key and period (period starts: any
+    day for days, firsts of the month for months). Each row is expanded into
+    itself plus one zero row per missing period before the key's next row.
+    Adds ``time_idx`` (periods since the key's first, from 0) and
+    ``n_periods`` (the key's series length).
     """
-    start = F.min(date_col) if start is None else start
-    end = F.max(date_col) if end is None else end
-    bounds = counts.groupBy(*keys).agg(start.alias("start_date"), end.alias("end_date"))
-    grid = calendar(bounds, keys, unit, date_col=date_col)
-    filled = grid.join(counts, on=[*keys, date_col], how="left")
-    return filled.select(
+    date = F.col(date_col)
+    following = F.lead(date).over(_ordered(keys, date_col))
+    first = F.min(date).over(_whole(keys, date_col))
+    last = F.max(date).over(_whole(keys, date_col))
+    if unit == DAY:
+        step = F.expr("INTERVAL 1 DAY")
+        stop = F.coalesce(F.date_sub(following, 1), date)
+    elif unit == MONTH:
+        step = F.expr("INTERVAL 1 MONTH")
+        stop = F.coalesce(F.add_months(following, -1), date)
+    else:
+        raise ValueError(f"unknown calendar unit {unit!r}")
+    framed = counts.select(
         *keys,
-        date_col,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in value_cols],
-        "time_idx",
-        "n_periods",
+        date,
+        *[F.col(c) for c in value_cols],
+        stop.alias("_stop"),
+        first.alias("_first"),
+        last.alias("_last"),
+    )
+    expanded = framed.select(
+        *keys,
+        F.posexplode(F.sequence(date, F.col("_stop"), step)).alias("_gap", "_day"),
+        *value_cols,
+        "_first",
+        "_last",
+    )
+    if unit == DAY:
+        index = F.datediff(F.col("_day"), F.col("_first"))
+        length = F.datediff(F.col("_last"), F.col("_first")) + 1
+    else:
+        index = F.months_between(F.col("_day"), F.col("_first")).cast("int")
+        length = F.months_between(F.col("_last"), F.col("_first")).cast("int") + 1
+    return expanded.select(
+        *keys,
+        F.col("_day").alias(date_col),
+        *[
+            F.when(F.col("_gap") == 0, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c)
+            for c in value_cols
+        ],
+        index.cast("int").alias("time_idx"),
+        length.cast("int").alias("n_periods"),
     )
 
 
@@ -178,29 +192,18 @@ def availability_series(
     """Copies on the shelf each day: capacity minus loans outstanding, floored at 0.
 
     The series runs from each key's first borrow day to the later of its last
-    borrow and last return day. Outstanding is the running total of checkouts
-    minus returns up to and including the day; the floor is applied to each
-    day's value, never step by step. Capacity sums ``total_copies`` over the
-    catalog (one entry per book), per key when ``keys`` is given (the keys
-    must be catalog columns too). Adds ``time_idx`` and ``n_periods``.
+    borrow and last return day; events before the first borrow day fall
+    outside it. Outstanding is the running total of checkouts minus returns
+    up to and including the day; the floor is applied to each day's value,
+    never step by step. Capacity sums ``total_copies`` over the catalog (one
+    entry per book), per key when ``keys`` is given (the keys must be catalog
+    columns too). Adds ``time_idx`` and ``n_periods``.
     """
     flows = daily_flows(loans, keys)
-    bounds = flows.groupBy(*keys).agg(
-        F.min(F.when(F.col("checkouts") > 0, F.col("date"))).alias("start_date"),
-        F.max("date").alias("end_date"),
-    )
-    grid = calendar(bounds, keys, DAY)
-    series = grid.join(flows, on=[*keys, "date"], how="left").select(
-        *keys,
-        "date",
-        F.coalesce(F.col("checkouts"), F.lit(0)).alias("checkouts"),
-        F.coalesce(F.col("returns"), F.lit(0)).alias("returns"),
-        "time_idx",
-        "n_periods",
-    )
-    running = Window.partitionBy(*keys).orderBy("date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    first_borrow = F.min(F.when(F.col("checkouts") > 0, F.col("date"))).over(_whole(keys, "date"))
+    in_span = flows.withColumn("_start", first_borrow).where(F.col("date") >= F.col("_start"))
+    series = fill_calendar(in_span.drop("_start"), keys, "date", ["checkouts", "returns"], DAY)
+    running = _ordered(keys, "date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outstanding = F.sum(F.col("checkouts") - F.col("returns")).over(running)
     if keys:
         capacity = _capacity_by_key(_non_null_keys(catalog, keys), keys)

@@ -17,27 +17,26 @@ def hourly_usage(
 
     Every key value (or the library as a whole) gets one row per opening
     hour. Hours that are null or outside the opening hours are left out, as
-    are null keys.
+    are null keys. One aggregation counts every opening hour per key at
+    once (a fixed number of counters, combined map-side); the counters are
+    then unpivoted into rows, so no calendar join is needed.
     """
     first, last = hours
-    in_hours = loans.where(F.col("checkout_hour").between(first, last))
+    rows = loans
     for key in keys:
-        in_hours = in_hours.where(F.col(key).isNotNull())
-    counts = in_hours.groupBy(*keys, "checkout_hour").agg(F.count(F.lit(1)).alias("loans"))
-    if keys:
-        key_rows = loans.select(*keys)
-        for key in keys:
-            key_rows = key_rows.where(F.col(key).isNotNull())
-        key_rows = key_rows.distinct()
-    else:
-        key_rows = loans.sparkSession.range(1).select()
-    grid = key_rows.select(
-        *keys, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("checkout_hour")
+        rows = rows.where(F.col(key).isNotNull())
+    opening = list(range(first, last + 1))
+    counts = rows.groupBy(*keys).agg(
+        *[F.count_if(F.col("checkout_hour") == F.lit(h)).alias(f"_h{h}") for h in opening]
     )
-    return grid.join(counts, on=[*keys, "checkout_hour"], how="left").select(
-        *keys,
-        F.col("checkout_hour").cast("int"),
-        F.coalesce(F.col("loans"), F.lit(0)).cast("long").alias("loans"),
+    per_hour = F.array(
+        *[
+            F.struct(F.lit(h).alias("checkout_hour"), F.col(f"_h{h}").alias("loans"))
+            for h in opening
+        ]
+    )
+    return counts.select(*keys, F.inline(per_hour)).select(
+        *keys, F.col("checkout_hour").cast("int"), F.col("loans").cast("long")
     )
 
 
