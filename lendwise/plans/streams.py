@@ -66,44 +66,30 @@ def upsert_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_state(spark, f"{out}/state")
 
 
-def stream_daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checkouts and returns per day, kept current from the change feed."""
-    out = new_run_dir(spark, "stream-flows")
-    path = f"{out}/views/daily_flows"
-
-    def refresh(state: DataFrame, batch_id: int) -> None:
-        views.write_view(views.daily_flows_view(state), path)
-
-    query = start_state_stream(
+def _drain_views(spark: SparkSession, tables_dir: str, job: str, name: str, view) -> DataFrame:
+    out = new_run_dir(spark, job)
+    query = views.start_view_stream(
         spark,
         _feed(tables_dir, "loan_updates"),
+        {name: view},
         out,
         f"{out}/_checkpoint",
         interval=None,
-        refresh=refresh,
     )
     query.awaitTermination()
-    return spark.read.parquet(path)
+    return views.read_view(spark, f"{out}/views/{name}")
 
 
-def stream_open_loans_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loans currently out per category, kept current from the change feed."""
-    out = new_run_dir(spark, "stream-open")
-    path = f"{out}/views/open_loans_by_category"
+def stream_daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkouts and returns per day, kept current from the change feed."""
+    return _drain_views(spark, tables_dir, "stream-flows", "daily_flows", views.DAILY_FLOWS)
 
-    def refresh(state: DataFrame, batch_id: int) -> None:
-        views.write_view(views.open_loans_by_category_view(state), path)
 
-    query = start_state_stream(
-        spark,
-        _feed(tables_dir, "loan_updates"),
-        out,
-        f"{out}/_checkpoint",
-        interval=None,
-        refresh=refresh,
+def stream_open_loans_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans currently out per category, kept current from the change feed."""
+    return _drain_views(
+        spark, tables_dir, "stream-open", "open_loans_by_category", views.OPEN_LOANS_BY_CATEGORY
     )
-    query.awaitTermination()
-    return spark.read.parquet(path)
 
 
 def refresh_report_stream(

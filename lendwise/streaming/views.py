@@ -1,20 +1,204 @@
-"""Report tables kept current from the loan change feed.
+"""Report views kept current from the loan change feed.
 
-Each view is a pure function of the current-state table, recomputed after
-every merge and written over its previous version. Recomputing from state
-(rather than adding per-batch deltas) keeps a replayed batch harmless: the
-state it sees is the same, so the view is the same.
+The live views (checkouts and returns per day, open loans per category) are
+maintained incrementally. A stateful Structured Streaming operator
+(``applyInPandasWithState``, keyed by loan id) keeps each loan's latest
+update in the stream's checkpointed state store. When a micro-batch brings a
+newer update for a loan, the operator emits the loan's previous state with
+sign -1 and its new state with sign +1; records older than the stored state,
+and replayed copies, emit nothing. Each view then adds the batch's signed
+contributions to its previous version and writes the result as a new
+version named by the batch id.
+
+Per trigger the work is proportional to the batch (plus the small view),
+not to the whole history. A batch replayed after a failure sees the same
+stored state (the state store is versioned with the checkpoint) and the same
+previous view version, so it rewrites the same version: no double counting.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lendwise.operators import series as ser
+from lendwise.operators.changes import STATE_COLUMNS
 from lendwise.operators.loans import open_loans
+from lendwise.sources.tables import LOAN_UPDATES_SCHEMA
+from lendwise.streaming.sources import file_stream, trigger_args
+
+VERSION_COL = "version"
+
+STATE_DDL = (
+    "loan_id string, user_id string, book_id string, borrow_date date, return_date date, "
+    "reservation_status boolean, overdue_status int, user_role string, book_category string, "
+    "checkout_hour int, updated_at timestamp_ntz"
+)
+
+SIGNED_DDL = "sign int, " + STATE_DDL
+
+INT_COLUMNS = {"overdue_status", "checkout_hour"}
+
+
+def _plain(value, column: str):
+    """A pandas cell as a plain Python value (None for missing)."""
+    if value is None:
+        return None
+    if not isinstance(value, (list, tuple, dict)) and pd.isna(value):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if isinstance(value, np.generic):
+        value = value.item()
+    if column in INT_COLUMNS:
+        return int(value)
+    return value
+
+
+def state_changes(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Retract and insert rows for a loan whose latest update changed."""
+    rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
+    if rows.empty:
+        return
+    newest = rows.loc[rows["updated_at"].idxmax()]
+    new = tuple(_plain(newest[c], c) for c in STATE_COLUMNS)
+    out = []
+    if state.exists:
+        old = tuple(state.get)
+        if new[-1] <= old[-1]:
+            return
+        out.append((-1, *old))
+    out.append((1, *new))
+    state.update(new)
+    yield pd.DataFrame(out, columns=["sign", *STATE_COLUMNS])
+
+
+def signed_changes(updates: DataFrame) -> DataFrame:
+    """Signed state changes per loan from a stream of loan updates."""
+    return (
+        updates.select(*STATE_COLUMNS)
+        .groupBy("loan_id")
+        .applyInPandasWithState(
+            state_changes, SIGNED_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+
+
+@dataclass(frozen=True)
+class View:
+    """A view maintained by adding signed contributions.
+
+    ``delta`` turns signed state rows into per-key value changes; rows whose
+    values all end at zero are dropped.
+    """
+
+    keys: tuple[str, ...]
+    values: tuple[str, ...]
+    delta: Callable[[DataFrame], DataFrame]
+
+
+def _flows_delta(signed: DataFrame) -> DataFrame:
+    events = signed.select(
+        "sign",
+        F.inline(
+            F.array(
+                F.struct(F.col("borrow_date").alias("date"), F.col("sign").alias("c"),
+                         F.lit(0).alias("r")),
+                F.struct(F.col("return_date").alias("date"), F.lit(0).alias("c"),
+                         F.col("sign").alias("r")),
+            )
+        ),
+    )
+    return (
+        events.where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.sum("c").cast("long").alias("checkouts"), F.sum("r").cast("long").alias("returns"))
+    )
+
+
+def _open_delta(signed: DataFrame) -> DataFrame:
+    return (
+        signed.where(F.col("return_date").isNull())
+        .groupBy("book_category")
+        .agg(F.sum("sign").cast("long").alias("open_loans"))
+    )
+
+
+DAILY_FLOWS = View(("date",), ("checkouts", "returns"), _flows_delta)
+OPEN_LOANS_BY_CATEGORY = View(("book_category",), ("open_loans",), _open_delta)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def read_view(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The latest version of a view (before version ``before`` when given), or None."""
+    if not _exists(spark, path):
+        return None
+    versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.where(F.col(VERSION_COL) < before)
+    latest = versions.agg(F.max(VERSION_COL)).scalar()
+    return versions.where(F.col(VERSION_COL) == latest).drop(VERSION_COL)
+
+
+def apply_delta(
+    spark: SparkSession, view: View, signed: DataFrame, path: str, batch_id: int
+) -> None:
+    """Write version ``batch_id`` of the view: previous version plus this batch's delta."""
+    delta = view.delta(signed)
+    previous = read_view(spark, path, before=batch_id)
+    combined = delta if previous is None else previous.unionByName(delta)
+    merged = combined.groupBy(*view.keys).agg(
+        *[F.sum(v).cast("long").alias(v) for v in view.values]
+    )
+    keep = None
+    for v in view.values:
+        cond = F.col(v) != 0
+        keep = cond if keep is None else keep | cond
+    merged.where(keep).write.mode("overwrite").parquet(f"{path}/{VERSION_COL}={batch_id}")
+
+
+def start_view_stream(
+    spark: SparkSession,
+    source: str,
+    views: dict[str, View],
+    out_dir: str,
+    checkpoint: str,
+    interval: str | None = "15 seconds",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start maintaining ``views`` (name -> view) under ``out_dir/views/<name>``."""
+
+    def per_batch(signed: DataFrame, batch_id: int) -> None:
+        signed = signed.persist()
+        for name, view in views.items():
+            apply_delta(spark, view, signed, f"{out_dir}/views/{name}", batch_id)
+        signed.unpersist()
+
+    stream = file_stream(spark, source, LOAN_UPDATES_SCHEMA, None, max_files_per_trigger)
+    return (
+        signed_changes(stream)
+        .writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_args(interval))
+        .start()
+    )
+
+
+# --- the same views computed from a whole current-state table ---------------
 
 
 def daily_flows_view(state: DataFrame) -> DataFrame:
@@ -38,3 +222,4 @@ def stamp(df: DataFrame, run: int, at: datetime.datetime) -> DataFrame:
     return df.withColumns(
         {"run": F.lit(run).cast("long"), "refreshed_at": F.lit(at).cast("timestamp")}
     )
+

@@ -21,7 +21,8 @@ def _split_into_files(df, folder, parts):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    rows = [tuple(r) for r in df.select(*cols).collect()]
+    return sorted(rows, key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 def test_state_stream_survives_restart_and_matches_batch(spark, small_tables):
@@ -93,3 +94,39 @@ def test_ingest_stream_matches_batch_ingest(spark, small_tables):
     quarantined = ingest.read_batched_table(spark, os.path.join(out, "quarantine"))
     assert _rows(streamed, good.columns) == _rows(good, good.columns)
     assert _rows(quarantined, bad.columns) == _rows(bad, bad.columns)
+
+
+def test_incremental_views_survive_restart_and_match_batch(spark, small_tables):
+    updates = read_loan_updates(spark, small_tables)
+    work = tempfile.mkdtemp(prefix="views-")
+    staged = os.path.join(work, "staged")
+    # Arrival order differs from update order, so records for one loan are
+    # spread over batches and some arrive after newer ones.
+    files = _split_into_files(updates, staged, 5)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    wanted = {"daily_flows": views.DAILY_FLOWS, "open_loans_by_category": views.OPEN_LOANS_BY_CATEGORY}
+
+    def run():
+        q = views.start_view_stream(
+            spark, source, wanted, out, checkpoint, interval=None, max_files_per_trigger=1
+        )
+        q.awaitTermination()
+
+    for name in files[:3]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    run()
+    for name in files[3:]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    run()
+
+    state_now = changes.latest_state(updates)
+    flows = views.read_view(spark, os.path.join(out, "views", "daily_flows"))
+    assert _rows(flows, ["date", "checkouts", "returns"]) == _rows(
+        views.daily_flows_view(state_now), ["date", "checkouts", "returns"]
+    )
+    open_now = views.read_view(spark, os.path.join(out, "views", "open_loans_by_category"))
+    assert _rows(open_now, ["book_category", "open_loans"]) == _rows(
+        views.open_loans_by_category_view(state_now), ["book_category", "open_loans"]
+    )
