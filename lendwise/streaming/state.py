@@ -1,18 +1,20 @@
 """A current-state loans table kept up to date from the loan change feed.
 
-The state table holds one row per loan id (its latest update) and is stored
-as Parquet partitioned into hash buckets of the loan id. Each micro-batch:
-
-1. reduces its records to the latest update per loan;
-2. reads only the state buckets the batch touches (partition pruning);
-3. keeps, per loan, the later of the stored and the new row ("latest wins");
-4. writes the merged buckets to a staging folder named by the batch id, then
-   swaps them into the state table with a dynamic partition overwrite.
-
-"Latest wins" is idempotent and order-independent, so late or out-of-order
-records, replayed copies and a batch replayed after a failure (even one that
-already reached the state) all leave the same state. After the merge, an
-optional refresh callback recomputes derived tables from the state.
+The table is log-structured, so a micro-batch costs work in proportion to
+its own size rather than to the whole table:
+
+* ``changes/batch_id=N`` holds batch N reduced to the latest update per loan;
+  the batch overwrites only its own folder.
+* ``base/through=N`` is a compacted copy: one row per loan over every change
+  up to batch N. Every ``compact_every`` batches a new base is written from
+  the previous base and the changes since.
+
+Reading the table takes, per loan, the latest row among the newest base and
+the changes after it. "Latest update wins" is associative, commutative and
+idempotent, so late or out-of-order records, replayed copies, and a batch
+replayed after a failure (whether or not it reached the table) all leave the
+same state. Each step reads only versions older than the batch it writes,
+so a replay recomputes exactly what the first attempt wrote.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from lendwise.operators.changes import STATE_COLUMNS, latest_state
 from lendwise.sources.tables import LOAN_UPDATES_SCHEMA
 from lendwise.streaming.sources import file_stream, trigger_args
 
-BUCKET_COL = "bucket"
+BATCH_COL = "batch_id"
+BASE_COL = "through"
 
-# Hash buckets of the state table; a batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+# Batches between compactions of the change log into a new base.
+DEFAULT_COMPACT_EVERY = 20
 
 STATE_DDL = (
     "loan_id string, user_id string, book_id string, borrow_date date, return_date date, "
@@ -39,53 +42,65 @@ STATE_DDL = (
 )
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("loan_id")), F.lit(buckets)).cast("int")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _empty(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], STATE_DDL)
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
+def state_as_of(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """One row per loan id from the base and changes older than batch ``before``.
+
+    Without ``before`` every stored batch counts.
+    """
+    base_path, changes_path = f"{state_dir}/base", f"{state_dir}/changes"
+    parts = []
+    through = None
+    if _exists(spark, base_path):
+        bases = spark.read.parquet(base_path)
+        if before is not None:
+            bases = bases.where(F.col(BASE_COL) < before)
+        through = bases.agg(F.max(BASE_COL)).scalar()
+        parts.append(bases.where(F.col(BASE_COL) == through).select(*STATE_COLUMNS))
+    if _exists(spark, changes_path):
+        changes = spark.read.parquet(changes_path)
+        if before is not None:
+            changes = changes.where(F.col(BATCH_COL) < before)
+        if through is not None:
+            changes = changes.where(
+                through.isNull() | (F.col(BATCH_COL) > through)
+            )
+        parts.append(changes.select(*STATE_COLUMNS))
+    if not parts:
+        return _empty(spark)
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return latest_state(combined)
+
+
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current state: one row per loan id, ten loan columns and ``updated_at``."""
-    if not _table_exists(spark, state_path):
-        return spark.createDataFrame([], STATE_DDL)
-    return spark.read.parquet(state_path).select(*STATE_COLUMNS)
+    return state_as_of(spark, state_dir)
 
 
 def merge_updates(
     spark: SparkSession,
     updates: DataFrame,
     batch_id: int,
-    state_path: str,
-    staging_root: str,
-    buckets: int = DEFAULT_BUCKETS,
+    state_dir: str,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> None:
-    """Merge a batch of loan updates into the bucketed state table."""
-    incoming = latest_state(updates).withColumn(BUCKET_COL, _bucket(buckets)).persist()
-    touched = sorted(r[0] for r in incoming.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        incoming.unpersist()
-        return
-    if _table_exists(spark, state_path):
-        stored = spark.read.parquet(state_path).where(F.col(BUCKET_COL).isin(touched))
-        combined = stored.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS))
-    else:
-        combined = incoming.select(*STATE_COLUMNS)
-    merged = latest_state(combined).withColumn(BUCKET_COL, _bucket(buckets))
-    staging = f"{staging_root}/batch_id={batch_id}"
-    merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(state_path)
+    """Add a batch of loan updates to the state table (and compact when due)."""
+    latest_state(updates).write.mode("overwrite").parquet(
+        f"{state_dir}/changes/{BATCH_COL}={batch_id}"
     )
-    incoming.unpersist()
+    if (batch_id + 1) % compact_every == 0:
+        compacted = state_as_of(spark, state_dir, before=batch_id + 1)
+        compacted.write.mode("overwrite").parquet(f"{state_dir}/base/{BASE_COL}={batch_id}")
 
 
 def start_state_stream(
@@ -95,24 +110,22 @@ def start_state_stream(
     checkpoint: str,
     interval: str | None = "15 seconds",
     refresh: Callable[[DataFrame, int], None] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    base_path: str | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start merging loan updates from ``source`` into ``out_dir/state``.
 
-    ``refresh(state, batch_id)`` runs after each merge with the new state.
-    ``interval=None`` drains the files present and stops.
+    ``refresh(state, batch_id)`` runs after each merge with the state as of
+    that batch. ``interval=None`` drains the files present and stops.
     """
-    state_path = f"{out_dir}/state"
-    staging_root = f"{out_dir}/staging"
+    state_dir = f"{out_dir}/state"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_updates(spark, batch, batch_id, state_path, staging_root, buckets)
+        merge_updates(spark, batch, batch_id, state_dir, compact_every)
         if refresh is not None:
-            refresh(read_state(spark, state_path), batch_id)
+            refresh(state_as_of(spark, state_dir, before=batch_id + 1), batch_id)
 
-    stream = file_stream(spark, source, LOAN_UPDATES_SCHEMA, base_path, max_files_per_trigger)
+    stream = file_stream(spark, source, LOAN_UPDATES_SCHEMA, None, max_files_per_trigger)
     return (
         stream.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)

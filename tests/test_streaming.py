@@ -41,7 +41,7 @@ def test_state_stream_survives_restart_and_matches_batch(spark, small_tables):
     def run():
         q = state.start_state_stream(
             spark, source, out, checkpoint, interval=None, refresh=refresh,
-            buckets=8, max_files_per_trigger=1,
+            compact_every=2, max_files_per_trigger=1,
         )
         q.awaitTermination()
 
@@ -54,6 +54,7 @@ def test_state_stream_survives_restart_and_matches_batch(spark, small_tables):
     run()
 
     final = state.read_state(spark, os.path.join(out, "state"))
+    assert os.path.isdir(os.path.join(out, "state", "base"))
     expected = changes.latest_state(updates)
     cols = changes.STATE_COLUMNS
     assert _rows(final, cols) == _rows(expected, cols)
@@ -66,16 +67,17 @@ def test_state_stream_survives_restart_and_matches_batch(spark, small_tables):
 def test_replayed_batch_leaves_state_unchanged(spark, small_tables):
     updates = read_loan_updates(spark, small_tables)
     work = tempfile.mkdtemp(prefix="replay-")
-    state_path, staging = os.path.join(work, "state"), os.path.join(work, "staging")
+    state_dir = os.path.join(work, "state")
     early = updates.where(F.col("received_at") < "2023-01-01")
     late = updates.where(F.col("received_at") >= "2023-01-01")
-    state.merge_updates(spark, early, 0, state_path, staging, buckets=8)
-    state.merge_updates(spark, late, 1, state_path, staging, buckets=8)
-    once = _rows(state.read_state(spark, state_path), changes.STATE_COLUMNS)
-    # The same batch again (as after a failure), and an old batch arriving late.
-    state.merge_updates(spark, late, 1, state_path, staging, buckets=8)
-    state.merge_updates(spark, early, 2, state_path, staging, buckets=8)
-    again = _rows(state.read_state(spark, state_path), changes.STATE_COLUMNS)
+    state.merge_updates(spark, early, 0, state_dir, compact_every=2)
+    state.merge_updates(spark, late, 1, state_dir, compact_every=2)
+    once = _rows(state.read_state(spark, state_dir), changes.STATE_COLUMNS)
+    # The same batch again (as after a failure, here also re-running the
+    # compaction it triggers), and an old batch arriving late.
+    state.merge_updates(spark, late, 1, state_dir, compact_every=2)
+    state.merge_updates(spark, early, 2, state_dir, compact_every=2)
+    again = _rows(state.read_state(spark, state_dir), changes.STATE_COLUMNS)
     assert once == again == _rows(changes.latest_state(updates), changes.STATE_COLUMNS)
 
 
