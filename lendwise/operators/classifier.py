@@ -146,12 +146,13 @@ def _objective_terms(data: DataFrame, weights: np.ndarray, n_features: int):
     return loss, grad, hess.reshape(k, k)
 
 
-def _newton(data: DataFrame, n_features: int) -> np.ndarray:
+def _newton(data: DataFrame, n_features: int, start_intercept: float = 0.0) -> np.ndarray:
     """Minimise summed log-loss + ||w||^2 / 2 (intercept unpenalised) by damped Newton."""
     k = n_features + 1
     penalty = np.eye(k)
     penalty[0, 0] = 0.0
     weights = np.zeros(k)
+    weights[0] = start_intercept
     loss, grad, hess = _objective_terms(data, weights, n_features)
     objective = loss
     for _ in range(MAX_ITER):
@@ -197,14 +198,20 @@ def fit_late_classifier(train: DataFrame, encoding: Encoding) -> LateModel:
         "weight",
     )
     data = materialize(data, "late-model-rows")
-    stats = data.agg(F.sum("weight").alias("n"), F.collect_set("label").alias("labels")).first()
+    stats = data.agg(
+        F.sum("weight").alias("n"),
+        F.sum(F.col("weight") * F.col("label")).alias("positives"),
+        F.collect_set("label").alias("labels"),
+    ).first()
     n_train = int(stats["n"] or 0)
     labels = set(stats["labels"] or [])
     if not labels <= {0.0, 1.0}:
         raise ValueError(f"late-return labels must be 0 or 1, found {sorted(labels)}")
     if len(labels) < 2:
         raise ValueError("late-return training rows hold a single class; cannot fit")
-    weights = _newton(data, len(encoding.names))
+    # Start from the best intercept-only model: the log-odds of the base rate.
+    rate = stats["positives"] / n_train
+    weights = _newton(data, len(encoding.names), float(np.log(rate / (1.0 - rate))))
     return LateModel(
         encoding=encoding,
         intercept=float(weights[0]),
