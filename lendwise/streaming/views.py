@@ -47,12 +47,14 @@ SIGNED_DDL = "sign int, " + STATE_DDL
 
 INT_COLUMNS = {"overdue_status", "checkout_hour"}
 
+SIGNED_COLUMNS = ["sign", *STATE_COLUMNS]
+
 
 def _plain(value, column: str):
     """A pandas cell as a plain Python value (None for missing)."""
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
-    if not isinstance(value, (list, tuple, dict)) and pd.isna(value):
+    if isinstance(value, float) and np.isnan(value):
         return None
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
@@ -67,20 +69,21 @@ def state_changes(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Retract and insert rows for a loan whose latest update changed."""
-    rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
-    if rows.empty:
+    chunks = [b for b in batches if len(b)]
+    if not chunks:
         return
-    newest = rows.loc[rows["updated_at"].idxmax()]
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    newest = rows.iloc[int(rows["updated_at"].to_numpy().argmax())]
     new = tuple(_plain(newest[c], c) for c in STATE_COLUMNS)
-    out = []
     if state.exists:
         old = tuple(state.get)
         if new[-1] <= old[-1]:
             return
-        out.append((-1, *old))
-    out.append((1, *new))
+        out = [(-1, *old), (1, *new)]
+    else:
+        out = [(1, *new)]
     state.update(new)
-    yield pd.DataFrame(out, columns=["sign", *STATE_COLUMNS])
+    yield pd.DataFrame.from_records(out, columns=SIGNED_COLUMNS)
 
 
 def signed_changes(updates: DataFrame) -> DataFrame:
