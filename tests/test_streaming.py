@@ -132,3 +132,34 @@ def test_incremental_views_survive_restart_and_match_batch(spark, small_tables):
     assert _rows(open_now, ["book_category", "open_loans"]) == _rows(
         views.open_loans_by_category_view(state_now), ["book_category", "open_loans"]
     )
+
+
+def test_report_refresh_follows_the_feed(spark, small_tables):
+    """A loan opened in one batch is lost; once a later batch returns it, it is not."""
+    import datetime
+
+    from lendwise.operators import loans as ln
+    from lendwise.sources.tables import LOAN_UPDATES_SCHEMA, read_policy
+
+    # Made-up change records for one student loan: checkout, then its return.
+    checkout = ("e04", "u1", "b1", datetime.date(2026, 3, 15), None, True, 0, "student", "art", 10,
+                datetime.datetime(2026, 3, 15, 10), datetime.datetime(2026, 3, 15, 10))
+    returned = ("e04", "u1", "b1", datetime.date(2026, 3, 15), datetime.date(2026, 4, 12), True, 1,
+                "student", "art", 10, datetime.datetime(2026, 4, 12, 9), datetime.datetime(2026, 4, 12, 9))
+    work = tempfile.mkdtemp(prefix="refresh-")
+    source = os.path.join(work, "source")
+    policy = read_policy(spark, small_tables)
+    lost_by_run = {}
+
+    def refresh(current, batch_id):
+        lost = ln.lost_loans(current, policy, datetime.date(2026, 4, 13), 14)
+        lost_by_run[batch_id] = sorted(r["loan_id"] for r in lost.collect())
+
+    for i, row in enumerate([checkout, returned]):
+        spark.createDataFrame([row], LOAN_UPDATES_SCHEMA).write.parquet(os.path.join(source, f"part{i}"))
+        q = state.start_state_stream(
+            spark, os.path.join(source, "*"), os.path.join(work, "out"),
+            os.path.join(work, "checkpoint"), interval=None, refresh=refresh,
+        )
+        q.awaitTermination()
+    assert lost_by_run == {0: ["e04"], 1: []}
