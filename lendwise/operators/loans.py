@@ -27,6 +27,16 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
     return loans.dropDuplicates(["loan_id"])
 
 
+def distinct_open_loans(loans: DataFrame) -> DataFrame:
+    """One row per open loan id.
+
+    Copies of a loan are identical, so filtering before de-duplicating is
+    exact; it lets the filter reach the Parquet scan and shuffles only open
+    loans instead of all of them.
+    """
+    return distinct_loans(open_loans(loans))
+
+
 def open_loans(loans: DataFrame) -> DataFrame:
     """Loans with no return date.
 

@@ -35,6 +35,10 @@ def _loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ln.distinct_loans(read_loans(spark, tables_dir))
 
 
+def _open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ln.distinct_open_loans(read_loans(spark, tables_dir))
+
+
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.dedupe_catalog(read_books(spark, tables_dir))
 
@@ -61,7 +65,7 @@ def lost_loans_report(
 
 def open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans still out (no return date), one row per loan."""
-    return ln.open_loans(_loans(spark, tables_dir)).select(*LOAN_COLUMNS)
+    return _open_loans(spark, tables_dir).select(*LOAN_COLUMNS)
 
 
 def apply_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def lost_loans(
 ) -> DataFrame:
     """Open loans past their allowance plus a threshold, oldest first."""
     report = lost_loans_report(
-        _loans(spark, tables_dir),
+        _open_loans(spark, tables_dir),
         _catalog(spark, tables_dir),
         read_policy(spark, tables_dir),
         as_of,
@@ -122,7 +126,7 @@ def top_lost_loans(
     threshold_days: int = LOST_THRESHOLD_DAYS,
 ) -> DataFrame:
     """The twenty oldest lost loans."""
-    lost = ln.lost_loans(_loans(spark, tables_dir), read_policy(spark, tables_dir), as_of,
+    lost = ln.lost_loans(_open_loans(spark, tables_dir), read_policy(spark, tables_dir), as_of,
                          threshold_days)
     top = usage.top_lost_loans(lost)
     return with_titles(top, _catalog(spark, tables_dir)).select(
@@ -137,7 +141,7 @@ def lost_by_category(
     threshold_days: int = LOST_THRESHOLD_DAYS,
 ) -> DataFrame:
     """Lost loans per loan category, largest first."""
-    lost = ln.lost_loans(_loans(spark, tables_dir), read_policy(spark, tables_dir), as_of,
+    lost = ln.lost_loans(_open_loans(spark, tables_dir), read_policy(spark, tables_dir), as_of,
                          threshold_days)
     return usage.lost_by_category(lost)
 
@@ -147,7 +151,7 @@ def lost_loans_threshold_sweep(
 ) -> DataFrame:
     """Lost-loan counts for every threshold offered to users."""
     return ln.lost_loans_threshold_sweep(
-        _loans(spark, tables_dir), read_policy(spark, tables_dir), as_of
+        _open_loans(spark, tables_dir), read_policy(spark, tables_dir), as_of
     )
 
 
@@ -159,7 +163,7 @@ def risk_counts(
 ) -> DataFrame:
     """Headline counts: open loans scored for risk, and lost loans."""
     return ln.risk_counts(
-        _loans(spark, tables_dir), read_policy(spark, tables_dir), as_of, threshold_days
+        _open_loans(spark, tables_dir), read_policy(spark, tables_dir), as_of, threshold_days
     )
 
 

@@ -21,7 +21,7 @@ def approx_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_open_loan_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile open-loan age per policy role."""
     return approx.approx_open_loan_age_quantiles(
-        ln.distinct_loans(read_loans(spark, tables_dir)), read_policy(spark, tables_dir)
+        ln.distinct_open_loans(read_loans(spark, tables_dir)), read_policy(spark, tables_dir)
     )
 
 
