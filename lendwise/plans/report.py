@@ -164,8 +164,9 @@ def dashboard_panels(
     """Data behind the six-panel dashboard, in long form.
 
     Panels: demand back-test, top titles, hourly usage, availability
-    comparison, lost loans by category and the top risk labels. Every panel
-    comes from the same snapshot run as the circulation report.
+    comparison, lost loans by category and the top risk labels. All panels
+    come from one snapshot of the inputs; only what the panels show is
+    computed (no enriched-loan table, export or metric tables).
     """
     run_dir = new_run_dir(spark, "dashboard")
     snap = write_snapshot(
@@ -174,16 +175,28 @@ def dashboard_panels(
         read_policy(spark, tables_dir),
         run_dir,
     )
-    paths = run_circulation_report(snap, run_dir, as_of, threshold_days)
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
-    scored = tables["scored_loans"].join(
-        snap.loans.select("loan_id", "book_id", "user_role"), "loan_id"
-    ).join(snap.catalog.select("book_id", "book_title"), "book_id", "left")
-    top_risks = scored.orderBy(*riskiest_first(scored)).limit(RISK_LABELS)
+    demand = write_table(
+        fc.forecast_demand(ser.monthly_demand(snap.loans)), f"{run_dir}/demand_backtest"
+    )
+    split = write_table(
+        fc.availability_split(ser.availability_series(snap.loans, snap.catalog)),
+        f"{run_dir}/work/availability_series",
+    )
+    availability = write_table(fc.compare_availability(split), f"{run_dir}/availability_backtest")
+    lost = ln.lost_loans(ln.open_loans(snap.loans), snap.policy, as_of, threshold_days)
+    features = write_table(
+        ln.violation_features(snap.loans, snap.policy, as_of), f"{run_dir}/work/loan_features"
+    )
+    scored = train_late_model(features).scored_open_loans()
+    top_risks = (
+        scored.orderBy(*riskiest_first(scored))
+        .limit(RISK_LABELS)
+        .join(snap.catalog.select("book_id", "book_title"), "book_id", "left")
+    )
     panels = [
         _panel(
             "demand",
-            tables["demand_backtest"],
+            demand,
             F.col("borrow_date"),
             {"actual": "actual_demand", "predicted": "predicted_demand"},
         ),
@@ -197,7 +210,7 @@ def dashboard_panels(
                {"loans": "loans"}),
         _panel(
             "availability",
-            tables["availability_backtest"],
+            availability,
             F.col("date"),
             {
                 "actual": "available_books",
@@ -208,7 +221,7 @@ def dashboard_panels(
         ),
         _panel(
             "lost_by_category",
-            usage.lost_by_category(tables["lost_loans"]),
+            usage.lost_by_category(lost),
             F.col("book_category"),
             {"lost_loans": "lost_loans"},
         ),
@@ -223,21 +236,3 @@ def dashboard_panels(
     for panel in panels[1:]:
         result = result.unionByName(panel)
     return result
-
-
-# --- SQL statement of the report's row counts -------------------------------
-
-CIRCULATION_REPORT_SQL = f"""
-WITH m AS (SELECT count(*) AS n FROM ({MONTHLY_SERIES_SQL})),
-d AS (SELECT count(*) AS n FROM ({AVAILABILITY_SERIES_SQL})),
-a AS ({AGED_OPEN_LOANS_SQL})
-SELECT 'enriched_loans' AS report_table, CAST(count(*) AS BIGINT) AS row_count
-FROM ({DISTINCT_LOANS_SQL})
-UNION ALL SELECT 'demand_backtest', CAST(n - floor(n * 0.8) AS BIGINT) FROM m
-UNION ALL SELECT 'availability_backtest', CAST(n - floor(n * 0.8) AS BIGINT) FROM d
-UNION ALL SELECT 'model_metrics', CAST(4 AS BIGINT)
-UNION ALL SELECT 'lost_loans', CAST(count(*) FILTER (WHERE borrow_age > expected_days + 14) AS BIGINT)
-FROM a
-UNION ALL SELECT 'scored_loans', CAST(count(*) AS BIGINT) FROM a
-UNION ALL SELECT 'classifier_accuracy', CAST(1 AS BIGINT)
-"""
