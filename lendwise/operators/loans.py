@@ -27,6 +27,17 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
     return loans.dropDuplicates(["loan_id"])
 
 
+def distinct_loans_with(loans: DataFrame, *columns: str) -> DataFrame:
+    """One row per loan id among loans whose ``columns`` are all non-null.
+
+    Copies of a loan are identical, so filtering before de-duplicating is
+    exact, and the filter reaches the Parquet scan.
+    """
+    for column in columns:
+        loans = loans.where(F.col(column).isNotNull())
+    return distinct_loans(loans)
+
+
 def distinct_open_loans(loans: DataFrame) -> DataFrame:
     """One row per open loan id.
 

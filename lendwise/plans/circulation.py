@@ -35,6 +35,10 @@ def _loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ln.distinct_loans(read_loans(spark, tables_dir))
 
 
+def _keyed_loans(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
+    return ln.distinct_loans_with(read_loans(spark, tables_dir), *keys)
+
+
 def _open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ln.distinct_open_loans(read_loans(spark, tables_dir))
 
@@ -214,7 +218,7 @@ def hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_usage_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans per checkout hour 8 to 20 for each role as keyed, zero-filled."""
-    return usage.hourly_usage(_loans(spark, tables_dir), keys=("user_role",))
+    return usage.hourly_usage(_keyed_loans(spark, tables_dir, "user_role"), keys=("user_role",))
 
 
 def top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +229,9 @@ def top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_titles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most borrowed titles within each loan category."""
     return usage.top_titles(
-        _loans(spark, tables_dir), _catalog(spark, tables_dir), keys=("book_category",)
+        _keyed_loans(spark, tables_dir, "book_category", "book_id"),
+        _catalog(spark, tables_dir),
+        keys=("book_category",),
     ).select("book_category", "book_title", "loans")
 
 
@@ -244,7 +250,7 @@ def daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily checkouts per loan category, zero-filled between its first and last borrow."""
-    return ser.daily_checkouts(_loans(spark, tables_dir), ("book_category",)).select(
+    return ser.daily_checkouts(_keyed_loans(spark, tables_dir, "book_category"), ("book_category",)).select(
         "book_category", "date", "checkouts"
     )
 
@@ -256,7 +262,9 @@ def monthly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_demand_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans per calendar month for each loan category, zero-filled."""
-    return ser.monthly_demand(_loans(spark, tables_dir), ("book_category",)).select(
+    return ser.monthly_demand(
+        _keyed_loans(spark, tables_dir, "book_category"), ("book_category",)
+    ).select(
         "book_category", "borrow_date", "actual_demand"
     )
 
@@ -300,19 +308,25 @@ def availability_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def availability_series_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily shelf availability per loan category."""
     return ser.availability_series(
-        _loans(spark, tables_dir), _catalog(spark, tables_dir), ("book_category",)
+        _keyed_loans(spark, tables_dir, "book_category"),
+        _catalog(spark, tables_dir),
+        ("book_category",),
     ).select("book_category", "date", "checkouts", "returns", "available_books")
 
 
 def availability_series_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-book availability after every day with a checkout or return."""
-    return ser.availability_by_book(_loans(spark, tables_dir), _catalog(spark, tables_dir))
+    return ser.availability_by_book(
+        _keyed_loans(spark, tables_dir, "book_id"), _catalog(spark, tables_dir)
+    )
 
 
 def stockout_days_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days of each book's active span with no copy on the shelf."""
     return ser.stockout_days_by_book(
-        ser.availability_by_book(_loans(spark, tables_dir), _catalog(spark, tables_dir))
+        ser.availability_by_book(
+            _keyed_loans(spark, tables_dir, "book_id"), _catalog(spark, tables_dir)
+        )
     )
 
 

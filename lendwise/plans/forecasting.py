@@ -21,21 +21,24 @@ from lendwise.session import materialize
 from lendwise.sources.tables import read_books, read_loans
 
 
-def _loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ln.distinct_loans(read_loans(spark, tables_dir))
+def _loans(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct loans; loans with a null series key are dropped before de-duplicating."""
+    return ln.distinct_loans_with(read_loans(spark, tables_dir), *keys)
 
 
 def _availability_split(
     spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ()
 ) -> DataFrame:
     daily = ser.availability_series(
-        _loans(spark, tables_dir), cat.dedupe_catalog(read_books(spark, tables_dir)), keys
+        _loans(spark, tables_dir, keys), cat.dedupe_catalog(read_books(spark, tables_dir)), keys
     )
     return materialize(fc.availability_split(daily), "availability-series")
 
 
 def _demand_backtest(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    monthly = materialize(ser.monthly_demand(_loans(spark, tables_dir), keys), "monthly-demand")
+    monthly = materialize(
+        ser.monthly_demand(_loans(spark, tables_dir, keys), keys), "monthly-demand"
+    )
     return fc.forecast_demand(monthly, keys)
 
 
