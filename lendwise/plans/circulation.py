@@ -16,7 +16,7 @@ from lendwise.operators import catalog as cat
 from lendwise.operators import loans as ln
 from lendwise.operators import series as ser
 from lendwise.operators import usage
-from lendwise.params import LOST_THRESHOLD_DAYS, REPORT_DAY
+from lendwise.params import LOST_THRESHOLD_DAYS, OPENING_HOURS, REPORT_DAY
 from lendwise.sources.tables import LOAN_COLUMNS, read_books, read_loans, read_policy
 
 LOST_LOAN_COLUMNS = [
@@ -212,8 +212,15 @@ def total_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loans per checkout hour 8 to 20, zero-filled."""
-    return usage.hourly_usage(_loans(spark, tables_dir))
+    """Loans per checkout hour 8 to 20, zero-filled.
+
+    Loans outside opening hours never count, so they are dropped before
+    de-duplicating (copies are identical, so this is exact) and the hour
+    filter reaches the scan.
+    """
+    first, last = OPENING_HOURS
+    in_hours = read_loans(spark, tables_dir).where(F.col("checkout_hour").between(first, last))
+    return usage.hourly_usage(ln.distinct_loans(in_hours))
 
 
 def hourly_usage_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
