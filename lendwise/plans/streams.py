@@ -19,7 +19,7 @@ from lendwise.operators import catalog as cat
 from lendwise.params import LOST_THRESHOLD_DAYS, REPORT_DAY
 from lendwise.plans.circulation import CATALOG_ENTRIES_SQL
 from lendwise.plans.feeds import INGEST_LOAN_RECORDS_SQL, LOAN_STATE_SQL
-from lendwise.plans.report import Snapshot, run_circulation_report
+from lendwise.plans.report import Snapshot, run_circulation_report, write_table
 from lendwise.session import new_run_dir
 from lendwise.sources.tables import read_books, read_policy, table_path
 from lendwise.streaming import views
@@ -100,17 +100,21 @@ def refresh_report_stream(
 ) -> DataFrame:
     """Rerun the whole circulation report from the current state after every merge.
 
-    Each run writes every report table under ``runs/run=<n>`` with its run
-    number and refresh time; the job returns the lost loans of the last run.
+    Each run writes the merged state as its loans snapshot, then every report
+    table under ``runs/run=<n>`` with its run number and refresh time; the job
+    returns the lost loans of the last run.
     """
     out = new_run_dir(spark, "stream-report")
-    catalog = cat.dedupe_catalog(read_books(spark, tables_dir))
-    policy = read_policy(spark, tables_dir)
+    # The catalog and policy do not change while the stream runs: write them once.
+    catalog = write_table(cat.dedupe_catalog(read_books(spark, tables_dir)), f"{out}/catalog")
+    policy = write_table(read_policy(spark, tables_dir), f"{out}/policy")
     runs: list[int] = []
 
     def refresh(state: DataFrame, batch_id: int) -> None:
         run_dir = f"{out}/runs/run={batch_id}"
-        run_circulation_report(Snapshot(state, catalog, policy), run_dir, as_of, threshold_days)
+        # Every report table reads this run's loans; merge the state once.
+        loans = write_table(state, f"{run_dir}/snapshot/loans")
+        run_circulation_report(Snapshot(loans, catalog, policy), run_dir, as_of, threshold_days)
         stamp = views.stamp(
             spark.range(1).select(), batch_id, datetime.datetime.now(datetime.UTC)
         )
