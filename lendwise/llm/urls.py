@@ -79,12 +79,14 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
         "c2": F.substring("trigram", 2, 2),
         "t2": middle,
         "c1": last,
-        "t1": F.lit(""),
     }
     for name, key in groups.items():
         own = counts.groupBy(key.alias("key")).agg(*[F.sum(v).alias(f"{name}_{v}") for v in ("allow", "block")])
         table = table.withColumn("key", key).join(F.broadcast(own), "key", "left").drop("key")
     table = table.na.fill(0)
+    for verdict in ("allow", "block"):
+        total = counts.agg(F.coalesce(F.sum(verdict), F.lit(0))).scalar()
+        table = table.withColumn(f"t1_{verdict}", total)
 
     def likelihood(verdict: str) -> Column:
         n = lambda name: F.col(f"{name}_{verdict}")
