@@ -2,10 +2,10 @@
 
 The items form an inverted index with BM25 weights, divided by the score of the
 item's own text, so that 1 means all its words. Every passage of every document
-is a query. As in block-max WAND, words that can't lift any item over the
-threshold even together don't open candidates, and a block of items is scored
-only if the greatest weights within it could reach the threshold. What is
-retrieved is verified by the word sequences of the question and the answer.
+is a query. As in block-max WAND, a passage whose words can't lift any item over
+the threshold is passed over, and a block of items is scored only if the greatest
+weights within it could reach the threshold. What is retrieved is verified by the
+word sequences of the question and the answer.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ BLOCK = 8  # items in a block
 LEAST_SCORE = 0.6  # of the score of the item's own text
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8  # of the item's shingles
-INDEX_ITEMS = 20_000  # items in an index; a larger benchmark takes several passes
+INDEX_ITEMS = 1_000  # items in an index; a larger benchmark takes several passes
+PASSAGES = 2_000  # passages that are scored at a time
 
 LEAKS = T.ArrayType(
     T.StructType(
@@ -107,42 +108,52 @@ class BenchmarkIndex:
         term, self.item, self.weight = number[term][order], item[order], weight[order]
         self.bounds = np.searchsorted(term, np.arange(len(known) + 1))
         self.blocks = len(texts) // BLOCK + 1
-        self.block_keys, at = np.unique(term * self.blocks + self.item // BLOCK, return_inverse=True)
-        self.block_top = np.zeros(len(self.block_keys) + 1)
-        np.maximum.at(self.block_top, at, self.weight)
-        self.block_bounds = np.searchsorted(self.block_keys, np.arange(len(known) + 1) * self.blocks)
+        self.block_top = None  # made by the first task that needs it
+        self.term = term
         self.item_keys = term * len(texts) + self.item
         self.longest = max([SHINGLE_WORDS, *map(len, self.items)])
 
-    def _sums(self, keys: np.ndarray, values: np.ndarray, terms, bounds, passage, column, width) -> np.ndarray:
-        """For each pair of passage and column (block or item): the sum of its weights over the passage's terms."""
-        at, pair = _expanded(bounds, passage)
-        wanted = terms[at] * width + column[pair]
-        found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.bincount(pair, np.where(keys[found] == wanted, values[found], 0.0), minlength=len(passage))
+    def _greatest_weights(self) -> np.ndarray:
+        """Greatest weight of each term within each block of items."""
+        if self.block_top is None:
+            top = np.zeros(len(self.known) * self.blocks, np.float32)
+            np.maximum.at(top, self.term * self.blocks + self.item // BLOCK, self.weight.astype(np.float32))
+            self.block_top = top.reshape(len(self.known), self.blocks)
+        return self.block_top
 
-    def retrieve(self, passage: np.ndarray, words: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def retrieve(self, passage: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Passages, items and scores of at least LEAST_SCORE; ``passage`` tells where each word stands."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if not len(self.known):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            return found[0]
         at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
         hit = self.known[at] == words
         pairs = np.unique(passage[hit] * len(self.known) + self.numbers[at[hit]])
         passage, terms = np.divmod(pairs, len(self.known))
-        bounds = np.searchsorted(passage, np.arange(count + 1))
-        reach = np.append(0, np.cumsum(self.top[terms]))
-        opens = np.flatnonzero(reach[1:] - reach[bounds[passage]] >= LEAST_SCORE - 1e-9)
-        at, source = _expanded(self.block_bounds, terms[opens])
-        pairs = np.unique(passage[opens[source]] * self.blocks + self.block_keys[at] % self.blocks)
-        asked, block = np.divmod(pairs, self.blocks)
-        able = self._sums(self.block_keys, self.block_top, terms, bounds, asked, block, self.blocks) >= LEAST_SCORE - 1e-9
-        asked = np.repeat(asked[able], BLOCK)
-        item = (block[able][:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        reach = np.bincount(passage, self.top[terms])
+        able = reach[passage] >= LEAST_SCORE
+        passage, terms = passage[able], terms[able]
+        begins = np.flatnonzero(np.append(True, passage[1:] != passage[:-1])[: len(passage)])
+        for part in range(0, len(begins), PASSAGES):
+            own = begins[part : part + PASSAGES]
+            end = begins[part + PASSAGES] if part + PASSAGES < len(begins) else len(passage)
+            found.append(self._scored(passage[own], terms[own[0] : end], np.append(own, end) - own[0]))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def _scored(self, passage: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        reach = np.add.reduceat(self._greatest_weights()[terms], bounds[:-1], axis=0)
+        asked, block = np.nonzero(reach >= LEAST_SCORE - 1e-4)
+        asked = np.repeat(asked, BLOCK)
+        item = (block[:, None] * BLOCK + np.arange(BLOCK)).ravel()
         real = item < len(self.items)
         asked, item = asked[real], item[real]
-        score = self._sums(self.item_keys, self.weight, terms, bounds, asked, item, len(self.items))
-        good = score >= LEAST_SCORE - 1e-9
-        return asked[good], item[good], score[good]
+        at, pair = _expanded(bounds, asked)
+        wanted = terms[at] * len(self.items) + item[pair]
+        place = np.minimum(np.searchsorted(self.item_keys, wanted), len(self.item_keys) - 1)
+        weights = np.where(self.item_keys[place] == wanted, self.weight[place], 0.0)
+        score = np.bincount(pair, weights, minlength=len(asked))
+        good = score >= LEAST_SCORE
+        return passage[asked[good]], item[good], score[good]
 
     def overlap(self, item: int, words: np.ndarray) -> tuple[float, float, float]:
         """Share of the item's shingles in a passage: of all, of the question's, of the answer's."""
@@ -165,7 +176,7 @@ def _leaks(index: BenchmarkIndex) -> Callable[[pa.Array], pa.Array]:
         passage = base[document] + place // step
         again = place >= step
         asked, item, score = index.retrieve(
-            np.concatenate([passage, passage[again] - 1]), np.concatenate([words, words[again]]), int(base[-1])
+            np.concatenate([passage, passage[again] - 1]), np.concatenate([words, words[again]])
         )
         best: dict[tuple[int, int], dict] = {}
         for p, k, s in zip(asked.tolist(), item.tolist(), score.tolist()):
