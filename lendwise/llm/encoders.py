@@ -16,8 +16,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-# Words that a worker remembers with their ids, at about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+# Words that a worker remembers with their ids, at about 400 bytes each.
+REMEMBERED_WORDS = 500_000
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = (
@@ -55,10 +55,14 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
+        self.pieces: dict[str, list[int]] = {}  # words without their case and stops
         self.ids, self.bounds = array("I"), array("q", [0])
 
     def _piece(self, text: str) -> list[int]:
-        return [t.id for t in self.model.tokenize("".join([self.letters[b] for b in text.encode()]))]
+        if (ids := self.pieces.get(text)) is None:
+            ids = [t.id for t in self.model.tokenize("".join([self.letters[b] for b in text.encode()]))]
+            self.pieces[text] = ids
+        return ids
 
     def _encode(self, word: str) -> list[int]:
         # Plain Latin words, perhaps with a stop behind, need no normalisation but lower case.
@@ -78,6 +82,7 @@ class WordEncoder(dict):
         """Ids of all texts, each followed by the id ``end``, and where each text's begin."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+            self.pieces.clear()
             self.ids, self.bounds = array("I"), array("q", [0])
         self.setdefault(b"", self._end(end))
         numbers, words = [], np.zeros(len(texts) + 1, np.int64)
