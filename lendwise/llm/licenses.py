@@ -197,7 +197,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
         F.regexp_count("text", F.lit(WORD_ANY_CASE)).cast("long").alias("n_words"),
         F.when(named, words).alias("words"),
     ).select("id", "row_key", "n_words", F.when(F.size("words") > 0, _phrase_starts()).alias("places"))
-    score = F.coalesce(F.least(F.col("covered") / F.col("n_words"), F.lit(1.0)), F.lit(0.0))
+    score = F.when(F.col("covered") > 0, F.least(F.col("covered") / F.col("n_words"), F.lit(1.0))).otherwise(0.0)
     return counted.join(finds, "row_key", "left").select(
         F.col("id").alias(id_column), "n_words", "places", "finds", score.alias("score")
     )
