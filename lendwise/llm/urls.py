@@ -2,7 +2,8 @@
 
 URLs that the rules allow or block teach two Markov models over characters.
 An unruled URL is judged by the difference of its log-likelihoods, divided by
-its length, against a cut-off calibrated on the allowed URLs.
+its length, against a cut-off calibrated on the ruled URLs: halfway between the
+typical scores of both kinds, or lower if that would block too many allowed ones.
 """
 
 from __future__ import annotations
@@ -126,13 +127,11 @@ def filter_urls(
         .agg(F.avg("log_ratio").alias("score"), F.count_if(F.col("position") == 0).alias("copies")),
         "url-scores",
     )
-    known = scored.where("match is not null").agg(
-        F.percentile_approx(F.when(verdict == "allow", F.col("score")), FALSE_BLOCKS, 10_000).alias("cutoff"),
-        F.count_if(verdict == "block").alias("blocked"),
-    )
-    cutoff, blocked = known.first()
-    if cutoff is None or not blocked:
-        cutoff = float("-inf")
+    allowed, blocked = (F.when(verdict == v, F.col("score")) for v in ("allow", "block"))
+    low, typical, bad = scored.agg(
+        F.percentile_approx(allowed, FALSE_BLOCKS, 10_000), F.percentile_approx(allowed, 0.5), F.percentile_approx(blocked, 0.5)
+    ).first()
+    cutoff = float("-inf") if low is None or bad is None else min(low, (typical + bad) / 2)
     guess = F.when(F.col("score") >= F.lit(cutoff), "allow").otherwise("block")
     return scored.select(
         F.col("id").alias(id_column),
