@@ -40,7 +40,10 @@ def write_archives(
     rows = pages.select(
         F.col(id_column).cast("string").alias("name"),
         F.col(id_column).alias("id"),
-        F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20\x7F]", "_").alias("url"),
+        # No header line may look like a version line, so a URL that ends like one has its last digit escaped.
+        F.regexp_replace(
+            F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20\x7F]", "_"), r"(?<=WARC/1\.)1$", "%31"
+        ).alias("url"),
         F.coalesce(payload, F.lit("")).alias("payload"),
     ).withColumn("digest", sha1_base32(F.col("payload")))
     latest = rows.groupBy("digest").agg(F.max("id").alias("latest"))
