@@ -12,5 +12,4 @@
 * ``metrics``      - hold-out error metrics and the model scoreboard.
 * ``approx``       - approximate quantiles, distinct counts and top titles.
 * ``changes``      - current state of loans from a change feed.
-* ``joins``        - size-checked broadcast of small dimensions.
 """

@@ -77,7 +77,7 @@ class Encoding:
 @dataclass(frozen=True)
 class LateModel:
     encoding: Encoding
-    intercept: float
+    intercept: float | None  # null without two classes to learn from
     coefficients: list[float]
     training_rows: int
 
@@ -178,6 +178,8 @@ def _newton(data: DataFrame, n_features: int, start_intercept: float = 0.0) -> n
         weights, objective, grad, hess = candidate, c_objective, c_grad, c_hess
         if moved <= TOLERANCE * (1.0 + float(np.max(np.abs(weights)))):
             break
+    else:
+        raise RuntimeError(f"the late-return model has not converged in {MAX_ITER} steps")
     return weights
 
 
@@ -208,7 +210,8 @@ def fit_late_classifier(train: DataFrame, encoding: Encoding) -> LateModel:
     if not labels <= {0.0, 1.0}:
         raise ValueError(f"late-return labels must be 0 or 1, found {sorted(labels)}")
     if len(labels) < 2:
-        raise ValueError("late-return training rows hold a single class; cannot fit")
+        # A young desk has no late returns yet: no model, so null scores.
+        return LateModel(encoding, None, [None] * len(encoding.names), n_train)
     # Start from the best intercept-only model: the log-odds of the base rate.
     rate = stats["positives"] / n_train
     weights = _newton(data, len(encoding.names), float(np.log(rate / (1.0 - rate))))

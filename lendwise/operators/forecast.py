@@ -23,10 +23,6 @@ from lendwise.params import DAYS_PER_WEEK, SPLIT_SEED, TRAIN_FRACTION, TREE_MAX_
 DEMAND_FEATURES = ["time_idx", "month_sin", "month_cos"]
 AVAILABILITY_FEATURES = ["time_idx", "dow", "month", "checkouts", "returns"]
 
-# Upper bound on the tree's split candidates per feature; below it every
-# distinct training value is a candidate, as in an exact tree.
-MAX_TREE_BINS = 4096
-
 
 def forecast_demand(
     monthly: DataFrame, keys: Sequence[str] = (), train_fraction: float = TRAIN_FRACTION
@@ -78,9 +74,9 @@ def forecast_availability_tree(
 ) -> DataFrame:
     """Depth-limited squared-error regression tree of available copies.
 
-    Fitted with Spark ML (distributed) on the training days. Each training
-    value is its own split candidate up to ``MAX_TREE_BINS``, so thresholds
-    match an exact tree on series of ordinary length; each leaf predicts the
+    Fitted with Spark ML (distributed) on the training days. There are as many
+    split candidates as the calendar has training days, so for one series every
+    distinct value is a candidate, as in an exact tree; each leaf predicts the
     mean of its training days.
 
     With ``keys`` one pooled tree serves every series, with each series'
@@ -102,13 +98,13 @@ def forecast_availability_tree(
     train = assembler.transform(
         rows.where("is_train").withColumn("label", F.col("available_books").cast("double"))
     )
-    n_train = train.count()
+    last_day = train.agg(F.max("time_idx")).first()[0]
     test = split.where(~F.col("is_train")).select(*keys, "date", "available_books")
-    if n_train == 0:
+    if last_day is None:
         return test.withColumn("pred_tree", F.lit(None).cast("double"))
     tree = DecisionTreeRegressor(
         maxDepth=max_depth,
-        maxBins=int(min(max(n_train, 32), MAX_TREE_BINS)),
+        maxBins=max(32, int(last_day) + 1),
         minInstancesPerNode=1,
         minInfoGain=0.0,
         seed=seed,

@@ -37,7 +37,7 @@ FIT_SCHEMA = T.StructType(
 def solve_min_norm(
     n: float, sx: np.ndarray, sy: float, sxx: np.ndarray, sxy: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """Intercept and least-norm coefficients from a key's sums."""
+    """Intercept and least-norm coefficients from a key's sums over at least one row."""
     p = len(sx)
     xbar = sx / n
     ybar = sy / n
@@ -59,6 +59,10 @@ def _solve(stats: pd.DataFrame) -> pd.DataFrame:
     for n, sx, sy, sxx, sxy in zip(
         stats["n"], stats["sx"], stats["sy"], stats["sxx"], stats["sxy"], strict=True
     ):
+        if not n:  # nothing to train on: no model, so null predictions
+            intercepts.append(None)
+            coefs.append(None)
+            continue
         b0, w = solve_min_norm(
             float(n),
             np.asarray(sx, dtype=float),
@@ -101,7 +105,7 @@ def predict_least_squares(
 ) -> DataFrame:
     """Add ``out``, the fitted value of each row; null for keys without a fit.
 
-    Keyed fits are joined on the keys (one row per key); a single library-wide
+    Keyed fits are joined on the keys (one row per key); a single overall
     fit is read as a scalar subquery, so no join is needed at all.
     """
     if keys:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.dates import date_lit, days_from
-from lendwise.operators.joins import broadcast_if_small
 from lendwise.params import LOST_THRESHOLD_DAYS, REPORT_DAY, THRESHOLD_RANGE
 from lendwise.sources.tables import LOAN_COLUMNS
 
@@ -63,7 +62,7 @@ def apply_policy(loans: DataFrame, policy: DataFrame) -> DataFrame:
     Roles match exactly: case and white space matter, so ``'Student'``,
     ``' student'`` and unknown roles get a null allowance, as does a null role.
     """
-    small = broadcast_if_small(policy.select("user_role", "expected_days"))
+    small = policy.select("user_role", "expected_days")
     return loans.join(small, on="user_role", how="left")
 
 

@@ -1,4 +1,4 @@
-"""Daily and monthly circulation series, library-wide or per key.
+"""Daily and monthly circulation series, overall or per key.
 
 Every series is built the same way: loans are aggregated to one row per key
 and period first (a map-side combined aggregate, so a hot book or category
@@ -8,7 +8,7 @@ key, emits itself and zero rows for the empty periods up to the next row
 needed, and windows only ever see the aggregated series, where each key holds
 at most one row per calendar period.
 
-``keys`` names the series key columns; ``()`` gives one library-wide series.
+``keys`` names the series key columns; ``()`` gives one overall series.
 Loans with a null key are left out of keyed series.
 """
 

@@ -15,7 +15,7 @@ def hourly_usage(
 ) -> DataFrame:
     """Loans per checkout hour across opening hours, zero-filled.
 
-    Every key value (or the library as a whole) gets one row per opening
+    Every key value (or the desk as a whole) gets one row per opening
     hour. Hours that are null or outside the opening hours are left out, as
     are null keys. One aggregation counts every opening hour per key at
     once (a fixed number of counters, combined map-side); the counters are

@@ -16,9 +16,6 @@ LOST_THRESHOLD_DAYS = 14
 # Range of lost-loan thresholds offered to users, inclusive.
 THRESHOLD_RANGE = (7, 45)
 
-# Default role policy: days a loan may be kept, by borrower role.
-DEFAULT_POLICY = {"student": 14, "faculty": 21, "staff": 10}
-
 # Share of each time series (oldest first) used to train the back-tests.
 TRAIN_FRACTION = 0.8
 

@@ -73,7 +73,7 @@ def regression_metrics_by_category(spark: SparkSession, tables_dir: str) -> Data
 
 
 def forecast_availability_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares back-test of library-wide daily available copies."""
+    """Least-squares back-test of overall daily available copies."""
     return fc.forecast_availability_linear(_availability_split(spark, tables_dir))
 
 
@@ -84,7 +84,7 @@ def forecast_availability_linear_by_category(spark: SparkSession, tables_dir: st
 
 
 def forecast_availability_holt_winters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly Holt-Winters back-test of library-wide daily available copies."""
+    """Weekly Holt-Winters back-test of overall daily available copies."""
     return fc.forecast_availability_holt_winters(_availability_split(spark, tables_dir))
 
 
@@ -97,7 +97,7 @@ def holt_winters_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_availability_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Depth-8 regression-tree back-test of library-wide daily available copies."""
+    """Depth-8 regression-tree back-test of overall daily available copies."""
     return fc.forecast_availability_tree(_availability_split(spark, tables_dir))
 
 

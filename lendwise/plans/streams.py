@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lendwise.operators import catalog as cat
 from lendwise.params import LOST_THRESHOLD_DAYS, REPORT_DAY
@@ -92,45 +93,72 @@ def stream_open_loans_by_category(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def refresh_report_stream(
+def start_report_stream(
     spark: SparkSession,
+    source: str,
     tables_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    interval: str | None = "15 seconds",
     as_of: datetime.date = REPORT_DAY,
     threshold_days: int = LOST_THRESHOLD_DAYS,
-) -> DataFrame:
-    """Rerun the whole circulation report from the current state after every merge.
-
-    Each run writes the merged state as its loans snapshot, then every report
-    table under ``runs/run=<n>`` with its run number and refresh time; the job
-    returns the lost loans of the last run.
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start rerunning the whole circulation report as loan updates arrive in ``source``.
+
+    Each trigger merges the new updates, then writes the merged loans and every
+    report table under ``out_dir/runs/run=<n>``, with the catalog and policy in
+    ``tables_dir`` as they are at that time. Started again with the same folders,
+    the stream goes on where it stopped; a repeated batch rewrites its own run.
+    ``interval=None`` drains the files present and stops.
     """
-    out = new_run_dir(spark, "stream-report")
-    # The catalog and policy do not change while the stream runs: write them once.
-    catalog = write_table(cat.dedupe_catalog(read_books(spark, tables_dir)), f"{out}/catalog")
-    policy = write_table(read_policy(spark, tables_dir), f"{out}/policy")
-    runs: list[int] = []
 
     def refresh(state: DataFrame, batch_id: int) -> None:
-        run_dir = f"{out}/runs/run={batch_id}"
+        run_dir = f"{out_dir}/runs/run={batch_id}"
         # Every report table reads this run's loans; merge the state once.
         loans = write_table(state, f"{run_dir}/snapshot/loans")
-        run_circulation_report(Snapshot(loans, catalog, policy), run_dir, as_of, threshold_days)
-        stamp = views.stamp(
-            spark.range(1).select(), batch_id, datetime.datetime.now(datetime.UTC)
-        )
-        stamp.write.mode("overwrite").parquet(f"{run_dir}/run_info")
-        runs.append(batch_id)
+        catalog = write_table(cat.dedupe_catalog(read_books(spark, tables_dir)), f"{run_dir}/snapshot/catalog")
+        snapshot = Snapshot(loans, catalog, read_policy(spark, tables_dir))
+        run_circulation_report(snapshot, run_dir, as_of, threshold_days)
+        stamp = views.stamp(spark.range(1).select(), batch_id, datetime.datetime.now(datetime.UTC))
+        stamp.write.mode("overwrite").parquet(f"{out_dir}/finished/run={batch_id}")
 
-    query = start_state_stream(
+    return start_state_stream(
+        spark,
+        source,
+        out_dir,
+        checkpoint,
+        interval=interval,
+        refresh=refresh,
+        max_files_per_trigger=max_files_per_trigger,
+    )
+
+
+def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """Table ``name`` of the last finished run of a report stream, or None before the first."""
+    runs = views.numbered_folders(spark, f"{out_dir}/finished", "run")
+    return spark.read.parquet(f"{out_dir}/runs/run={runs[-1]}/tables/{name}") if runs else None
+
+
+def refresh_report_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime.date = REPORT_DAY,
+    threshold_days: int = LOST_THRESHOLD_DAYS,
+) -> DataFrame:
+    """Lost loans of the last report run, once the stream has taken in the whole feed."""
+    out = new_run_dir(spark, "stream-report")
+    start_report_stream(
         spark,
         _feed(tables_dir, "loan_updates"),
+        tables_dir,
         out,
         f"{out}/_checkpoint",
         interval=None,
-        refresh=refresh,
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/runs/run={runs[-1]}/tables/lost_loans")
+        as_of=as_of,
+        threshold_days=threshold_days,
+    ).awaitTermination()
+    return read_report_table(spark, out, "lost_loans")
 
 
 # --- SQL statements of what the jobs return once the feed is drained -------

@@ -103,8 +103,3 @@ def read_loan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loan_updates")
-
-
-def policy_frame(spark: SparkSession, policy: dict[str, int]) -> DataFrame:
-    """A role policy table built from a mapping of role to allowed days."""
-    return spark.createDataFrame(sorted(policy.items()), POLICY_SCHEMA)

@@ -146,15 +146,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def read_view(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The latest version of a view (before version ``before`` when given), or None."""
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers n of the finished folders ``name=n`` under ``path``, in order."""
     if not _exists(spark, path):
-        return None
-    versions = spark.read.parquet(path)
-    if before is not None:
-        versions = versions.where(F.col(VERSION_COL) < before)
-    latest = versions.agg(F.max(VERSION_COL)).scalar()
-    return versions.where(F.col(VERSION_COL) == latest).drop(VERSION_COL)
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in entries]
+    numbers = sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+    return [n for n in numbers if _exists(spark, f"{path}/{name}={n}/_SUCCESS")]
+
+
+def read_view(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The latest version of a view (before version ``before`` when given), or None.
+
+    Versions are found by their folders: the newest may well have no rows.
+    """
+    versions = [n for n in numbered_folders(spark, path, VERSION_COL) if before is None or n < before]
+    return spark.read.parquet(f"{path}/{VERSION_COL}={versions[-1]}") if versions else None
 
 
 def apply_delta(
