@@ -38,7 +38,7 @@ from lendwise.session import materialize
 
 TOKENS = 64  # minwise tokens of a set
 FIRST_BRANCHES = 10  # eight trees, of which every fourth root selects a second token
-LEAF = 64  # nodes up to this size are compared exhaustively
+LEAF = 2048  # nodes up to this size are compared exhaustively
 LEVELS = 24  # branchings after the first
 NODE_ROWS = 200_000  # larger nodes branch again before they go to a task
 
@@ -128,10 +128,12 @@ def _branch(level: int, with_tokens: bool) -> Callable:
     return run
 
 
-def _alike(tokens: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether pairs may reach the similarity: by the sizes for certain, by tokens within four deviations."""
+def _alike(
+    tokens: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int, deviations: int = -4
+) -> np.ndarray:
+    """Whether pairs may reach the similarity: by the sizes for certain, by tokens within some deviations."""
     share = percent / 100
-    least = share - 4 * (share * (1 - share) / TOKENS) ** 0.5
+    least = share + deviations * (share * (1 - share) / TOKENS) ** 0.5
     able = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
     at = np.flatnonzero(able)
     for part in range(0, len(at), 100_000):
@@ -143,13 +145,14 @@ def _alike(tokens: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray,
 def _leaf_groups(at, node, tokens, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
     """Compare all sets of each small node; members of linked groups and their group's label."""
     left, right = [], []
+    near, end = np.arange(len(node)), np.searchsorted(node, node, side="right")
     for step in range(1, LEAF):
-        near = np.flatnonzero(node[:-step] == node[step:])
+        near = near[near + step < end[near]]
         if not len(near):
             break
-        near = near[_alike(tokens, sizes, at[near], at[near + step], percent)]
-        left.append(near)
-        right.append(near + step)
+        linked = near[_alike(tokens, sizes, at[near], at[near + step], percent)]
+        left.append(linked)
+        right.append(linked + step)
     if not left:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     left, right = np.concatenate(left), np.concatenate(right)
@@ -196,6 +199,11 @@ def _similar_groups(percent: int) -> Callable[[pa.Table], pa.Table]:
             _, label = np.unique(lead[linked] * len(keys) + part, return_inverse=True)
             leaders, first = np.unique(label, return_index=True)
             found(np.concatenate([at[linked], at[lead[linked[first]]]]), np.concatenate([label, leaders]))
+            # Where all sets surely link to the first, the node has no more to tell.
+            sure = _alike(tokens, sizes, at[lead[large]], at[large], percent, 2)
+            open_nodes = np.zeros(len(node), bool)
+            open_nodes[lead[large[~sure]]] = True
+            large = large[open_nodes[lead[large]]]
             at, node = at[large], node[large]
             children = [_next_node(node, tokens[at, (FIRST_BRANCHES + 7 + 2 * level) % TOKENS], level + 9)]
             parents = [at]
@@ -231,27 +239,56 @@ def _shingles(size: int) -> Callable[[pa.Array], pa.Array]:
     return compute
 
 
+def _links_in_group(sets: list[np.ndarray], label: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets of a group which belong together; ``label`` tells what is joined already.
+
+    One set at a time is compared with all others. That is needed for every set
+    outside the largest part only, since any two parts have such a set.
+    """
+    size = np.array([len(s) for s in sets])
+    first = np.append(0, np.cumsum(size))
+    values, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(values), bool)
+    links, waiting = [], np.ones(len(sets), bool)
+    while len(todo := np.flatnonzero(waiting & (label != np.bincount(label).argmax()))):
+        one = int(todo[0])
+        waiting[one] = False
+        own = shingle[first[one] : first[one + 1]]
+        held[own] = True
+        both = np.add.reduceat(held[shingle], first[:-1], dtype=np.int64)
+        held[own] = False
+        similar = np.flatnonzero((100 * both >= percent * (size + size[one] - both)) & (label != label[one]))
+        for other in similar.tolist():
+            if label[other] != label[one]:
+                links.append((one, other))
+                label[label == label[other]] = label[one]
+    return links
+
+
 def _confirmed_links(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Links within each group that join sets not yet joined, by the sizes of intersection and union."""
+    """Confirm on the full sets which members of each group are linked; pairs that are joined already are left out."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("name", "ascending"), ("key", "ascending")]).combine_chunks()
         names, keys = table["name"].to_numpy(), table["key"].to_numpy()
         sets = table["shingles"].chunk(0) if table["shingles"].num_chunks else table["shingles"]
         cuts = np.append(np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)]), len(names))
-        links = []
+        links, above = [], {}
+
+        def top(key: int) -> int:
+            while (parent := above.get(key, key)) != key:
+                above[key] = key = above.get(parent, parent)
+            return key
+
         for begin, end in zip(cuts[:-1], cuts[1:]):
-            own = [np.frombuffer(sets[i].as_buffer(), np.uint64) for i in range(begin, end)]
-            label = np.arange(len(own))
-            for i in range(len(own)):
-                for j in range(i + 1, len(own)):
-                    a, b = len(own[i]), len(own[j])
-                    if label[i] == label[j] or 100 * min(a, b) < percent * max(a, b):
-                        continue
-                    both = a + b - len(np.union1d(own[i], own[j]))
-                    if 100 * both >= percent * (a + b - both):
-                        links.append((keys[begin + i], keys[begin + j]))
-                        label[label == label[j]] = label[i]
+            own = keys[begin:end].tolist()
+            _, label = np.unique([top(k) for k in own], return_inverse=True)
+            if label.max() == 0:
+                continue
+            full = [np.frombuffer(sets[i].as_buffer(), np.uint64) for i in range(begin, end)]
+            for a, b in _links_in_group(full, label, percent):
+                links.append((own[a], own[b]))
+                above[top(own[b])] = top(own[a])
         a, b = (np.array(x, np.int64) for x in (zip(*links) if links else ((), ())))
         return pa.table({"a": a, "b": b})
 
