@@ -3,8 +3,8 @@
 A run of ``window`` words that occurs twice holds, at either place, a whole
 block of ``window // 2`` words that starts at a multiple of the block's length.
 So the non-overlapping blocks of all documents are indexed and every rolling
-window of that length probes them. Only around the hits are runs of ``window``
-words compared, which extends the hits to maximal exact repeats.
+window of that length probes them. Only around blocks with a hit are runs of
+``window`` words compared, which extends the hits to maximal exact repeats.
 
 Places travel to the hash buckets in packed arrays. A task first settles what
 it can within its own texts and sends each hash once, so that a passage found
@@ -84,18 +84,29 @@ class Places:
         return Places(read["hashes"], read["checks"], np.repeat(read["ids"], sizes), np.repeat(read["row_keys"], sizes), starts)
 
 
+def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's bucket, a range of hashes, and 32 bits for its place within the range."""
+    low = (hashes & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)
+    scaled = (hashes >> np.uint64(32)) * np.uint64(buckets) + low
+    return (scaled >> np.uint64(32)).astype(np.uint32), scaled.astype(np.uint32)
+
+
+def _rows_sent(rows: list[tuple]) -> pa.RecordBatch:
+    names = [x.split()[0] for x in SENT.split(", ")]
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 6]
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+
 def _sent(places: Places, buckets: int, settled: Places, turn: int) -> pa.RecordBatch:
     """Rows for the bucket of each hash; what is settled goes along to any bucket."""
-    bucket = ((places.hashes.astype(np.uint64) * np.uint64(0x9E3779B1)) % np.uint64(1 << 32) * np.uint64(buckets)) >> np.uint64(32)
-    order = np.argsort(bucket.astype(np.uint32), kind="stable")
+    bucket, _ = _dealt(places.hashes, buckets)
+    order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = [places[order[a:b]].row(k, False) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     if len(settled.starts):
         rows.append(settled.row(turn % buckets, True))
-    names = [x.split()[0] for x in SENT.split(", ")]
-    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 6]
-    columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+    return _rows_sent(rows)
 
 
 def _starts_by_row(row_keys: np.ndarray, starts: np.ndarray) -> pa.Table:
@@ -108,20 +119,6 @@ def _starts_by_row(row_keys: np.ndarray, starts: np.ndarray) -> pa.Table:
     return pa.table({"row_key": pa.array(row_keys[cuts], pa.int64()), "starts": lists})
 
 
-def _anchor_hits(places: Places, aligned: np.ndarray) -> np.ndarray:
-    """Places whose window occurs again, at one place or the other as an indexed block."""
-    order = np.argsort(places.hashes)
-    hashes = places.hashes[order]
-    new = np.append(True, hashes[1:] != hashes[:-1])[: len(order)]
-    cuts = np.flatnonzero(new)
-    if not len(cuts):
-        return np.zeros(0, bool)
-    found = (np.diff(np.append(cuts, len(order))) > 1) & np.logical_or.reduceat(aligned[order], cuts)
-    hit = np.zeros(len(order), bool)
-    hit[order] = found[np.cumsum(new) - 1]
-    return hit
-
-
 def _later_places(places: Places) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first place of each window, and of all places after it."""
     order = np.lexsort((places.starts, places.row_keys, places.ids, places.checks, places.hashes))
@@ -146,37 +143,55 @@ def _places(part: pa.RecordBatch, window: np.ndarray, first: np.ndarray, hashes:
 
 
 def _probe_blocks(block: int, buckets: int) -> Callable:
+    """Send the hash of every rolling window, and where it is a whole block also its place."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
             for part in slices(batch, "text"):
                 words, first = _words(part)
                 window = whole_windows(first, block)
-                hashes = (window_hashes(words, block)[window] >> np.uint64(32)).astype(np.uint32)
+                hashes = window_hashes(words, block)[window]
                 places = _places(part, window, first, hashes, np.zeros(len(hashes), np.uint8))
-                aligned = places.starts % block == 0
-                order = np.argsort(hashes, kind="stable")
-                new = np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)]
-                again = np.zeros(len(order), bool)  # found twice in these texts
-                again[order[1:][~new[1:]]] = True
-                again[order[:-1][~new[1:]]] = True
-                cuts = np.flatnonzero(new)
-                lead = order[cuts]
-                if len(cuts):
-                    places.checks[lead] = np.logical_or.reduceat(aligned[order], cuts)
+                order = np.argsort(hashes)
+                hashes = hashes[order]
+                cuts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(order)])
+                count = np.diff(np.append(cuts, len(order)))
+                aligned = places.starts[order] % block == 0
+                twice = np.repeat(count > 1, count)  # settled within these texts
+                anchors = order[aligned & ~twice]
+                probe = count > 1
+                probe |= ~aligned[cuts]
+                bucket, probes = _dealt(hashes[cuts][probe], buckets)
+                bounds = np.searchsorted(bucket, np.arange(buckets + 1))
+                places.hashes, places.checks = _dealt(places.hashes, buckets)
+                anchors = np.sort(anchors)
+                anchors = anchors[np.argsort(places.hashes[anchors], kind="stable")]
+                limits = np.searchsorted(places.hashes[anchors], np.arange(buckets + 1))
+                rows = []
+                for k in range(buckets):
+                    row = places[anchors[limits[k] : limits[k + 1]]].row(k, False)
+                    rows.append((*row[:2], _packed(probes[bounds[k] : bounds[k + 1]]), *row[3:]))
                 turn += 1
-                yield _sent(places[np.sort(lead)], buckets, places[again], turn)
+                rows.append(places[np.sort(order[aligned & twice])].row(turn % buckets, True))
+                yield _rows_sent(rows)
 
     return run
 
 
 def _match_blocks(table: pa.Table) -> pa.Table:
+    """Blocks whose words any other window has too."""
     settled = table["settled"].to_numpy()
-    known = Places.of_rows(table.filter(pa.array(settled)), np.uint32, np.uint8)
-    places = Places.of_rows(table.filter(pa.array(~settled)), np.uint32, np.uint8)
-    hit = _anchor_hits(places, places.checks.astype(bool))
+    known = Places.of_rows(table.filter(pa.array(settled)), np.uint32, np.uint32)
+    table = table.filter(pa.array(~settled))
+    probes = [_unpacked(x, np.uint32) for x in table["hashes"].to_pylist()]
+    blocks = Places.of_rows(table.drop_columns(["hashes"]).append_column("hashes", table["checks"]), np.uint32, np.uint32)
+    seen = np.sort(np.concatenate([blocks.hashes, *probes]))
+    order = np.argsort(blocks.hashes)
+    own = blocks.hashes[order]
+    hit = order[np.searchsorted(seen, own, side="right") - np.searchsorted(seen, own) > 1]
     return _starts_by_row(
-        np.concatenate([known.row_keys, places.row_keys[hit]]), np.concatenate([known.starts, places.starts[hit]])
+        np.concatenate([known.row_keys, blocks.row_keys[hit]]), np.concatenate([known.starts, blocks.starts[hit]])
     )
 
 
@@ -186,14 +201,14 @@ def _extend_hits(window: int, block: int, buckets: int) -> Callable:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, first = _words(part)
-                near = np.zeros(first[-1] + 1, np.int64)
+                hit = np.zeros(first[-1] + window, bool)
                 hits = part.column("starts")
                 document = np.repeat(np.arange(len(hits)), hits.value_lengths().fill_null(0).to_numpy())
-                hits = hits.flatten().to_numpy(zero_copy_only=False) + first[document]
-                np.add.at(near, np.maximum(hits - (window - block), first[document]), 1)
-                np.add.at(near, hits + 1, -1)
+                hit[hits.flatten().to_numpy(zero_copy_only=False) + first[document]] = True
+                # A repeat holds the next whole block, and if it starts with one the block after it too.
                 starts = whole_windows(first, window)
-                starts = starts[np.cumsum(near)[starts] > 0]
+                into = (starts - first[owners(first)[starts]]) % block
+                starts = starts[hit[starts + (block - into) % block] & (hit[starts + block] | (into > 0))]
                 hashes = window_hashes(words, window)[starts]
                 checks = (window_hashes(words, window, 1)[starts] >> np.uint64(32)).astype(np.uint32)
                 places = _places(part, starts, first, hashes, checks)
