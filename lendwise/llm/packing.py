@@ -99,7 +99,7 @@ def _pieces(tokenizer: str, capacity: int) -> Callable:
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):  # ids take more memory than their text
                 ids, first = encoder.encode(part.column("text"), END_OF_DOCUMENT)
                 number = -(-np.diff(first) // capacity)
                 document = np.repeat(np.arange(part.num_rows), number)

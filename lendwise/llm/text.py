@@ -150,12 +150,12 @@ def joined_words(
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about SLICE_BYTES of text and at most SLICE_ROWS rows each."""
+def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text and at most SLICE_ROWS rows each."""
     _, offsets = text_bytes(batch.column(text))
     at = 0
     while at < batch.num_rows:
-        end = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
         end = min(max(at + 1, end), at + SLICE_ROWS)
         yield batch.slice(at, end - at)
         at = end
