@@ -296,7 +296,7 @@ def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def availability_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Library-wide copies on the shelf each day."""
+    """Overall copies on the shelf each day."""
     return ser.availability_series(
         _loans(spark, tables_dir), _catalog(spark, tables_dir)
     ).select("date", "checkouts", "returns", "available_books")
