@@ -165,6 +165,29 @@ def overdue_summary_by_role(
     )
 
 
+def overdue_share_by_month(
+    loans: DataFrame, policy: DataFrame, as_of: datetime.date = REPORT_DAY
+) -> DataFrame:
+    """Share of each borrow month's loans kept past the allowance, per role of the policy.
+
+    Loans still out within their allowance count as not overdue, so the latest
+    months' shares may still rise.
+    """
+    judged = flag_overdue(loans, policy, as_of).where(F.col("expected_days").isNotNull())
+    late = F.col("overdue_flag") == 1
+    return (
+        judged.groupBy("user_role", F.trunc("borrow_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("loans"), F.count_if(late).alias("overdue_loans"))
+        .select(
+            "user_role",
+            F.col("month").alias("borrow_date"),
+            "loans",
+            "overdue_loans",
+            (F.col("overdue_loans") / F.col("loans")).alias("overdue_share"),
+        )
+    )
+
+
 def risk_counts(
     loans: DataFrame,
     policy: DataFrame,

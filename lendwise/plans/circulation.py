@@ -180,6 +180,15 @@ def overdue_summary_by_role(
     )
 
 
+def overdue_share_by_month(
+    spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY
+) -> DataFrame:
+    """Share of loans kept past the allowance, per role and borrow month."""
+    return ln.overdue_share_by_month(
+        _loans(spark, tables_dir), read_policy(spark, tables_dir), as_of
+    )
+
+
 # --- catalog jobs ----------------------------------------------------------
 
 

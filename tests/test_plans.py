@@ -51,3 +51,15 @@ def test_top_titles_per_category_limit_before_the_shuffle(spark, small_tables):
 def test_opening_hours_filter_reaches_the_scan(spark, small_tables):
     physical = circulation.hourly_usage(spark, small_tables)._jdf.queryExecution().sparkPlan().toString()
     assert "GreaterThanOrEqual(checkout_hour,8)" in physical.replace(" ", "")
+
+
+def test_overdue_shares_add_up_to_the_summary_by_role(spark, small_tables):
+    from lendwise.plans import circulation
+
+    totals = {r["user_role"]: (r["loans"], r["overdue"]) for r in circulation.overdue_summary_by_role(spark, small_tables).collect()}
+    sums = {}
+    for r in circulation.overdue_share_by_month(spark, small_tables).collect():
+        assert r["borrow_date"].day == 1 and r["overdue_share"] == r["overdue_loans"] / r["loans"]
+        loans, late = sums.get(r["user_role"], (0, 0))
+        sums[r["user_role"]] = (loans + r["loans"], late + r["overdue_loans"])
+    assert sums == {role: totals[role] for role in ("student", "faculty", "staff")}
