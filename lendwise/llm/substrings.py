@@ -6,7 +6,7 @@ So the non-overlapping blocks of all documents are indexed and every rolling
 window of that length probes them. Only around blocks with a hit are runs of
 ``window`` words compared, which extends the hits to maximal exact repeats.
 
-Places travel to the hash buckets in packed arrays. A task first settles what
+Places travel to the hash buckets and back to their documents in packed arrays. A task first settles what
 it can within its own texts and sends each hash once, so that a passage found
 in a third of all documents doesn't swamp the bucket of its hash.
 """
@@ -109,13 +109,25 @@ def _sent(places: Places, buckets: int, settled: Places, turn: int) -> pa.Record
     return _rows_sent(rows)
 
 
-def _starts_by_row(row_keys: np.ndarray, starts: np.ndarray) -> pa.Table:
-    order = np.argsort(row_keys, kind="stable")
-    row_keys = row_keys[order]
-    cuts = np.flatnonzero(np.append(True, row_keys[1:] != row_keys[:-1])[: len(order)])
-    lists = pa.ListArray.from_arrays(
-        pa.array(np.append(cuts, len(order)), pa.int32()), pa.array(starts[order], pa.int32())
+def _found(row_keys: np.ndarray, starts: np.ndarray, parts: int) -> pa.Table:
+    """Places found in the hash buckets, in one row for each part of the documents."""
+    part = (row_keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((starts, row_keys, part))
+    none = np.zeros(len(order), np.int64)
+    places = Places(none, none, none, row_keys[order], starts[order])
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    return pa.Table.from_batches(
+        [_rows_sent([places[a:b].row(k, True) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a])]
     )
+
+
+def _starts_by_row(table: pa.Table) -> pa.Table:
+    """The places found in each document."""
+    places = Places.of_rows(table, np.uint32, np.uint32)
+    order = np.argsort(places.row_keys, kind="stable")
+    row_keys, starts = places.row_keys[order], places.starts[order]
+    cuts = np.flatnonzero(np.append(True, row_keys[1:] != row_keys[:-1])[: len(order)])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(order)), pa.int32()), pa.array(starts, pa.int32()))
     return pa.table({"row_key": pa.array(row_keys[cuts], pa.int64()), "starts": lists})
 
 
@@ -179,7 +191,7 @@ def _probe_blocks(block: int, buckets: int) -> Callable:
     return run
 
 
-def _match_blocks(table: pa.Table) -> pa.Table:
+def _match_blocks(table: pa.Table, parts: int) -> pa.Table:
     """Blocks whose words any other window has too."""
     settled = table["settled"].to_numpy()
     known = Places.of_rows(table.filter(pa.array(settled)), np.uint32, np.uint32)
@@ -190,8 +202,8 @@ def _match_blocks(table: pa.Table) -> pa.Table:
     order = np.argsort(blocks.hashes)
     own = blocks.hashes[order]
     hit = order[np.searchsorted(seen, own, side="right") - np.searchsorted(seen, own) > 1]
-    return _starts_by_row(
-        np.concatenate([known.row_keys, blocks.row_keys[hit]]), np.concatenate([known.starts, blocks.starts[hit]])
+    return _found(
+        np.concatenate([known.row_keys, blocks.row_keys[hit]]), np.concatenate([known.starts, blocks.starts[hit]]), parts
     )
 
 
@@ -219,13 +231,16 @@ def _extend_hits(window: int, block: int, buckets: int) -> Callable:
     return run
 
 
-def _match_windows(table: pa.Table) -> pa.Table:
+def _match_windows(table: pa.Table, parts: int) -> pa.Table:
+    """Windows whose words start earlier too."""
     settled = table["settled"].to_numpy()
     known = Places.of_rows(table.filter(pa.array(settled)), np.uint64, np.uint32)
     places = Places.of_rows(table.filter(pa.array(~settled)), np.uint64, np.uint32)
     _, later = _later_places(places)
-    return _starts_by_row(
-        np.concatenate([known.row_keys, places.row_keys[later]]), np.concatenate([known.starts, places.starts[later]])
+    return _found(
+        np.concatenate([known.row_keys, places.row_keys[later]]),
+        np.concatenate([known.starts, places.starts[later]]),
+        parts,
     )
 
 
@@ -288,7 +303,8 @@ def drop_repeated_passages(
     columns are ignored.
     """
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * parts
     block = window // 2
     rows = docs.select(
         F.col(id_column).alias("original_id"),
@@ -296,26 +312,18 @@ def drop_repeated_passages(
         F.xxhash64(F.col(id_column), F.col(text)).alias("row_key"),
         F.col(text).alias("text"),
     )
-    by_row = "row_key long, starts array<int>"
 
-    def gathered(found: DataFrame) -> DataFrame:
-        return found.groupBy("row_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    def starts_found(sent: DataFrame, match: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
+        found = sent.groupBy("bucket").applyInArrow(lambda table: match(table, parts), SENT)
+        return found.groupBy("bucket").applyInArrow(_starts_by_row, "row_key long, starts array<int>")
 
-    hits = (
-        rows.select("id", "row_key", "text")
-        .mapInArrow(_probe_blocks(block, buckets), SENT)
-        .groupBy("bucket")
-        .applyInArrow(_match_blocks, by_row)
-    )
-    repeats = (
-        rows.join(gathered(hits), "row_key", "left")
-        .mapInArrow(_extend_hits(window, block, buckets), SENT)
-        .groupBy("bucket")
-        .applyInArrow(_match_windows, by_row)
+    hits = starts_found(rows.select("id", "row_key", "text").mapInArrow(_probe_blocks(block, buckets), SENT), _match_blocks)
+    repeats = starts_found(
+        rows.join(hits, "row_key", "left").mapInArrow(_extend_hits(window, block, buckets), SENT), _match_windows
     )
     kind = docs.schema[id_column].dataType.simpleString()
     return (
-        rows.join(gathered(repeats), "row_key", "left")
+        rows.join(repeats, "row_key", "left")
         .mapInArrow(
             _without_repeats(window),
             f"id {kind}, n_words long, n_removed long, repeats array<struct<first_word: int, end_word: int>>, kept_text string",
