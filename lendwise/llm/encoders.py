@@ -16,7 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-# Words that a worker remembers with their ids, at about 400 bytes each.
+# Words that a worker remembers with their ids, at about 300 bytes each.
 REMEMBERED_WORDS = 500_000
 
 # How the byte-level vocabulary splits text before merging bytes.
@@ -55,25 +55,25 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
-        self.pieces: dict[str, list[int]] = {}  # words without their case and stops
+        self.pieces: dict[str, bytes] = {}  # packed ids of words without their case and stops
         self.ids, self.bounds = array("I"), array("q", [0])
 
-    def _piece(self, text: str) -> list[int]:
+    def _piece(self, text: str) -> bytes:
         if (ids := self.pieces.get(text)) is None:
-            ids = [t.id for t in self.model.tokenize("".join([self.letters[b] for b in text.encode()]))]
-            self.pieces[text] = ids
+            tokens = self.model.tokenize("".join([self.letters[b] for b in text.encode()]))
+            self.pieces[text] = ids = array("I", [t.id for t in tokens]).tobytes()
         return ids
 
-    def _encode(self, word: str) -> list[int]:
+    def _encode(self, word: str) -> bytes:
         # Plain Latin words, perhaps with a stop behind, need no normalisation but lower case.
         stem = word.rstrip(".,;:!?")
         low = stem.lower()
         if low.isalpha() and max(stem) < "ɐ":
-            return self._piece(low) + (self._piece(word[len(stem) :]) if len(stem) < len(word) else [])
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+            return self._piece(low) + (self._piece(word[len(stem) :]) if len(stem) < len(word) else b"")
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> int:
-        self.ids.extend(self._encode(word.decode("utf-8", "replace")))
+        self.ids.frombytes(self._encode(word.decode("utf-8", "replace")))
         self.bounds.append(len(self.ids))
         self[word] = number = len(self.bounds) - 2
         return number

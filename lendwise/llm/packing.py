@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.encoders import WordEncoder, once_per_worker
-from lendwise.llm.text import slices
+from lendwise.llm.text import SMALL_SLICE_BYTES, slices
 from lendwise.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -99,7 +99,7 @@ def _pieces(tokenizer: str, capacity: int) -> Callable:
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):  # ids take more memory than their text
+            for part in slices(batch, "text", SMALL_SLICE_BYTES):
                 ids, first = encoder.encode(part.column("text"), END_OF_DOCUMENT)
                 number = -(-np.diff(first) // capacity)
                 document = np.repeat(np.arange(part.num_rows), number)

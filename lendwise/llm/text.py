@@ -20,6 +20,9 @@ SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 14
 
+# Where nothing is gained by more texts at a time, smaller parts take less memory.
+SMALL_SLICE_BYTES = 1 << 20
+
 # Odd multipliers of the polynomial hashes; a seed picks one and its byte values.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 
@@ -177,7 +180,7 @@ def with_text_column(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SMALL_SLICE_BYTES):
                 columns = [part.column(c) for c in kept] + [compute(part.column(text))]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, name])
 
