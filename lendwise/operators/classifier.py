@@ -247,3 +247,27 @@ def coefficient_table(df_session, model: LateModel) -> DataFrame:
         zip(model.encoding.names, model.coefficients, strict=True)
     )
     return df_session.createDataFrame(rows, "feature string, coefficient double")
+
+
+def calibration(test: DataFrame, model: LateModel, bands: int = 10) -> DataFrame:
+    """Labelled loans per band of fitted probability: mean probability beside the late share.
+
+    All bands have a row; an empty one has null shares. The last band includes 1.
+    """
+    scored = score_loans(test, model).where(F.col("late_probability").isNotNull())
+    band = F.lit(1)
+    for k in range(1, bands):
+        band = band + (F.col("late_probability") >= k / bands).cast("int")
+    found = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(F.col(LABEL) == 1).alias("late_loans"),
+        F.avg("late_probability").alias("mean_probability"),
+    )
+    all_bands = test.sparkSession.range(1, bands + 1).select(F.col("id").cast("int").alias("band"))
+    return all_bands.join(found, "band", "left").select(
+        "band",
+        F.coalesce("loans", F.lit(0)).alias("loans"),
+        F.coalesce("late_loans", F.lit(0)).alias("late_loans"),
+        "mean_probability",
+        (F.col("late_loans") / F.col("loans")).alias("late_share"),
+    )

@@ -188,6 +188,76 @@ def overdue_share_by_month(
     )
 
 
+def loan_backlog_by_month(
+    loans: DataFrame,
+    policy: DataFrame,
+    as_of: datetime.date = REPORT_DAY,
+    threshold_days: int = LOST_THRESHOLD_DAYS,
+) -> DataFrame:
+    """Loans out, overdue and lost on the last day of every month before ``as_of``.
+
+    A loan enters each count on the first month's end at which it qualifies and
+    leaves it on the first one at which it is back, so the loans are read once
+    and only the monthly changes are summed up.
+    """
+    borrowed, back = F.col("borrow_date"), F.last_day("return_date")
+    due = F.date_add(borrowed, F.col("expected_days"))
+    starts = {
+        "open_loans": borrowed,
+        "overdue_loans": F.greatest(borrowed, F.date_add(due, 1)),
+        "lost_loans": F.greatest(borrowed, F.date_add(due, threshold_days + 1)),
+    }
+    # greatest() skips nulls, but a loan without an allowance is only ever open.
+    judged = {name: F.lit(True) if name == "open_loans" else due.isNotNull() for name in starts}
+
+    def change(day: Column, name: str, by: int) -> Column:
+        return F.struct(day.alias("report_day"), *[F.lit(by if n == name else 0).alias(n) for n in starts])
+
+    changes = []
+    for name, start in starts.items():
+        first = F.last_day(start)
+        counted = judged[name] & (back.isNull() | (back > first))
+        changes.append(F.when(counted, change(first, name, 1)))
+        changes.append(F.when(counted & back.isNotNull(), change(back, name, -1)))
+    moved = apply_policy(loans, policy).select(F.inline(F.array_compact(F.array(*changes))))
+    months = (
+        loans.agg(F.min("borrow_date").alias("first"))
+        .where(F.col("first") <= date_lit(as_of))
+        .select(F.explode(F.expr(f"sequence(trunc(first, 'month'), DATE '{as_of}', INTERVAL 1 MONTH)")).alias("month"))
+        .select(F.last_day("month").alias("report_day"), *[F.lit(0).alias(n) for n in starts])
+    )
+    so_far = Window.orderBy("report_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    monthly = moved.union(months).groupBy("report_day").agg(*[F.sum(n).alias(n) for n in starts])
+    return monthly.where(F.col("report_day") < date_lit(as_of)).select(
+        "report_day", *[F.sum(n).over(so_far).alias(n) for n in starts]
+    )
+
+
+def overdue_notices(
+    loans: DataFrame, catalog: DataFrame, policy: DataFrame, as_of: datetime.date = REPORT_DAY
+) -> DataFrame:
+    """One reminder per borrower, listing their overdue loans still out, longest overdue first.
+
+    ``catalog`` holds one row per book; a book without one has a null title.
+    """
+    late = aged_open_loans(loans, policy, as_of).where(F.col("borrow_age") > F.col("expected_days"))
+    titled = late.join(catalog.select("book_id", "book_title"), "book_id", "left")
+    line = F.struct(
+        (F.col("expected_days") - F.col("borrow_age")).alias("order"),
+        "loan_id",
+        "book_title",
+        F.date_add("borrow_date", F.col("expected_days")).alias("due_date"),
+    )
+    lines = F.transform(
+        F.array_sort(F.collect_list(line)),
+        lambda x: F.struct(x["loan_id"].alias("loan_id"), x["book_title"].alias("book_title"),
+                           x["due_date"].alias("due_date"), (-x["order"]).alias("days_overdue")),
+    )
+    return titled.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("overdue_loans"), lines.alias("notice_lines")
+    )
+
+
 def risk_counts(
     loans: DataFrame,
     policy: DataFrame,

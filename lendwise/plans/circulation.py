@@ -47,6 +47,27 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.dedupe_catalog(read_books(spark, tables_dir))
 
 
+def loan_backlog_by_month(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime.date = REPORT_DAY,
+    threshold_days: int = LOST_THRESHOLD_DAYS,
+) -> DataFrame:
+    """Loans out, overdue and lost at the end of every month, as reported on that day."""
+    return ln.loan_backlog_by_month(
+        _loans(spark, tables_dir), read_policy(spark, tables_dir), as_of, threshold_days
+    )
+
+
+def overdue_notices(
+    spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY
+) -> DataFrame:
+    """One reminder per borrower with overdue loans still out."""
+    return ln.overdue_notices(
+        _open_loans(spark, tables_dir), _catalog(spark, tables_dir), read_policy(spark, tables_dir), as_of
+    )
+
+
 def with_titles(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``book_title`` from each row's catalog entry (null when none)."""
     return df.join(catalog.select("book_id", "book_title"), on="book_id", how="left")
@@ -641,3 +662,15 @@ SELECT book_id, CAST(count(*) AS INTEGER) AS active_days,
        CAST(count(*) FILTER (WHERE available = 0) AS INTEGER) AS stockout_days
 FROM daily GROUP BY book_id
 """
+
+LOAN_BACKLOG_BY_MONTH_SQL = f"""
+WITH l AS (SELECT d.*, p.expected_days AS allowed
+           FROM ({DISTINCT_LOANS_SQL}) d LEFT JOIN loan_policy p ON d.user_role = p.user_role),
+m AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(borrow_date)),
+             TIMESTAMP '2026-04-13', INTERVAL 1 MONTH)) AS DATE)) AS report_day FROM l)
+SELECT report_day, count(loan_id) AS open_loans,
+       count(*) FILTER (WHERE report_day - borrow_date > allowed) AS overdue_loans,
+       count(*) FILTER (WHERE report_day - borrow_date > allowed + 14) AS lost_loans
+FROM m LEFT JOIN l ON borrow_date <= report_day AND (return_date IS NULL OR return_date > report_day)
+WHERE report_day < DATE '2026-04-13' GROUP BY report_day
+"""

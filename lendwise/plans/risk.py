@@ -132,6 +132,12 @@ def top_late_risks(spark: SparkSession, tables_dir: str, k: int = TOP_RISKS) ->
     return _titled(top, spark, tables_dir).select(*SCORED_COLUMNS)
 
 
+def late_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out loans in ten bands of late probability, with the share that really was late."""
+    run = _run(spark, tables_dir)
+    return clf.calibration(run.test, run.model)
+
+
 def risk_labels(spark: SparkSession, tables_dir: str, k: int = RISK_LABELS) -> DataFrame:
     """Chart labels of the riskiest open loans: short title, bar, role initial."""
     scored = _run(spark, tables_dir).scored_open_loans()
