@@ -1,9 +1,9 @@
 """Back-tests of demand and availability forecasters.
 
 A back-test trains on the oldest four fifths of each series and returns the
-remaining hold-out periods with the actual value beside each forecast. No
-period beyond the data is forecast, and forecasts are neither rounded nor
-clamped.
+remaining hold-out periods with the actual value beside each forecast. Only
+:func:`forecast_demand_ahead` looks beyond the data. Forecasts are neither
+rounded nor clamped.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendwise.operators import series as ser
 from lendwise.operators.holt_winters import forecast_holt_winters
 from lendwise.operators.linear import fit_least_squares, predict_least_squares
-from lendwise.params import DAYS_PER_WEEK, SPLIT_SEED, TRAIN_FRACTION, TREE_MAX_DEPTH
+from lendwise.params import DAYS_PER_WEEK, MONTHS_PER_YEAR, SPLIT_SEED, TRAIN_FRACTION, TREE_MAX_DEPTH
 
 DEMAND_FEATURES = ["time_idx", "month_sin", "month_cos"]
 AVAILABILITY_FEATURES = ["time_idx", "dow", "month", "checkouts", "returns"]
@@ -41,6 +41,26 @@ def forecast_demand(
     )
 
 
+def forecast_demand_ahead(
+    monthly: DataFrame, keys: Sequence[str] = (), months: int = MONTHS_PER_YEAR
+) -> DataFrame:
+    """Demand of the months after each series, from the back-test's model fitted to all of it."""
+    fit = fit_least_squares(ser.demand_features(monthly), keys, DEMAND_FEATURES, "actual_demand")
+    ahead = (
+        monthly.groupBy(*keys)
+        .agg(F.max("borrow_date").alias("last"), F.max("time_idx").alias("last_idx"))
+        .select(*keys, "last", "last_idx", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("step"))
+        .select(
+            *keys,
+            F.add_months("last", F.col("step")).alias("borrow_date"),
+            (F.col("last_idx") + F.col("step")).alias("time_idx"),
+        )
+    )
+    return predict_least_squares(
+        ser.demand_features(ahead), fit, keys, DEMAND_FEATURES, "predicted_demand"
+    ).select(*keys, "borrow_date", "time_idx", "predicted_demand")
+
+
 def availability_split(
     daily: DataFrame, train_fraction: float = TRAIN_FRACTION
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.dates import month_start, weekday_from_monday
@@ -157,17 +157,27 @@ def daily_checkouts(loans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fill_calendar(counts, keys, "date", ["checkouts"], DAY)
 
 
-def monthly_demand(loans: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def monthly_demand(
+    loans: DataFrame, keys: Sequence[str] = (), until: Column | None = None
+) -> DataFrame:
     """Loans per calendar month, zero-filled between the first and last borrow month.
 
     The month start is kept in ``borrow_date``; partial first and last months
-    count as whole ones. Adds ``time_idx`` and ``n_periods``.
+    count as whole ones. ``until``, a day not before any borrow, extends every
+    series to its month. Adds ``time_idx`` and ``n_periods``.
     """
     counts = (
         _non_null_keys(loans, keys)
         .groupBy(*keys, month_start(F.col("borrow_date")).alias("borrow_date"))
         .agg(F.count(F.lit(1)).alias("actual_demand"))
     )
+    if until is not None:
+        ends = counts.select(*keys).distinct().select(
+            *keys, month_start(until).alias("borrow_date"), F.lit(0).alias("actual_demand")
+        )
+        counts = counts.union(ends).groupBy(*keys, "borrow_date").agg(
+            F.sum("actual_demand").alias("actual_demand")
+        )
     return fill_calendar(counts, keys, "borrow_date", ["actual_demand"], MONTH)
 
 

@@ -11,6 +11,7 @@ written series rather than of the loans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise.operators import catalog as cat
 from lendwise.operators import forecast as fc
@@ -57,6 +58,14 @@ def forecast_demand_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _demand_backtest(spark, tables_dir, ("book_id",))
 
 
+def demand_forecast_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's monthly demand in the year after the last borrow month, for purchases."""
+    keys = ("book_category",)
+    latest = read_loans(spark, tables_dir).select(F.max("borrow_date")).scalar()
+    monthly = ser.monthly_demand(_loans(spark, tables_dir, keys), keys, until=latest)
+    return fc.forecast_demand_ahead(materialize(monthly, "monthly-demand"), keys)
+
+
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out MAE and R² of the monthly demand back-test."""
     return mt.regression_metrics(
