@@ -18,6 +18,8 @@ import pyarrow as pa
 
 # Words that a worker remembers with their ids, at about 300 bytes each.
 REMEMBERED_WORDS = 500_000
+# More than this many are forgotten when a task ends: an idle worker keeps its memory.
+WORDS_BETWEEN_TASKS = 50_000
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = (
@@ -78,12 +80,16 @@ class WordEncoder(dict):
         self[word] = number = len(self.bounds) - 2
         return number
 
-    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by the id ``end``, and where each text's begin."""
-        if len(self) > REMEMBERED_WORDS:
+    def forget_beyond(self, words: int) -> None:
+        """Forget everything if more than ``words`` words are remembered."""
+        if len(self) > words:
             self.clear()
             self.pieces.clear()
             self.ids, self.bounds = array("I"), array("q", [0])
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by the id ``end``, and where each text's begin."""
+        self.forget_beyond(REMEMBERED_WORDS)
         self.setdefault(b"", self._end(end))
         numbers, words = [], np.zeros(len(texts) + 1, np.int64)
         for k, text in enumerate(texts.fill_null("").cast(pa.large_binary()).to_pylist()):

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.encoders import WordEncoder, once_per_worker
+from lendwise.llm.encoders import WORDS_BETWEEN_TASKS, WordEncoder, once_per_worker
 from lendwise.llm.text import SMALL_SLICE_BYTES, slices
 from lendwise.session import materialize
 
@@ -127,6 +127,8 @@ def _pieces(tokenizer: str, capacity: int) -> Callable:
                     "rank": pa.array(rank, pa.int64()),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+        encoder.forget_beyond(WORDS_BETWEEN_TASKS)
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -183,5 +183,6 @@ def with_text_column(
             for part in slices(batch, text, SMALL_SLICE_BYTES):
                 columns = [part.column(c) for c in kept] + [compute(part.column(text))]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, name])
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
