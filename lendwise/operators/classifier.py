@@ -51,10 +51,11 @@ class Encoding:
 
     levels: dict[str, list[str]]
     with_durations: bool = WITH_DURATIONS
+    more_numeric: tuple[str, ...] = ()
 
     @property
     def numeric(self) -> list[str]:
-        return (DURATION_FEATURES if self.with_durations else []) + ["reservation"]
+        return (DURATION_FEATURES if self.with_durations else []) + ["reservation", *self.more_numeric]
 
     @property
     def names(self) -> list[str]:
@@ -99,11 +100,13 @@ def eligible_loans(features: DataFrame) -> DataFrame:
     )
 
 
-def learn_encoding(train: DataFrame, with_durations: bool = WITH_DURATIONS) -> Encoding:
+def learn_encoding(
+    train: DataFrame, with_durations: bool = WITH_DURATIONS, more_numeric: tuple[str, ...] = ()
+) -> Encoding:
     """Sorted distinct non-null levels of role and category among training rows."""
     row = train.agg(*[F.collect_set(col).alias(col) for col in CATEGORICAL_FEATURES]).first()
     levels = {col: sorted(row[col] or []) for col in CATEGORICAL_FEATURES}
-    return Encoding(levels, with_durations)
+    return Encoding(levels, with_durations, more_numeric)
 
 
 def encode_features(df: DataFrame, encoding: Encoding) -> DataFrame:

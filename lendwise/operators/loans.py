@@ -153,6 +153,42 @@ def violation_features(
     )
 
 
+def borrower_history(loans: DataFrame, policy: DataFrame) -> DataFrame:
+    """What the desk knew of each borrower at checkout, per loan.
+
+    ``prior_loans`` counts the user's loans borrowed on earlier days, and
+    ``prior_late`` those of them that had run past their due day by then.
+    Loans are counted per user and day first, so a busy borrower's history is
+    never longer than the calendar.
+    """
+    due = F.date_add("borrow_date", F.col("expected_days"))
+    ran_late = due.isNotNull() & (F.col("return_date").isNull() | (due < F.col("return_date")))
+    nothing, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    events = F.array(
+        F.struct(F.col("borrow_date").alias("day"), one.alias("loans"), nothing.alias("late")),
+        F.struct(
+            F.when(ran_late, F.greatest(due, "borrow_date")).alias("day"), nothing.alias("loans"), one.alias("late")
+        ),
+    )
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        apply_policy(loans, policy)
+        .select("user_id", F.inline(events))
+        .where("day IS NOT NULL")
+        .groupBy("user_id", "day")
+        .agg(F.sum("loans").alias("loans"), F.sum("late").alias("late"))
+        .select(
+            "user_id",
+            F.col("day").alias("borrow_date"),
+            F.coalesce(F.sum("loans").over(before), nothing).alias("prior_loans"),
+            F.coalesce(F.sum("late").over(before), nothing).alias("prior_late"),
+        )
+    )
+    return loans.select("loan_id", "user_id", "borrow_date").join(days, ["user_id", "borrow_date"]).select(
+        "loan_id", "prior_loans", "prior_late"
+    )
+
+
 def overdue_summary_by_role(
     loans: DataFrame, policy: DataFrame, as_of: datetime.date = REPORT_DAY
 ) -> DataFrame:

@@ -87,3 +87,43 @@ def lost_by_category(lost: DataFrame) -> DataFrame:
 def top_lost_loans(lost: DataFrame, k: int = TOP_LOST) -> DataFrame:
     """The ``k`` oldest lost loans, ties to the smaller loan id."""
     return lost.orderBy(F.col("borrow_age").desc(), F.col("loan_id").asc()).limit(k)
+
+
+def also_borrowed(
+    loans: DataFrame, catalog: DataFrame, suggestions: int = 5, least_borrowers: int = 2
+) -> DataFrame:
+    """For each book, the books most like it by who borrowed them.
+
+    Two books are linked when at least ``least_borrowers`` people borrowed
+    both; their similarity is the share of both books' borrowers who did. Ties
+    go to more shared borrowers, then to the smaller id. Each reader adds one
+    count for every two books they borrowed, combined before the shuffle.
+    """
+    borrowed = loans.where(F.col("book_id").isNotNull()).select("user_id", "book_id").distinct()
+    other = borrowed.select("user_id", F.col("book_id").alias("also_book_id"))
+    shared = (
+        borrowed.join(other, "user_id")
+        .where(F.col("book_id") < F.col("also_book_id"))
+        .groupBy("book_id", "also_book_id")
+        .agg(F.count(F.lit(1)).alias("shared_borrowers"))
+        .where(F.col("shared_borrowers") >= least_borrowers)
+    )
+    borrowers = borrowed.groupBy("book_id").agg(F.count(F.lit(1)).alias("borrowers"))
+    either = F.col("borrowers") + F.col("also_borrowers") - F.col("shared_borrowers")
+    links = (
+        shared.join(borrowers, "book_id")
+        .join(borrowers.toDF("also_book_id", "also_borrowers"), "also_book_id")
+        .withColumn("similarity", F.col("shared_borrowers") / either)
+        .select("similarity", "shared_borrowers", F.inline(F.array(
+            F.struct("book_id", "also_book_id"),
+            F.struct(F.col("also_book_id").alias("book_id"), F.col("book_id").alias("also_book_id")),
+        )))
+    )
+    best = Window.partitionBy("book_id").orderBy(F.desc("similarity"), F.desc("shared_borrowers"), "also_book_id")
+    ranked = links.withColumn("suggestion_rank", F.row_number().over(best)).where(
+        F.col("suggestion_rank") <= suggestions
+    )
+    titles = catalog.select(F.col("book_id").alias("also_book_id"), F.col("book_title").alias("also_title"))
+    return ranked.join(titles, "also_book_id", "left").select(
+        "book_id", "suggestion_rank", "also_book_id", "also_title", "shared_borrowers", "similarity"
+    )

@@ -68,6 +68,11 @@ def overdue_notices(
     )
 
 
+def also_borrowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five suggestions per book: what its borrowers also borrow."""
+    return usage.also_borrowed(read_loans(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def with_titles(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``book_title`` from each row's catalog entry (null when none)."""
     return df.join(catalog.select("book_id", "book_title"), on="book_id", how="left")
@@ -674,3 +679,22 @@ SELECT report_day, count(loan_id) AS open_loans,
 FROM m LEFT JOIN l ON borrow_date <= report_day AND (return_date IS NULL OR return_date > report_day)
 WHERE report_day < DATE '2026-04-13' GROUP BY report_day
 """
+
+ALSO_BORROWED_SQL = """
+WITH b AS (SELECT DISTINCT user_id, book_id FROM loans WHERE book_id IS NOT NULL),
+n AS (SELECT book_id, count(*) AS borrowers FROM b GROUP BY ALL),
+s AS (
+  SELECT x.book_id, y.book_id AS also_book_id, count(*) AS shared_borrowers
+  FROM b x JOIN b y ON x.user_id = y.user_id AND x.book_id <> y.book_id
+  GROUP BY ALL HAVING count(*) >= 2),
+r AS (
+  SELECT s.*, shared_borrowers / (n.borrowers + m.borrowers - shared_borrowers) AS similarity
+  FROM s JOIN n ON n.book_id = s.book_id JOIN n m ON m.book_id = s.also_book_id),
+k AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY book_id ORDER BY similarity DESC, shared_borrowers DESC, also_book_id) AS suggestion_rank
+  FROM r),
+c AS (SELECT DISTINCT ON (book_id) book_id, book_title FROM books ORDER BY book_id, listed_at)
+SELECT k.book_id, suggestion_rank, also_book_id, c.book_title AS also_title, shared_borrowers, similarity
+FROM k LEFT JOIN c ON c.book_id = k.also_book_id WHERE suggestion_rank <= 5
+"""

@@ -42,6 +42,11 @@ def export_loans_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.read_loans_csv(spark, path)
 
 
+def restore_loans_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the distinct loans as CSV and read the file back as typed loans with new ids."""
+    return export.restore_loans(export_loans_csv(spark, tables_dir))
+
+
 def upsert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every change-fed loan, computed in one batch."""
     return changes.latest_state(read_loan_updates(spark, tables_dir))
@@ -106,6 +111,14 @@ SELECT coalesce(user_id, '') AS user_id, coalesce(book_id, '') AS book_id,
 FROM (SELECT DISTINCT * FROM loans)
 """
 
+# The restored loans without their new ids.
+RESTORED_LOANS_SQL = """
+SELECT nullif(user_id, '') AS user_id, nullif(book_id, '') AS book_id, borrow_date, return_date,
+       reservation_status, overdue_status, nullif(user_role, '') AS user_role,
+       nullif(book_category, '') AS book_category
+FROM (SELECT DISTINCT * FROM loans)
+"""
+
 LOAN_STATE_SQL = """
 SELECT DISTINCT ON (loan_id) loan_id, user_id, book_id, borrow_date, return_date,
        reservation_status, overdue_status, user_role, book_category, checkout_hour, updated_at

@@ -138,6 +138,30 @@ def late_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.calibration(run.test, run.model)
 
 
+def late_risk_at_checkout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late probability of the later loans, from what the desk knew when they were borrowed.
+
+    Loans of the first four fifths of the days train the model. Besides role,
+    category and reservation it knows the borrower's earlier loans, and how
+    many of them had run late. Null without both labels to learn from.
+    """
+    loans = ln.distinct_loans(read_loans(spark, tables_dir))
+    policy = read_policy(spark, tables_dir)
+    known = materialize(
+        clf.eligible_loans(ln.violation_features(loans, policy)).join(ln.borrower_history(loans, policy), "loan_id"),
+        "checkout-features",
+    )
+    first, last = known.agg(F.min("borrow_date"), F.max("borrow_date")).first()
+    days = (last - first).days + 1 if first else 0
+    later = F.datediff("borrow_date", F.lit(first).cast("date")) >= days * 4 // 5
+    train = known.where(~later)
+    encoding = clf.learn_encoding(train, clf.WITHOUT_DURATIONS, ("prior_loans", "prior_late"))
+    model = clf.fit_late_classifier(train, encoding)
+    return clf.score_loans(known.where(later), model).select(
+        "loan_id", "prior_loans", "prior_late", "violation_label", "late_probability"
+    )
+
+
 def risk_labels(spark: SparkSession, tables_dir: str, k: int = RISK_LABELS) -> DataFrame:
     """Chart labels of the riskiest open loans: short title, bar, role initial."""
     scored = _run(spark, tables_dir).scored_open_loans()
@@ -146,3 +170,22 @@ def risk_labels(spark: SparkSession, tables_dir: str, k: int = RISK_LABELS) -> D
         "loan_id", risk_label(F.col("book_title"), F.col("user_role")).alias("label"),
         "late_probability",
     )
+
+
+# The later loans and what was known of their borrowers, without the model's probability.
+CHECKOUT_HISTORY_SQL = """
+WITH l AS (
+  SELECT d.*, borrow_date + expected_days AS due
+  FROM (SELECT DISTINCT * FROM loans) d LEFT JOIN loan_policy USING (user_role)),
+e AS (
+  SELECT * FROM l
+  WHERE due IS NOT NULL AND overdue_status IS NOT NULL AND reservation_status IS NOT NULL),
+s AS (SELECT min(borrow_date) AS first, max(borrow_date) - min(borrow_date) + 1 AS days FROM e)
+SELECT e.loan_id, count(p.loan_id) AS prior_loans,
+       count(p.loan_id) FILTER (p.due < e.borrow_date AND (p.return_date IS NULL OR p.due < p.return_date))
+         AS prior_late,
+       any_value(e.overdue_status) AS violation_label
+FROM e CROSS JOIN s LEFT JOIN l p ON p.user_id = e.user_id AND p.borrow_date < e.borrow_date
+WHERE e.borrow_date - s.first >= s.days * 4 // 5
+GROUP BY e.loan_id
+"""

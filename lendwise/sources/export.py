@@ -82,3 +82,31 @@ def read_loans_csv(spark, path: str) -> DataFrame:
         .csv(path)
         .na.fill("")
     )
+
+
+def restore_loans(lines: DataFrame) -> DataFrame:
+    """Typed loans from the text columns of :func:`read_loans_csv`; an empty field is null.
+
+    The file holds no loan ids. A new id is the hash of the line's fields and
+    its number among equal lines, so it depends on neither order nor files.
+    Equal lines are counted, not ranked, and numbered in parts.
+    """
+    counted = lines.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    part = 100_000
+    numbered = (
+        counted.withColumn("part", F.explode(F.expr(f"sequence(0, (copies - 1) div {part})")))
+        .withColumn("last", F.least(F.col("copies"), (F.col("part") + 1) * part))
+        .withColumn("number", F.explode(F.sequence(F.col("part") * part + 1, F.col("last"))))
+    )
+    text = {c: F.nullif(F.col(c), F.lit("")) for c in EXPORT_COLUMNS}
+    return numbered.select(
+        F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS, "number")), 256).alias("loan_id"),
+        text["user_id"].alias("user_id"),
+        text["book_id"].alias("book_id"),
+        F.to_date(text["borrow_date"], EXPORT_DATE_FORMAT).alias("borrow_date"),
+        F.to_date(text["return_date"], EXPORT_DATE_FORMAT).alias("return_date"),
+        (text["reservation_status"] == FLAG_TEXT[True]).alias("reservation_status"),
+        text["overdue_status"].cast("int").alias("overdue_status"),
+        text["user_role"].alias("user_role"),
+        text["book_category"].alias("book_category"),
+    )
