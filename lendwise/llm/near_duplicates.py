@@ -99,27 +99,37 @@ def _token_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOKENS)
 
 
-def _next_node(node: np.ndarray, token: np.ndarray, level: int) -> np.ndarray:
-    return mix(node ^ (token.astype(np.uint64) + np.uint64((level + 1) << 20)))
+def _next_node(node: np.ndarray, token: np.ndarray, pick: int) -> np.ndarray:
+    return mix(node ^ (token.astype(np.uint64) + np.uint64((pick + 1) << 20)))
 
 
-def _branch(level: int, with_tokens: bool) -> Callable:
-    """Send each set to its nodes: to those of all trees from the root, else to one child."""
+def _descend(at: np.ndarray, node: np.ndarray, tokens: np.ndarray, widen: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and nodes one level down: each set goes to the child under the token that its node selects.
+
+    Every node selects for itself, so a pair that parts in one tree can stay
+    together in the others. If ``widen``, every fourth node selects a second
+    token, which makes up for the pairs that part.
+    """
+    choice = mix(node ^ np.uint64(0x27D4EB2F))
+    column = (choice >> np.uint64(8)).astype(np.int64) % TOKENS
+    parents, children = [at], [_next_node(node, tokens[at, column], 0)]
+    if widen:
+        twice = (choice & np.uint64(3)) == 0
+        parents.append(at[twice])
+        children.append(_next_node(node[twice], tokens[at[twice], (column[twice] + 1) % TOKENS], 1))
+    return np.concatenate(parents), np.concatenate(children)
+
+
+def _roots(with_tokens: bool) -> Callable:
+    """Send each set to its first node in every tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             tokens = _token_rows(batch.column("tokens"))
-            if level == 0:
-                nodes = [
-                    _next_node(np.full(len(tokens), tree, np.uint64), tokens[:, tree], 0)
-                    for tree in range(FIRST_BRANCHES)
-                ]
-            else:
-                node = batch.column("node").to_numpy().view(np.uint64)
-                nodes = [_next_node(node, tokens[:, FIRST_BRANCHES + level], level)]
-            for node in nodes:
+            for tree in range(FIRST_BRANCHES):
+                node = _next_node(np.full(len(tokens), tree, np.uint64), tokens[:, tree], 0)
                 columns = [pa.array(node.view(np.int64))]
                 if with_tokens:
                     columns += [batch.column(c) for c in ("key", "size", "tokens")]
@@ -128,6 +138,22 @@ def _branch(level: int, with_tokens: bool) -> Callable:
     return run
 
 
+def _branch(widen: bool) -> Callable:
+    """Send each set of a node to the node's children."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tokens = _token_rows(batch.column("tokens"))
+            node = batch.column("node").to_numpy().view(np.uint64)
+            at, node = _descend(np.arange(len(node)), node, tokens, widen)
+            columns = [batch.column(c).take(pa.array(at)) for c in ("key", "size", "tokens")]
+            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *columns], names=["node", "key", "size", "tokens"])
+
+    return run
+
+
 def _alike(
     tokens: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int, deviations: int = -4
 ) -> np.ndarray:
@@ -295,22 +321,64 @@ def _confirmed_links(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _small_enough_nodes(sets: DataFrame) -> DataFrame:
-    """Sets at their trees' nodes; nodes too large for one task have branched further."""
-    nodes = sets.mapInArrow(_branch(0, True), "node long, key long, size long, tokens binary")
-    plain = sets.mapInArrow(_branch(0, False), "node long")
-    for level in range(1, LEVELS):
-        large = plain.groupBy("node").count().where(F.col("count") > NODE_ROWS).select("node")
+def _beside_lead(percent: int) -> Callable:
+    """Whether each set may be similar to its node's lead, and whether it surely is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tokens = np.concatenate([_token_rows(batch.column(c)) for c in ("tokens", "lead_tokens")])
+            sizes = np.concatenate([batch.column(c).to_numpy() for c in ("size", "lead_size")])
+            own = np.arange(batch.num_rows)
+            near, sure = (_alike(tokens, sizes, own, own + len(own), percent, deviations) for deviations in (-4, 2))
+            columns = [batch.column(c) for c in ("node", "name", "key", "lead")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(near), pa.array(sure)], names=["node", "name", "key", "lead", "near", "sure"]
+            )
+
+    return run
+
+
+def _small_enough_nodes(sets: DataFrame, percent: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Sets at their trees' nodes, and groups found on the way as rows of ``name`` and ``key``.
+
+    A node too large for one task branches further. Before that, its sets are
+    grouped with one of them, the lead, in groups of bounded size. Where all
+    surely link to the lead, the node has no more to tell.
+    """
+    nodes = sets.mapInArrow(_roots(True), "node long, key long, size long, tokens binary")
+    plain = sets.mapInArrow(_roots(False), "node long")
+    groups = []
+    for level in range(LEVELS - 1):
+        large = plain.groupBy("node").count().where(F.col("count") > NODE_ROWS)
         if large.isEmpty():
-            return nodes
+            break
+        lead = F.min_by(F.struct("key", "size", "tokens"), F.xxhash64("node", "key"))
+        leads = materialize(
+            nodes.join(F.broadcast(large), "node").groupBy("node").agg(lead.alias("lead"), F.first("count").alias("count")),
+            "near-duplicates",
+        )
+        part = F.pmod("key", F.ceil(F.col("count") / (LEAF // 2)))
+        beside = nodes.join(
+            F.broadcast(leads.select("node", "count", *[F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("key", "size", "tokens")])),
+            "node",
+        ).select("node", F.xxhash64("node", part).alias("name"), "key", F.col("lead_key").alias("lead"), "size", "tokens", "lead_size", "lead_tokens")
+        beside = materialize(
+            beside.mapInArrow(_beside_lead(percent), "node long, name long, key long, lead long, near boolean, sure boolean"),
+            "near-duplicates",
+        )
+        linked = beside.where("near and key != lead")
+        groups += [linked.select("name", "key"), linked.select("name", F.col("lead").alias("key")).distinct()]
+        unsure = beside.where("not sure").select("node").distinct()
         nodes = materialize(
-            nodes.join(large, "node", "left_anti").union(
-                nodes.join(large, "node", "left_semi").mapInArrow(_branch(level, True), nodes.schema)
+            nodes.join(F.broadcast(leads), "node", "left_anti").union(
+                nodes.join(F.broadcast(unsure), "node", "left_semi").mapInArrow(_branch(level < 2), nodes.schema)
             ),
             "near-duplicates",
         )
         plain = nodes.select("node")
-    return nodes
+    return nodes, groups
 
 
 def link_near_duplicates(
@@ -349,14 +417,17 @@ def link_near_duplicates(
         .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("row_key", "size", "tokens")]),
         "near-duplicates",
     )
+    nodes, lead_groups = _small_enough_nodes(sets, percent)
     groups = materialize(
-        _small_enough_nodes(sets)
+        nodes
         .withColumn("bucket", F.pmod("node", F.lit(buckets)))
         .groupBy("bucket")
         .applyInArrow(_similar_groups(percent), "name long, keys array<long>")
         .dropDuplicates(["name"]),
         "near-duplicates",
     ).select("name", F.explode("keys").alias("key"))
+    for more in lead_groups:
+        groups = groups.union(more)
     wanted = groups.select("key").distinct().join(sets.select("key", "row_key"), "key")
     full = with_text_column(
         rows.select("row_key", "text").join(wanted, "row_key"), "shingles", T.BinaryType(), _shingles(shingle_words), keep_text=False

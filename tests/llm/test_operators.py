@@ -12,6 +12,7 @@ import pytest
 from corpus import LOWER, documents, words
 from pyspark.sql import functions as F
 
+from lendwise.llm import near_duplicates
 from lendwise.llm.benchmarks import find_leaks
 from lendwise.llm.components import connected_components
 from lendwise.llm.licenses import find_licenses
@@ -108,6 +109,19 @@ def test_near_duplicates(docs, empty, size):
     assert link_near_duplicates(empty).count() == 0
 
 
+def test_near_copies_of_a_large_group_stay_linked(spark, monkeypatch):
+    # Invented notices: one text with two words of its own in each copy, in groups too large for one task.
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 60)
+    text = [f"word{k}" for k in range(40)]
+    rows = []
+    for k in range(600):
+        own = list(text)
+        own[k % 40], own[(k * 7 + 3) % 40] = f"name{k}", f"date{k}"
+        rows.append((k, " ".join(own)))
+    linked = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    assert {r["component_id"] for r in linked.collect()} == {0}
+
+
 def test_components_of_chains_and_circles(spark):
     links = [(k, k + 1) for k in range(30)] + [(50, 51), (51, 52), (52, 50), (60, 60)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
