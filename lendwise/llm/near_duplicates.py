@@ -231,13 +231,7 @@ def _similar_groups(percent: int) -> Callable[[pa.Table], pa.Table]:
             open_nodes[lead[large[~sure]]] = True
             large = large[open_nodes[lead[large]]]
             at, node = at[large], node[large]
-            children = [_next_node(node, tokens[at, (FIRST_BRANCHES + 7 + 2 * level) % TOKENS], level + 9)]
-            parents = [at]
-            if level < 2:  # every fourth node selects a second token
-                twice = (node & np.uint64(3)) == 0
-                children.append(_next_node(node[twice], tokens[at[twice], FIRST_BRANCHES + 8 + 2 * level], level + 50))
-                parents.append(at[twice])
-            at, node = np.concatenate(parents), np.concatenate(children)
+            at, node = _descend(at, node, tokens, level < 2)
         members = np.concatenate([np.zeros(0, np.int64), *members])
         labels = np.concatenate([np.zeros(0, np.int64), *labels])
         order = np.lexsort((keys[members], labels))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from corpus import LOWER, documents, words
 from pyspark.sql import functions as F
@@ -122,6 +124,21 @@ def test_near_copies_of_a_large_group_stay_linked(spark, monkeypatch):
     assert {r["component_id"] for r in linked.collect()} == {0}
 
 
+def test_pairs_meet_among_documents_of_one_template(monkeypatch):
+    # Invented notices: pairs 80% alike, whose template makes all notices 64% alike.
+    monkeypatch.setattr(near_duplicates, "LEAF", 200)
+    pick, pairs = random.Random(3), 3000
+    template = " ".join(f"t{k}" for k in range(70))
+    notice = lambda pair, side: " ".join([template, *(f"p{pair}x{k}" for k in range(10)), *(f"{side}{pair}x{k}" for k in range(10))])
+    keys = pick.sample(range(2 * pairs), 2 * pairs)
+    prints = near_duplicates._fingerprints(1)(pa.array([notice(k // 2, "ab"[k % 2]) for k in keys]))
+    sets = pa.record_batch([pa.array(keys), prints.field("size"), prints.field("tokens")], ["key", "size", "tokens"])
+    nodes = pa.Table.from_batches(near_duplicates._roots(True)([sets]))
+    groups = map(set, near_duplicates._similar_groups(80)(nodes)["keys"].to_pylist())
+    met = {k // 2 for group in groups for k in group if k ^ 1 in group}
+    assert len(met) >= 0.95 * pairs
+
+
 def test_components_of_chains_and_circles(spark):
     links = [(k, k + 1) for k in range(30)] + [(50, 51), (51, 52), (52, 50), (60, 60)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
