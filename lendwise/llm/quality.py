@@ -33,7 +33,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 RULES = {
     "few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
-    "many_symbols": "2 * n_symbols > n_words",
+    "many_symbols": "10 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 5 * n_lines",
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "mostly_capitals": "2 * n_capitals > word_chars",

@@ -21,7 +21,7 @@ from lendwise.llm.licenses import find_licenses
 from lendwise.llm.lines import keep_lines, line_bitmaps
 from lendwise.llm.near_duplicates import link_near_duplicates
 from lendwise.llm.packing import best_fit_decreasing, pack_documents
-from lendwise.llm.quality import ablation, fails, quality_ledger
+from lendwise.llm.quality import RULES, ablation, fails, quality_ledger
 from lendwise.llm.substrings import drop_repeated_passages
 from lendwise.llm.token_counts import count_tokens
 from lendwise.llm.urls import filter_urls
@@ -60,6 +60,15 @@ def test_ablation_counts_what_one_rule_rejects(docs):
     assert sum(r["rejected_by_it_alone"] for r in effect.values()) <= ledger.where(fails("basic")).count()
 
 
+def test_symbol_rule_tells_menus_from_prose(spark, medium_tables):
+    # No threshold was fitted to these labels, so all of them are held out.
+    docs, labels = (spark.read.parquet(os.path.join(medium_tables, f"{name}.parquet")) for name in ("documents", "labels"))
+    rule = F.col("quality.failures").bitwiseAND(F.lit(1 << list(RULES).index("many_symbols"))) != 0
+    judged = quality_ledger(docs.select("doc_id", "text")).where("quality.n_words >= 50").select("doc_id", rule.alias("failed"))
+    share = dict(judged.join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id").groupBy("good").agg(F.avg(F.col("failed").cast("int"))).collect())
+    assert share[1] == 0 and share[0] > 0.4
+
+
 def test_repeated_passages(docs, empty):
     seen, expected = {}, {}
     for i, text in sorted(set(documents()), key=lambda r: r[0]):
