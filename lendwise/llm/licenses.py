@@ -1,6 +1,6 @@
 """Find license statements by ordered signature rules.
 
-Only texts that mention a license are searched. Where a word of theirs begins
+Only texts that hold a word of some rule are searched. Where a word of theirs begins
 the name of a license, the rules filed under that word look at what stands
 before and after it. Among overlapping finds, one that lies inside another of
 the same or a higher priority gives way.
@@ -92,10 +92,13 @@ NAMES = [
     ("cc-by-nc-nd", "creative", "commons attribution non ?commercial no ?deriv[a-z]* "),
 ]
 
+# Words that grant something: before "under" or "by", they lead up to a name without the word "license".
+GRANTS = "licen[sc]ed|released|distributed|published|available|provided|covered"
+
 # How a statement leads up to the name and what must follow it, from the strongest form to the weakest.
 FORMS = [
     (4, r"(?<![^ ])spdx license identifier $", ""),
-    (3, r"(?<![^ ])(licen[sc]ed|released|distributed|published|available|provided|covered) (under|by) ((the|a) )?(terms of )?(the )?$", "(public )?(licen[sc]e )?"),
+    (3, rf"(?<![^ ])({GRANTS}) (under|by) ((the|a) )?(terms of )?(the )?$", "(public )?(licen[sc]e )?"),
     (2, r"(?<![^ ])(subject to|governed by|under) ((the|a) )?(terms of )?(the )?$", "(public )?licen[sc]e "),
     (1, "$", "(public )?licen[sc]e "),
 ]
@@ -117,6 +120,13 @@ def signature_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rules, "label string, priority int, word string, lead string, tail string")
 
 
+def _may_hold_license(text: Column) -> Column:
+    """Whether a text has words without which no rule can match."""
+    lowered = F.lower(text)
+    gap = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    return lowered.contains("licen") | lowered.contains("spdx") | lowered.rlike(f"({GRANTS}){gap}(under|by)")
+
+
 def _phrase_starts() -> Column:
     """Where any of the phrases begins, as structs of ``start`` and ``label``."""
     found = []
@@ -181,8 +191,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     rows = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(id_column, text).alias("row_key"), F.coalesce(text, F.lit("")).alias("text")
     )
-    lowered = F.lower("text")
-    named = lowered.contains("licen") | lowered.contains("spdx")
+    named = _may_hold_license(F.col("text"))
     texts = rows.where(named).select(
         "row_key", F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD), F.lit(0)).alias("words")
     ).where("size(words) > 0")

@@ -225,6 +225,13 @@ def test_licenses(spark):
     assert found[5]["n_words"] == 0 and found[5]["score"] == 0 and found[1]["n_words"] == 7
 
 
+def test_licenses_named_without_the_word(spark):
+    # Invented statements.
+    rows = [("gpl", "Released under the GPLv3"), ("cc0", "data available\nunder CC0."), ("bsd", "Distributed under the BSD"), (None, "sold by the yard")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r["doc_id"]: [x["label"] for x in r["finds"] or []] for r in found} == {"gpl": ["gpl"], "cc0": ["cc0"], "bsd": ["bsd"], None: []}
+
+
 def test_url_models_tell_unruled_urls_apart(spark):
     # Invented addresses: the rules cover two hosts, the models must carry over to others.
     rows = [(k, f"http://good.org/garden-flower-{k % 50}/rose") for k in range(300)]
