@@ -92,6 +92,35 @@ NAMES = [
     ("cc-by-nc-nd", "creative", "commons attribution non ?commercial no ?deriv[a-z]* "),
 ]
 
+# Sentences of the licenses' own texts: label, words before a rare word, that word, and what follows as in NAMES.
+SENTENCES = [
+    ("mit", "permission is ", "hereby", "granted free of charge to any person obtaining a copy of this "),
+    ("mit", "notice shall be included in all copies or ", "substantial", "portions of the software "),
+    ("boost", "permission is ", "hereby", "granted free of charge to any person or organization obtaining a copy of "),
+    ("ofl", "permission is ", "hereby", "granted free of charge to any person obtaining a copy of the font "),
+    ("isc", "software for any purpose with or without fee is ", "hereby", "granted provided that the above copyright notice "),
+    ("0bsd", "software for any purpose with or without fee is ", "hereby", "granted the software is provided as is "),
+    ("hpnd", "its documentation for any purpose (and )?without fee is ", "hereby", "granted "),
+    ("postgresql", "without fee and without a written agreement is ", "hereby", "granted "),
+    ("apache", "conditions of this license each contributor ", "hereby", "grants to you a perpetual worldwide non exclusive "),
+    ("apache", "required by applicable law or agreed to in ", "writing", "software distributed under the license is distributed on an as is basis "),
+    ("bsd", "", "redistribution", "and use in source and binary forms (with or without modification are permitted )?"),
+    ("bsd", "", "redistributions", "of source code must retain the (above )?copyright notice "),
+    ("bsd", "", "redistributions", "in binary form must reproduce the (above )?copyright notice "),
+    ("bsd", "may be used to ", "endorse", "or promote products derived from this software "),
+    ("zlib", "origin of this software must not be ", "misrepresented", ""),
+    ("zlib", "versions must be plainly marked as such and must not be ", "misrepresented", "as being the original software "),
+    ("gpl", "program is distributed in the hope that it will be ", "useful", "but without any warranty "),
+    ("lgpl", "library is distributed in the hope that it will be ", "useful", "but without any warranty "),
+    ("mpl", "", "covered", "software is provided under this license on an as is basis "),
+    ("wtfpl", "is permitted to copy and distribute ", "verbatim", "or modified copies of this license document "),
+    ("unlicense", "this is free and ", "unencumbered", "software released into the public domain "),
+    ("cc0", "who associated a work with this ", "deed", "has dedicated the work to the public domain "),
+    ("artistic", "the ", "intent", "of this document is to state the conditions under which a package "),
+    ("python", "", "psf", "is making python available to licensee on an as is basis "),
+    ("public-domain", "the author ", "disclaims", "copyright to this source code "),
+]
+
 # Words that grant something: before "under" or "by", they lead up to a name without the word "license".
 GRANTS = "licen[sc]ed|released|distributed|published|available|provided|covered"
 
@@ -111,12 +140,13 @@ BEFORE, AFTER = 10, 14
 
 
 def signature_rules(spark: SparkSession) -> DataFrame:
-    """A rule for each form of each name: ``label``, ``priority``, ``word``, ``lead`` and ``tail``."""
+    """A rule for each form of each name and for each sentence: ``label``, ``priority``, ``word``, ``lead`` and ``tail``."""
     rules = [
         (label, priority, word, lead, f"^{word} {rest}{VERSION}{needed}{VERSION}")
         for label, word, rest in NAMES
         for priority, lead, needed in FORMS
     ]
+    rules += [(label, FORMS[0][0], word, f"(?<![^ ]){lead}$", f"^{word} {rest}") for label, lead, word, rest in SENTENCES]
     return spark.createDataFrame(rules, "label string, priority int, word string, lead string, tail string")
 
 
@@ -124,7 +154,11 @@ def _may_hold_license(text: Column) -> Column:
     """Whether a text has words without which no rule can match."""
     lowered = F.lower(text)
     gap = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-    return lowered.contains("licen") | lowered.contains("spdx") | lowered.rlike(f"({GRANTS}){gap}(under|by)")
+    own = dict.fromkeys(word for _, lead, word, rest in SENTENCES if "licen" not in lead + rest)
+    found = lowered.contains("licen") | lowered.contains("spdx")
+    for word in own:
+        found |= lowered.contains(word)
+    return found | lowered.rlike(f"({GRANTS}){gap}(under|by)")
 
 
 def _phrase_starts() -> Column:
@@ -145,7 +179,7 @@ def _spaces(text: Column) -> Column:
 def _detections(texts: DataFrame) -> DataFrame:
     """Finds of the signature rules, without those that lie inside a better one."""
     rules = signature_rules(texts.sparkSession)
-    names = ", ".join(f"'{w}'" for w in dict.fromkeys(word for _, word, _ in NAMES))
+    names = ", ".join(f"'{w}'" for w in dict.fromkeys([n[1] for n in NAMES] + [s[2] for s in SENTENCES]))
     anchors = F.expr(
         f"transform(filter(sequence(0, size(words) - 1), i -> words[i] in ({names})), i -> struct(i as at, words[i] as word,"
         f" concat(array_join(slice(words, greatest(i - {BEFORE}, 0) + 1, least(i, {BEFORE})), ' '), if(i > 0, ' ', '')) as before,"

@@ -232,6 +232,20 @@ def test_licenses_named_without_the_word(spark):
     assert {r["doc_id"]: [x["label"] for x in r["finds"] or []] for r in found} == {"gpl": ["gpl"], "cc0": ["cc0"], "bsd": ["bsd"], None: []}
 
 
+def test_license_texts_without_a_name(spark):
+    rows = [
+        ("mit", "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without\n * modification, are permitted"),
+        ("isc", "Permission to use this software for any purpose with or without fee is hereby granted, provided that the above copyright notice appears"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        (None, "permission was granted, free of charge"),
+    ]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert {x["label"] for x in r["finds"] or []} - {"public-domain"} == {r["doc_id"]} - {None}
+
+
 def test_url_models_tell_unruled_urls_apart(spark):
     # Invented addresses: the rules cover two hosts, the models must carry over to others.
     rows = [(k, f"http://good.org/garden-flower-{k % 50}/rose") for k in range(300)]
