@@ -13,6 +13,9 @@ take and return DataFrames:
 * ``warc``           - write pages to WARC archives and read them back.
 * ``token_counts``   - count tokens by field and section.
 * ``packing``        - pack tokenized documents into training sequences.
+* ``spelling``       - find the regular form of misspelt words.
+* ``personal_data``  - find and redact personal data.
+* ``collocations``   - mine phrases whose words belong together.
 
 ``jobs`` applies them to a folder of tables.
 """

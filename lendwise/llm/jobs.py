@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm.benchmarks import find_leaks
+from lendwise.llm.collocations import mine_collocations
 from lendwise.llm.licenses import find_licenses
 from lendwise.llm.lines import keep_lines, line_bitmaps
 from lendwise.llm.near_duplicates import link_near_duplicates
 from lendwise.llm.packing import pack_documents
+from lendwise.llm.personal_data import FORMATS, find_personal_data
 from lendwise.llm.quality import fails, quality_ledger
 from lendwise.llm.substrings import drop_repeated_passages
 from lendwise.llm.token_counts import count_tokens
@@ -120,3 +122,18 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's pieces in training sequences of 2048 tokens."""
     return pack_documents(read(spark, tables_dir, "documents")).drop("ids")
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most coherent phrases of each language."""
+    return mine_collocations(read(spark, tables_dir, "documents"))
+
+
+def find_private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document, plain formats counted by kind."""
+    found = find_personal_data(read(spark, tables_dir, "documents"))
+    spelt = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = [*FORMATS, "secret"]
+    both = F.flatten(F.array(*[F.array_sort(F.filter(F.concat("plain", "added"), lambda s, kind=kind: s["kind"] == kind)) for kind in kinds]))
+    return found.select("doc_id", *[count(kind) for kind in FORMATS], F.sha2(spelt(F.col("plain")), 256).alias("base_sha256"), spelt(both).alias("spans"))
