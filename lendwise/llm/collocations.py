@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.text import lower_ascii, mix, owners, slices, span_hashes, text_bytes, word_spans
+from lendwise.llm.text import SLICE_BYTES, lower_ascii, mix, owners, slices, span_hashes, text_bytes, word_spans
 from lendwise.session import materialize
 
 # Longest phrase, in words.
@@ -125,11 +125,24 @@ class _Phrases:
         return hashes, chosen[one], counts
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts with about SLICE_BYTES each; the larger a part, the more phrases it counts at once."""
+    parts, size = [], 0
+    for batch in batches:
+        for part in slices(batch, "chunk"):
+            parts.append(part)
+            size += part.nbytes
+            if size >= SLICE_BYTES:
+                yield pa.concat_batches(parts)
+                parts, size = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def _over_parts(compute: Callable[[_Phrases, pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "chunk"):
-                yield from compute(_Phrases(part), part)
+        for part in _gathered(batches):
+            yield from compute(_Phrases(part), part)
         pa.default_memory_pool().release_unused()
 
     return run

@@ -15,7 +15,7 @@ from lendwise.llm.licenses import find_licenses
 from lendwise.llm.lines import keep_lines, line_bitmaps
 from lendwise.llm.near_duplicates import link_near_duplicates
 from lendwise.llm.packing import pack_documents
-from lendwise.llm.personal_data import FORMATS, find_personal_data
+from lendwise.llm.personal_data import FORMATS, KINDS, find_personal_data
 from lendwise.llm.quality import fails, quality_ledger
 from lendwise.llm.substrings import drop_repeated_passages
 from lendwise.llm.token_counts import count_tokens
@@ -89,7 +89,7 @@ def label_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         "n_words",
-        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_base"),
+        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("long").alias("n_base"),
         F.array_min(starts).cast("long").alias("first_word"),
         F.array_max(starts).cast("long").alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
@@ -133,7 +133,11 @@ def find_private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of personal data in every document, plain formats counted by kind."""
     found = find_personal_data(read(spark, tables_dir, "documents"))
     spelt = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    kinds = [*FORMATS, "secret"]
-    both = F.flatten(F.array(*[F.array_sort(F.filter(F.concat("plain", "added"), lambda s, kind=kind: s["kind"] == kind)) for kind in kinds]))
-    return found.select("doc_id", *[count(kind) for kind in FORMATS], F.sha2(spelt(F.col("plain")), 256).alias("base_sha256"), spelt(both).alias("spans"))
+    of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
+    both = F.flatten(F.array(*[F.array_sort(of_kind(F.concat("plain", "added"), kind)) for kind in KINDS]))
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind("plain", kind)).cast("long").alias(f"n_{kind}") for kind in FORMATS],
+        F.sha2(spelt(F.col("plain")), 256).alias("base_sha256"),
+        spelt(both).alias("spans"),
+    )
