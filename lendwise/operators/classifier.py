@@ -38,6 +38,10 @@ LABEL = "violation_label"
 WITH_DURATIONS = True
 WITHOUT_DURATIONS = False
 
+# Most levels that a role or category may have among training rows. Each is a feature of the
+# model, whose fit takes memory in proportion to the square of their number.
+MAX_LEVELS = 1000
+
 # Newton-step cap and convergence tolerances: largest relative weight change,
 # and remaining improvement relative to the objective.
 MAX_ITER = 100
@@ -103,9 +107,17 @@ def eligible_loans(features: DataFrame) -> DataFrame:
 def learn_encoding(
     train: DataFrame, with_durations: bool = WITH_DURATIONS, more_numeric: tuple[str, ...] = ()
 ) -> Encoding:
-    """Sorted distinct non-null levels of role and category among training rows."""
-    row = train.agg(*[F.collect_set(col).alias(col) for col in CATEGORICAL_FEATURES]).first()
-    levels = {col: sorted(row[col] or []) for col in CATEGORICAL_FEATURES}
+    """Sorted distinct non-null levels of role and category among training rows.
+
+    Raises ``ValueError`` if a column has more than ``MAX_LEVELS``: it is then free text
+    rather than a category, and no level is left out silently.
+    """
+    levels = {}
+    for col in CATEGORICAL_FEATURES:
+        found = train.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_LEVELS + 1).collect()
+        if len(found) > MAX_LEVELS:
+            raise ValueError(f"{col} has more than {MAX_LEVELS} levels among the training loans; map them to categories first")
+        levels[col] = sorted(r[col] for r in found)
     return Encoding(levels, with_durations, more_numeric)
 
 

@@ -12,15 +12,17 @@ Model (additive trend and season, undamped, period m)::
     season    s[t] = g (y[t] - l[t-1] - b[t-1]) + (1 - g) s[t-m]
     forecast  y[T+h] = l[T] + h b[T] + s[T - m + 1 + ((h - 1) mod m)]
 
-The starting state comes from the first two seasons: the level and trend from
-their means, the seasonal terms from both seasons with the trend removed.
-a, c and g are chosen by a coarse-to-fine grid on one-step squared error,
-with c <= a and g <= 1 - a; the whole grid runs as one vectorised pass.
+a, c and g in [0, 1] and the starting state minimise the summed squared one-step errors.
+For given a, c and g those errors are linear in the starting state, so it is
+solved by least squares; only the three parameters are searched: on a
+coarse grid, then from its best points in ever smaller steps. Many triples run
+through the series at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,86 +31,103 @@ from pyspark.sql import types as T
 
 from lendwise.params import DAYS_PER_WEEK
 
-# Grid steps of the smoothing-parameter search, coarse to fine.
-GRID_STEPS = (0.1, 0.02)
-
-
-def initial_state(y: np.ndarray, period: int) -> tuple[float, float, np.ndarray]:
-    """Level and trend before the first observation, and the first season's terms."""
-    first = y[:period].mean()
-    second = y[period : 2 * period].mean()
-    trend = (second - first) / period
-    # ``first`` is the level at the middle of the first season.
-    level = first - trend * ((period - 1) / 2 + 1)
-    idx = np.arange(2 * period)
-    detrended = y[: 2 * period] - (level + trend * (idx + 1))
-    season = detrended.reshape(2, period).mean(axis=0)
-    return float(level), float(trend), season
-
-
-def _run(
-    y: np.ndarray,
-    period: int,
-    alpha: np.ndarray,
-    beta: np.ndarray,
-    gamma: np.ndarray,
-    state: tuple[float, float, np.ndarray],
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Run the recurrence for every parameter triple at once.
-
-    Returns the one-step squared error and the final level, trend and
-    season (shape: triples x period, in time order of the last season).
+# Points on each axis of the coarse grid, denser towards 0, and how many of the best are refined.
+GRID_POINTS = 7
+REFINED = 4
+
+# The search ends at this step of a parameter's square root.
+LAST_STEP = 1e-4
+
+
+@dataclass(frozen=True)
+class HoltWinters:
+    """A fitted model: its parameters, squared error and state after the last observation."""
+
+    params: tuple[float, float, float]
+    squared_error: float
+    level: float
+    trend: float
+    season: np.ndarray
+
+    def forecast(self, horizon: int) -> np.ndarray:
+        h = np.arange(1, horizon + 1)
+        return self.level + h * self.trend + self.season[(h - 1) % len(self.season)]
+
+
+def _responses(y: np.ndarray, period: int, params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Errors of each parameter triple from an all-zero start, and per unit of each starting value.
+
+    The starting values are level, trend and all but the last seasonal term; raising all
+    terms and lowering the level changes nothing. Returns the errors (time x triples x
+    starting values + 1) and the final states (triples x state x starting values + 1).
     """
-    k = len(alpha)
-    level = np.full(k, state[0])
-    trend = np.full(k, state[1])
-    season = np.tile(state[2], (k, 1))
-    sse = np.zeros(k)
-    for t, obs in enumerate(y):
-        pos = t % period
-        s_old = season[:, pos]
+    count, width = len(params), period + 2
+    alpha, beta, gamma = (params[:, [k]] for k in range(3))
+    state = np.zeros((period + 2, count, width))
+    state[np.arange(period + 1), :, np.arange(1, width)] = 1.0
+    level, trend, season = state[0], state[1], state[2:]
+    errors = np.empty((len(y), count, width))
+    for t, observed in enumerate(y):
+        place = t % period
         base = level + trend
-        err = obs - (base + s_old)
-        sse += err * err
-        new_level = alpha * (obs - s_old) + (1 - alpha) * base
-        trend = beta * (new_level - level) + (1 - beta) * trend
-        season[:, pos] = gamma * (obs - base) + (1 - gamma) * s_old
-        level = new_level
-    # Reorder the season so that column j is the term used j+1 steps ahead.
-    start = len(y) % period
-    order = [(start + j) % period for j in range(period)]
-    return sse, level, trend, season[:, order]
-
-
-def _grid(center: tuple[float, float, float] | None, step: float) -> np.ndarray:
-    if center is None:
-        axis = np.arange(step, 1.0 + 1e-9, step)
-        a, b, g = np.meshgrid(axis, axis, np.concatenate([[0.0], axis]), indexing="ij")
-    else:
-        offsets = np.arange(-4, 5) * step
-        a, b, g = np.meshgrid(
-            center[0] + offsets, center[1] + offsets, center[2] + offsets, indexing="ij"
-        )
-    a, b, g = a.ravel(), b.ravel(), g.ravel()
-    ok = (a > 0) & (a <= 1) & (b > 0) & (b <= a + 1e-12) & (g >= 0) & (g <= 1 - a + 1e-12)
-    return np.stack([a[ok], b[ok], np.clip(g[ok], 0, 1)], axis=1)
+        error = -(base + season[place])
+        error[:, 0] += observed
+        errors[t] = error
+        level = base + alpha * error
+        trend = trend + alpha * beta * error
+        season[place] += gamma * error
+    order = [(len(y) + k) % period for k in range(period)]
+    return errors, np.stack([level, trend, *season[order]], axis=1)
+
+
+def _squared_errors(y: np.ndarray, period: int, params: np.ndarray) -> np.ndarray:
+    """The least squared error of each triple over all starting states; infinite where it overflows."""
+    with np.errstate(all="ignore"):
+        errors, _ = _responses(y, period, params)
+        products = np.einsum("tka,tkb->kab", errors, errors, optimize=True)
+    lowest = np.full(len(params), np.inf)
+    usable = np.isfinite(products).all(axis=(1, 2))
+    gram, cross = products[usable, 1:, 1:], products[usable, 1:, :1]
+    start = -np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ cross
+    remaining = errors[:, usable, 0] + np.einsum("tka,ka->tk", errors[:, usable, 1:], start[..., 0], optimize=True)
+    lowest[usable] = np.einsum("tk,tk->k", remaining, remaining)
+    return lowest
+
+
+def fit_holt_winters(y: np.ndarray, period: int = DAYS_PER_WEEK) -> HoltWinters | None:
+    """The best-fitting model of a series; None for fewer than two seasons."""
+    y = np.asarray(y, dtype=float)
+    if len(y) < 2 * period:
+        return None
+    # Roots of the parameters are searched, so that small ones are told apart.
+    axis = np.linspace(0.0, 1.0, GRID_POINTS)
+    points = np.stack(np.meshgrid(axis, axis, axis, indexing="ij"), axis=-1).reshape(-1, 3)
+    errors = np.concatenate([_squared_errors(y, period, part**2) for part in np.array_split(points, 7)])
+    best = np.argsort(errors, kind="stable")[:REFINED]
+    points, errors = points[best], errors[best]
+    around = np.stack(np.meshgrid(*[[-1, 0, 1]] * 3, indexing="ij"), axis=-1).reshape(1, -1, 3)
+    step = axis[1] / 2
+    while step > LAST_STEP:
+        tried = np.clip(points[:, None] + step * around, 0.0, 1.0)
+        found = _squared_errors(y, period, tried.reshape(-1, 3) ** 2).reshape(tried.shape[:2])
+        choice = found.argmin(axis=1)
+        lowest = found[np.arange(len(points)), choice]
+        better = lowest < errors * (1 - 1e-9)
+        points[better], errors[better] = tried[better, choice[better]], lowest[better]
+        if not better.any():
+            step /= 2
+    params = points[[errors.argmin()]] ** 2
+    responses, final = _responses(y, period, params)
+    start = np.linalg.lstsq(responses[:, 0, 1:], -responses[:, 0, 0], rcond=None)[0]
+    remaining = responses[:, 0] @ np.append(1.0, start)
+    level, trend, *season = final[0] @ np.append(1.0, start)
+    return HoltWinters(tuple(params[0]), float(remaining @ remaining), level, trend, np.array(season))
 
 
 def fit_forecast(y: np.ndarray, horizon: int, period: int = DAYS_PER_WEEK) -> np.ndarray | None:
     """Fit on ``y`` and forecast ``horizon`` steps; None when ``y`` is too short."""
-    y = np.asarray(y, dtype=float)
-    if len(y) < 2 * period or horizon <= 0:
-        return None
-    state = initial_state(y, period)
-    best = None
-    for step in GRID_STEPS:
-        grid = _grid(best, step)
-        sse, _, _, _ = _run(y, period, grid[:, 0], grid[:, 1], grid[:, 2], state)
-        best = tuple(grid[int(np.argmin(sse))])
-    params = np.array([best])
-    _, level, trend, season = _run(y, period, params[:, 0], params[:, 1], params[:, 2], state)
-    h = np.arange(1, horizon + 1)
-    return level[0] + h * trend[0] + season[0][(h - 1) % period]
+    model = fit_holt_winters(y, period) if horizon > 0 else None
+    return None if model is None else model.forecast(horizon)
 
 
 def forecast_holt_winters(

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwise.operators import catalog as cat
@@ -22,10 +23,12 @@ from lendwise.plans.circulation import CATALOG_ENTRIES_SQL
 from lendwise.plans.feeds import INGEST_LOAN_RECORDS_SQL, LOAN_STATE_SQL
 from lendwise.plans.report import Snapshot, run_circulation_report, write_table
 from lendwise.session import new_run_dir
-from lendwise.sources.tables import read_books, read_policy, table_path
+from lendwise.sources.tables import LOAN_UPDATES_SCHEMA, read_books, read_loan_updates, read_policy, table_path
 from lendwise.streaming import views
 from lendwise.streaming.ingest import read_batched_table, start_ingest_stream
-from lendwise.streaming.state import read_state, start_state_stream
+from lendwise.streaming.retention import OwnFolders
+from lendwise.streaming.sources import file_stream, trigger_args
+from lendwise.streaming.state import merge_updates, read_state, start_state_stream, state_as_of
 
 
 def _feed(tables_dir: str, name: str) -> str:
@@ -93,6 +96,10 @@ def stream_open_loans_by_category(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+# Report runs that stay on disk; the log keeps a row for every run.
+KEPT_RUNS = 3
+
+
 def start_report_stream(
     spark: SparkSession,
     source: str,
@@ -100,46 +107,112 @@ def start_report_stream(
     out_dir: str,
     checkpoint: str,
     interval: str | None = "15 seconds",
-    as_of: datetime.date = REPORT_DAY,
+    as_of: datetime.date | None = REPORT_DAY,
     threshold_days: int = LOST_THRESHOLD_DAYS,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start rerunning the whole circulation report as loan updates arrive in ``source``.
 
     Each trigger merges the new updates, then writes the merged loans and every
-    report table under ``out_dir/runs/run=<n>``, with the catalog and policy in
-    ``tables_dir`` as they are at that time. Started again with the same folders,
+    report table under ``out_dir/runs/run=<batch>``, with the catalog and policy in
+    ``tables_dir`` as they are at that time, and a row in the log (:func:`read_run_log`).
+    ``as_of=None`` takes the day of the latest update received as the report day. Updates
+    that were all delivered before start no run. Started again with the same folders,
     the stream goes on where it stopped; a repeated batch rewrites its own run.
-    ``interval=None`` drains the files present and stops.
+    ``interval=None`` drains the files present and stops. Report tables of runs before the
+    last three are deleted while the stream runs.
     """
-
-    def refresh(state: DataFrame, batch_id: int) -> None:
+    state_dir = f"{out_dir}/state"
+    own = OwnFolders(spark)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        last = _last_run(spark, out_dir, batch_id)
+        received = batch.agg(F.max("received_at")).first()[0]
+        if last:
+            known = state_as_of(spark, state_dir, before=batch_id).select("loan_id", F.col("updated_at").alias("known_at"))
+            newer = batch.join(known, "loan_id", "left").where("known_at is null or updated_at > known_at")
+            if received <= last["received_until"] and newer.isEmpty():
+                return
+            received = max(received, last["received_until"])
+        merge_updates(spark, batch, batch_id, state_dir, own=own)
         run_dir = f"{out_dir}/runs/run={batch_id}"
         # Every report table reads this run's loans; merge the state once.
-        loans = write_table(state, f"{run_dir}/snapshot/loans")
+        loans = write_table(state_as_of(spark, state_dir, before=batch_id + 1), f"{run_dir}/snapshot/loans")
         catalog = write_table(cat.dedupe_catalog(read_books(spark, tables_dir)), f"{run_dir}/snapshot/catalog")
         snapshot = Snapshot(loans, catalog, read_policy(spark, tables_dir))
-        run_circulation_report(snapshot, run_dir, as_of, threshold_days)
-        stamp = views.stamp(spark.range(1).select(), batch_id, datetime.datetime.now(datetime.UTC))
-        stamp.write.mode("overwrite").parquet(f"{out_dir}/finished/run={batch_id}")
-
-    return start_state_stream(
-        spark,
-        source,
-        out_dir,
-        checkpoint,
-        interval=interval,
-        refresh=refresh,
-        max_files_per_trigger=max_files_per_trigger,
+        report_day = as_of or received.date()
+        tables = run_circulation_report(snapshot, run_dir, report_day, threshold_days)
+        row = loans.agg(F.count(F.lit(1)).alias("loans"), F.count_if(F.col("return_date").isNull()).alias("open_loans")).select(
+            F.lit(last["run_number"] + 1 if last else 1).alias("run_number"),
+            F.lit(report_day).alias("report_day"),
+            "loans",
+            "open_loans",
+            F.lit(spark.read.parquet(tables["lost_loans"]).count()).cast("long").alias("lost_loans"),
+            F.lit(received).cast("timestamp_ntz").alias("received_until"),
+        )
+        row = views.stamp(row, batch_id, datetime.datetime.now(datetime.UTC))
+        row.write.mode("overwrite").parquet(f"{out_dir}/finished/run={batch_id}")
+        own.add("runs", batch_id, run_dir)
+        own.keep_last("runs", KEPT_RUNS)
+
+    stream = file_stream(spark, source, LOAN_UPDATES_SCHEMA, None, max_files_per_trigger)
+    return (
+        stream.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_args(interval))
+        .start()
     )
 
 
+def _last_run(spark: SparkSession, out_dir: str, before: int) -> Row | None:
+    runs = [n for n in views.numbered_folders(spark, f"{out_dir}/finished", "run") if n < before]
+    return spark.read.parquet(f"{out_dir}/finished/run={runs[-1]}").first() if runs else None
+
+
+def read_run_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per finished run of a report stream.
+
+    ``run_number`` counts from 1; ``report_day``, ``loans``, ``open_loans`` and ``lost_loans`` are
+    those of the run, ``refreshed_at`` when it ended.
+    """
+    runs = views.numbered_folders(spark, f"{out_dir}/finished", "run")
+    return spark.read.parquet(*[f"{out_dir}/finished/run={n}" for n in runs])
+
+
 def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
     """Table ``name`` of the last finished run of a report stream, or None before the first."""
     runs = views.numbered_folders(spark, f"{out_dir}/finished", "run")
     return spark.read.parquet(f"{out_dir}/runs/run={runs[-1]}/tables/{name}") if runs else None
 
 
+def report_refresh_log(
+    spark: SparkSession, tables_dir: str, threshold_days: int = LOST_THRESHOLD_DAYS
+) -> DataFrame:
+    """Headline counts of the report at the end of every year of loan updates.
+
+    The feed is played back year by year of arrival. After each year the report stream
+    goes on from its checkpoint, reruns the report as of the last day received, and stops.
+    """
+    out = new_run_dir(spark, "report-log")
+    updates = read_loan_updates(spark, tables_dir)
+    years = sorted(r[0] for r in updates.select(F.year("received_at")).distinct().collect())
+    for year in years:
+        begin, end = (F.lit(datetime.datetime(y, 1, 1)).cast("timestamp_ntz") for y in (year, year + 1))
+        arrived = updates.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
+        arrived.write.mode("append").parquet(f"{out}/feed")
+        start_report_stream(
+            spark,
+            f"{out}/feed",
+            tables_dir,
+            out,
+            f"{out}/_checkpoint",
+            interval=None,
+            as_of=None,
+            threshold_days=threshold_days,
+        ).awaitTermination()
+    return read_run_log(spark, out).select("run_number", "report_day", "loans", "open_loans", "lost_loans")
+
+
 def refresh_report_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -193,3 +266,16 @@ SELECT a.loan_id, a.user_id, a.book_id, c.book_title, a.borrow_date, a.borrow_ag
        a.expected_days, a.book_category
 FROM a LEFT JOIN c ON a.book_id = c.book_id WHERE a.borrow_age > a.expected_days + 14
 """
+
+REPORT_REFRESH_LOG_SQL = """
+WITH y AS (SELECT year(received_at) AS y, CAST(max(received_at) AS DATE) AS report_day
+           FROM loan_updates GROUP BY 1),
+s AS (SELECT DISTINCT ON (y.y, u.loan_id) y.y, y.report_day, u.*
+      FROM y JOIN loan_updates u ON year(u.received_at) <= y.y
+      ORDER BY y.y, u.loan_id, u.updated_at DESC)
+SELECT CAST(row_number() OVER (ORDER BY s.y) AS INTEGER) AS run_number, s.report_day,
+       count(*) AS loans, count(*) FILTER (return_date IS NULL) AS open_loans,
+       count(*) FILTER (return_date IS NULL AND s.report_day - borrow_date > expected_days + 14) AS lost_loans
+FROM s LEFT JOIN loan_policy p ON s.user_role = p.user_role
+GROUP BY s.y, s.report_day
+"""

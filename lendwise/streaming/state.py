@@ -15,6 +15,10 @@ idempotent, so late or out-of-order records, replayed copies, and a batch
 replayed after a failure (whether or not it reached the table) all leave the
 same state. Each step reads only versions older than the batch it writes,
 so a replay recomputes exactly what the first attempt wrote.
+
+Once a batch after the newest base begins, that base's own batch can't be replayed any more.
+What the base before it replaced is deleted then: one older base and the changes since stay for
+readers that began earlier.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendwise.operators.changes import STATE_COLUMNS, latest_state
 from lendwise.sources.tables import LOAN_UPDATES_SCHEMA
+from lendwise.streaming.retention import OwnFolders
 from lendwise.streaming.sources import file_stream, trigger_args
 
 BATCH_COL = "batch_id"
@@ -93,14 +98,26 @@ def merge_updates(
     batch_id: int,
     state_dir: str,
     compact_every: int = DEFAULT_COMPACT_EVERY,
+    own: OwnFolders | None = None,
 ) -> None:
-    """Add a batch of loan updates to the state table (and compact when due)."""
-    latest_state(updates).write.mode("overwrite").parquet(
-        f"{state_dir}/changes/{BATCH_COL}={batch_id}"
-    )
+    """Add a batch of loan updates to the state table (and compact when due).
+
+    With ``own``, folders written through it that newer ones replace are deleted.
+    """
+    if own:
+        bases = [n for n in own.numbers("base") if n < batch_id]
+        if len(bases) > 1:
+            own.drop("changes", bases[-2] + 1)
+            own.drop("base", bases[-2])
+    changes = f"{state_dir}/changes/{BATCH_COL}={batch_id}"
+    latest_state(updates).write.mode("overwrite").parquet(changes)
+    if own:
+        own.add("changes", batch_id, changes)
     if (batch_id + 1) % compact_every == 0:
-        compacted = state_as_of(spark, state_dir, before=batch_id + 1)
-        compacted.write.mode("overwrite").parquet(f"{state_dir}/base/{BASE_COL}={batch_id}")
+        base = f"{state_dir}/base/{BASE_COL}={batch_id}"
+        state_as_of(spark, state_dir, before=batch_id + 1).write.mode("overwrite").parquet(base)
+        if own:
+            own.add("base", batch_id, base)
 
 
 def start_state_stream(
@@ -119,9 +136,10 @@ def start_state_stream(
     that batch. ``interval=None`` drains the files present and stops.
     """
     state_dir = f"{out_dir}/state"
+    own = OwnFolders(spark)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_updates(spark, batch, batch_id, state_dir, compact_every)
+        merge_updates(spark, batch, batch_id, state_dir, compact_every, own)
         if refresh is not None:
             refresh(state_as_of(spark, state_dir, before=batch_id + 1), batch_id)
 

@@ -2,8 +2,9 @@
 
 The live views (checkouts and returns per day, open loans per category) are
 maintained incrementally. A stateful Structured Streaming operator
-(``applyInPandasWithState``, keyed by loan id) keeps each loan's latest
-update in the stream's checkpointed state store. When a micro-batch brings a
+(``applyInPandasWithState``, keyed by loan id) keeps what the views need of each loan's
+latest update in the stream's checkpointed state store, which holds it on disk, so that
+memory doesn't bound the number of loans. When a micro-batch brings a
 newer update for a loan, the operator emits the loan's previous state with
 sign -1 and its new state with sign +1; records older than the stored state,
 and replayed copies, emit nothing. Each view then adds the batch's signed
@@ -13,7 +14,8 @@ version named by the batch id.
 Per trigger the work is proportional to the batch (plus the small view),
 not to the whole history. A batch replayed after a failure sees the same
 stored state (the state store is versioned with the checkpoint) and the same
-previous view version, so it rewrites the same version: no double counting.
+previous view version, so it rewrites the same version: no double counting. Versions that
+newer ones replaced are deleted.
 """
 
 from __future__ import annotations
@@ -33,22 +35,20 @@ from lendwise.operators import series as ser
 from lendwise.operators.changes import STATE_COLUMNS
 from lendwise.operators.loans import open_loans
 from lendwise.sources.tables import LOAN_UPDATES_SCHEMA
+from lendwise.streaming.retention import OwnFolders
 from lendwise.streaming.sources import file_stream, trigger_args
 
 VERSION_COL = "version"
 
-STATE_DDL = (
-    "loan_id string, user_id string, book_id string, borrow_date date, return_date date, "
-    "reservation_status boolean, overdue_status int, user_role string, book_category string, "
-    "checkout_hour int, updated_at timestamp_ntz"
-)
+# Keeps keyed state in local files, backed up to the checkpoint, instead of in memory.
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
-SIGNED_DDL = "sign int, " + STATE_DDL
+# Versions of a view that stay: the newest, the one it was made from, and one for slow readers.
+KEPT_VERSIONS = 3
 
 INT_COLUMNS = {"overdue_status", "checkout_hour"}
 
-SIGNED_COLUMNS = ["sign", *STATE_COLUMNS]
-
 
 def _plain(value, column: str):
     """A pandas cell as a plain Python value (None for missing)."""
@@ -65,34 +65,41 @@ def _plain(value, column: str):
     return value
 
 
-def state_changes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Retract and insert rows for a loan whose latest update changed."""
-    chunks = [b for b in batches if len(b)]
-    if not chunks:
-        return
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    newest = rows.iloc[int(rows["updated_at"].to_numpy().argmax())]
-    new = tuple(_plain(newest[c], c) for c in STATE_COLUMNS)
-    if state.exists:
-        old = tuple(state.get)
-        if new[-1] <= old[-1]:
-            return
-        out = [(-1, *old), (1, *new)]
-    else:
-        out = [(1, *new)]
-    state.update(new)
-    yield pd.DataFrame.from_records(out, columns=SIGNED_COLUMNS)
+def state_changes(columns: list[str]) -> Callable:
+    """Emits retract and insert rows for a loan whose latest update changed.
 
+    ``columns`` are kept of each loan; the last one is ``updated_at``.
+    """
 
-def signed_changes(updates: DataFrame) -> DataFrame:
-    """Signed state changes per loan from a stream of loan updates."""
+    def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        chunks = [b for b in batches if len(b)]
+        if not chunks:
+            return
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        newest = rows.iloc[int(rows["updated_at"].to_numpy().argmax())]
+        new = tuple(_plain(newest[c], c) for c in columns)
+        if state.exists:
+            old = tuple(state.get)
+            if new[-1] <= old[-1]:
+                return
+            out = [(-1, *old), (1, *new)]
+        else:
+            out = [(1, *new)]
+        state.update(new)
+        yield pd.DataFrame.from_records(out, columns=["sign", *columns])
+
+    return changes
+
+
+def signed_changes(updates: DataFrame, needed: set[str]) -> DataFrame:
+    """Signed changes of the ``needed`` columns per loan from a stream of loan updates."""
+    columns = [c for c in STATE_COLUMNS if c in needed and c != "updated_at"] + ["updated_at"]
+    kinds = ", ".join(f"{c} {updates.schema[c].dataType.simpleString()}" for c in columns)
     return (
-        updates.select(*STATE_COLUMNS)
+        updates.select("loan_id", *[c for c in columns if c != "loan_id"])
         .groupBy("loan_id")
         .applyInPandasWithState(
-            state_changes, SIGNED_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
+            state_changes(columns), f"sign int, {kinds}", kinds, "append", GroupStateTimeout.NoTimeout
         )
     )
 
@@ -101,10 +108,11 @@ def signed_changes(updates: DataFrame) -> DataFrame:
 class View:
     """A view maintained by adding signed contributions.
 
-    ``delta`` turns signed state rows into per-key value changes; rows whose
+    ``delta`` turns signed rows of the loan columns ``needs`` into per-key value changes; rows whose
     values all end at zero are dropped.
     """
 
+    needs: tuple[str, ...]
     keys: tuple[str, ...]
     values: tuple[str, ...]
     delta: Callable[[DataFrame], DataFrame]
@@ -137,8 +145,8 @@ def _open_delta(signed: DataFrame) -> DataFrame:
     )
 
 
-DAILY_FLOWS = View(("date",), ("checkouts", "returns"), _flows_delta)
-OPEN_LOANS_BY_CATEGORY = View(("book_category",), ("open_loans",), _open_delta)
+DAILY_FLOWS = View(("borrow_date", "return_date"), ("date",), ("checkouts", "returns"), _flows_delta)
+OPEN_LOANS_BY_CATEGORY = View(("return_date", "book_category"), ("book_category",), ("open_loans",), _open_delta)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -194,20 +202,31 @@ def start_view_stream(
 ) -> StreamingQuery:
     """Start maintaining ``views`` (name -> view) under ``out_dir/views/<name>``."""
 
+    own = OwnFolders(spark)
+
     def per_batch(signed: DataFrame, batch_id: int) -> None:
         signed = signed.persist()
         for name, view in views.items():
-            apply_delta(spark, view, signed, f"{out_dir}/views/{name}", batch_id)
+            path = f"{out_dir}/views/{name}"
+            apply_delta(spark, view, signed, path, batch_id)
+            own.add(name, batch_id, f"{path}/{VERSION_COL}={batch_id}")
+            own.keep_last(name, KEPT_VERSIONS)
         signed.unpersist()
 
     stream = file_stream(spark, source, LOAN_UPDATES_SCHEMA, None, max_files_per_trigger)
-    return (
-        signed_changes(stream)
+    writer = (
+        signed_changes(stream, {c for view in views.values() for c in view.needs})
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_args(interval))
-        .start()
     )
+    # A stream takes the session's settings as they are when it starts.
+    before = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, before)
 
 
 # --- the same views computed from a whole current-state table ---------------

@@ -55,6 +55,7 @@ JOBS = [
     (streams.stream_daily_flows, streams.STREAM_DAILY_FLOWS_SQL),
     (streams.stream_open_loans_by_category, streams.STREAM_OPEN_LOANS_BY_CATEGORY_SQL),
     (streams.refresh_report_stream, streams.REFRESH_REPORT_STREAM_SQL),
+    (streams.report_refresh_log, streams.REPORT_REFRESH_LOG_SQL),
     (report.circulation_report, report.CIRCULATION_REPORT_SQL),
 ]
 

@@ -163,3 +163,46 @@ def test_report_refresh_follows_the_feed(spark, small_tables):
         )
         q.awaitTermination()
     assert lost_by_run == {0: ["e04"], 1: []}
+
+
+def _files(folder):
+    return sorted(os.path.join(root, f) for root, _, names in os.walk(folder) for f in names if f.endswith(".parquet"))
+
+
+def test_stored_state_stays_bounded_and_right(spark):
+    """Over 100 batches of invented updates, what newer bases replace is deleted."""
+    import datetime
+
+    from lendwise.sources.tables import LOAN_UPDATES_SCHEMA
+    from lendwise.streaming.retention import OwnFolders
+
+    work = tempfile.mkdtemp(prefix="retention-")
+    own, day, largest = OwnFolders(spark), datetime.datetime(2026, 1, 1), 0
+    kept = os.path.join(work, "changes", "batch_id=-1")  # of an earlier run: must stay
+    spark.createDataFrame([], LOAN_UPDATES_SCHEMA).write.parquet(kept)
+    update = lambda k: (f"loan{k % 7}", "u", "b", day.date(), None, True, k, "student", "art", 10, day + datetime.timedelta(k), day)
+    for k in range(100):
+        state.merge_updates(spark, spark.createDataFrame([update(k)], LOAN_UPDATES_SCHEMA).coalesce(1), k, work, 5, own)
+        folders = [f for group in ("changes", "base") if os.path.isdir(p := os.path.join(work, group)) for f in os.listdir(p)]
+        largest = max(largest, len(folders))
+        if k % 33 == 32:  # replayed after a failure
+            state.merge_updates(spark, spark.createDataFrame([update(k)], LOAN_UPDATES_SCHEMA), k, work, 5, own)
+    assert largest <= 20 and os.path.isdir(kept)
+    assert _rows(state.read_state(spark, work), ["loan_id", "overdue_status"]) == sorted((f"loan{k % 7}", k) for k in range(93, 100))
+
+
+def test_report_log_ignores_a_repeated_arrival(spark, small_tables):
+    """Two arrivals with a stop between them give two runs; the first one sent again gives none."""
+    from lendwise.plans import streams
+
+    updates = read_loan_updates(spark, small_tables)
+    work = tempfile.mkdtemp(prefix="log-")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    early = updates.where("received_at < '2022-01-01'")
+    logs = []
+    for arrival in (early, updates.where("received_at >= '2022-01-01'"), early):
+        arrival.write.mode("append").parquet(feed)
+        streams.start_report_stream(spark, feed, small_tables, out, os.path.join(work, "cp"), interval=None, as_of=None).awaitTermination()
+        logs.append(_rows(streams.read_run_log(spark, out), ["run_number", "report_day", "loans", "open_loans", "lost_loans", "refreshed_at"]))
+    assert [len(log) for log in logs] == [1, 2, 2] and logs[2] == logs[1] and logs[1][0] == logs[0][0]
+    assert streams.read_report_table(spark, out, "lost_loans").count() == logs[1][1][4]
