@@ -9,7 +9,7 @@ merged in any grouping - the property the streaming jobs rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.sources.tables import LOAN_COLUMNS
@@ -37,3 +37,14 @@ def append_loans(loans: DataFrame, *batches: DataFrame) -> DataFrame:
     for batch in batches:
         result = result.unionByName(batch.select(*LOAN_COLUMNS))
     return result
+
+
+def loan_versions(updates: DataFrame) -> DataFrame:
+    """Every version of every loan with the time it held, from ``valid_from`` up to ``valid_to``.
+
+    A late record takes its place between the versions around it; the latest version has no
+    end. Copies count once.
+    """
+    next_one = F.lead("updated_at").over(Window.partitionBy("loan_id").orderBy("updated_at"))
+    versions = updates.dropDuplicates(["loan_id", "updated_at"])
+    return versions.select(*LOAN_COLUMNS, F.col("updated_at").alias("valid_from"), next_one.alias("valid_to"), "received_at")

@@ -21,6 +21,7 @@ through the series at once.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -84,13 +85,11 @@ def _squared_errors(y: np.ndarray, period: int, params: np.ndarray) -> np.ndarra
     """The least squared error of each triple over all starting states; infinite where it overflows."""
     with np.errstate(all="ignore"):
         errors, _ = _responses(y, period, params)
-        products = np.einsum("tka,tkb->kab", errors, errors, optimize=True)
+    errors = np.roll(errors.transpose(1, 0, 2), -1, axis=2)
+    usable = (np.abs(errors) < 1e100).all(axis=(1, 2))
     lowest = np.full(len(params), np.inf)
-    usable = np.isfinite(products).all(axis=(1, 2))
-    gram, cross = products[usable, 1:, 1:], products[usable, 1:, :1]
-    start = -np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ cross
-    remaining = errors[:, usable, 0] + np.einsum("tka,ka->tk", errors[:, usable, 1:], start[..., 0], optimize=True)
-    lowest[usable] = np.einsum("tk,tk->k", remaining, remaining)
+    # With the errors from a zero start as last column, its part outside the others is what remains.
+    lowest[usable] = np.linalg.qr(errors[usable], mode="r")[:, -1, -1] ** 2
     return lowest
 
 
@@ -166,3 +165,35 @@ def forecast_holt_winters(
 
     inputs = series.select(*keys, "date", target, "time_idx", "is_train")
     return inputs.groupBy(*keys).applyInPandas(per_series, schema)
+
+
+def forecast_ahead(
+    series: DataFrame, keys: Sequence[str], target: str, as_of: datetime.date, horizon: int, period: int = DAYS_PER_WEEK
+) -> DataFrame:
+    """Forecast of each daily series for the ``horizon`` days from ``as_of`` on.
+
+    ``series`` has a row for every day from a series' first to its last ``date`` before
+    ``as_of``; its last value holds until then. Returns the keys, ``date``,
+    ``predicted_available`` and ``fit_error``, the root mean square of the one-step errors; both are
+    null for fewer than two seasons.
+    """
+    names = list(keys)
+    schema = T.StructType(
+        [series.schema[k] for k in names]
+        + [T.StructField("date", T.DateType()), T.StructField("predicted_available", T.DoubleType()), T.StructField("fit_error", T.DoubleType())]
+    )
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        known = pdf[target].to_numpy(dtype=float)
+        missing = (as_of - pdf["date"].iloc[-1]).days - 1
+        known = np.append(known, np.repeat(known[-1], missing))
+        model = fit_holt_winters(known, period)
+        result = pd.DataFrame({"date": [as_of + datetime.timedelta(days=k) for k in range(horizon)]})
+        for k in names:
+            result[k] = pdf[k].iloc[0]
+        result["predicted_available"] = model.forecast(horizon) if model else np.nan
+        result["fit_error"] = np.sqrt(model.squared_error / len(known)) if model else np.nan
+        return result[[*names, "date", "predicted_available", "fit_error"]]
+
+    return series.groupBy(*names).applyInPandas(per_series, schema)

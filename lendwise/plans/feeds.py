@@ -8,12 +8,14 @@ returned rows are exactly what was stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise.operators import changes
 from lendwise.operators import loans as ln
+from lendwise.operators.catalog import PLACEHOLDER_ID_CHARS, PLACEHOLDER_TITLE_PREFIX, dedupe_catalog
 from lendwise.session import new_run_dir
 from lendwise.sources import export, records
-from lendwise.sources.tables import read_loan_records, read_loan_updates, read_loans
+from lendwise.sources.tables import LOAN_COLUMNS, read_books, read_loan_records, read_loan_updates, read_loans
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
@@ -58,6 +60,35 @@ def append_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.append_loans(read_loans(spark, tables_dir), state)
 
 
+def nightly_loan_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one loans table that reports run on, merged from all three sources.
+
+    Loans of the loans table, the current state of the change feed and the valid raw
+    records, each with its source and catalog title. A record sent again is the same loan, under
+    its smallest record number. The merged table and the quarantine of rejected
+    records are written beside each other; the same inputs always give the same tables.
+    """
+    out = new_run_dir(spark, "loan-load")
+    typed_path, _ = run_ingest(spark, tables_dir, out)
+    typed = spark.read.parquet(typed_path)
+    fields = [c for c in typed.columns if c != "record_id"]
+    raw = typed.groupBy(*fields).agg(F.min("record_id").cast("string").alias("loan_id")).withColumn("checkout_hour", F.lit(None).cast("int"))
+    sources = {
+        "loans": ln.distinct_loans(read_loans(spark, tables_dir)),
+        "updates": changes.latest_state(read_loan_updates(spark, tables_dir)),
+        "records": raw,
+    }
+    parts = [df.select(F.lit(name).alias("source"), *LOAN_COLUMNS) for name, df in sources.items()]
+    merged = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    entries = dedupe_catalog(read_books(spark, tables_dir)).select("book_id", "book_title", F.lit(True).alias("listed"))
+    placeholder = F.concat(F.lit(PLACEHOLDER_TITLE_PREFIX), F.substring("book_id", 1, PLACEHOLDER_ID_CHARS))
+    titled = merged.join(entries, "book_id", "left").select(
+        "source", *LOAN_COLUMNS, F.when(F.col("listed"), F.col("book_title")).otherwise(placeholder).alias("book_title")
+    )
+    titled.write.parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
+
+
 # --- SQL statements of what the jobs return --------------------------------
 #
 # Plain SQL over views named after the tables, stating each job's result
@@ -132,3 +163,16 @@ UNION ALL
 SELECT loan_id, user_id, book_id, borrow_date, return_date, reservation_status,
        overdue_status, user_role, book_category, checkout_hour FROM ({LOAN_STATE_SQL})
 """
+
+NIGHTLY_LOAN_LOAD_SQL = f"""
+WITH r AS (SELECT * EXCLUDE (record_id), CAST(min(record_id) AS VARCHAR) AS loan_id
+           FROM ({INGEST_LOAN_RECORDS_SQL}) GROUP BY ALL),
+m AS (SELECT 'loans' AS source, * FROM (SELECT DISTINCT * FROM loans)
+      UNION ALL BY NAME SELECT 'updates' AS source, * EXCLUDE (updated_at) FROM ({LOAN_STATE_SQL})
+      UNION ALL BY NAME SELECT 'records' AS source, * FROM r),
+c AS (SELECT DISTINCT ON (book_id) book_id, book_title, true AS listed FROM books ORDER BY book_id, listed_at)
+SELECT source, loan_id, user_id, m.book_id, borrow_date, return_date, reservation_status, overdue_status,
+       user_role, book_category, checkout_hour,
+       CASE WHEN listed THEN book_title ELSE 'Reference Book ' || m.book_id[:8] END AS book_title
+FROM m LEFT JOIN c ON m.book_id = c.book_id
+"""

@@ -59,8 +59,10 @@ def train_late_model(
     return LateRiskRun(features, split, clf.fit_late_classifier(train, encoding))
 
 
-def _run(spark: SparkSession, tables_dir: str, with_durations: bool = True) -> LateRiskRun:
-    return train_late_model(loan_features(spark, tables_dir), with_durations)
+def _run(
+    spark: SparkSession, tables_dir: str, as_of: datetime.date, with_durations: bool = True
+) -> LateRiskRun:
+    return train_late_model(loan_features(spark, tables_dir, as_of), with_durations)
 
 
 def _titled(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,17 +79,17 @@ def riskiest_first(scored: DataFrame) -> list:
     ]
 
 
-def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Seeded 25% test split of the model-ready loans, keeping label shares."""
-    features = loan_features(spark, tables_dir)
+    features = loan_features(spark, tables_dir, as_of)
     return sp.stratified_split(clf.eligible_loans(features), clf.LABEL).select(
         "loan_id", "violation_label", "is_test"
     )
 
 
-def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def encode_features(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Model-ready loans with the encoded feature vector (levels from training rows)."""
-    features = loan_features(spark, tables_dir)
+    features = loan_features(spark, tables_dir, as_of)
     split = sp.stratified_split(clf.eligible_loans(features), clf.LABEL)
     encoding = clf.learn_encoding(split.where(~F.col("is_test")))
     return clf.encode_features(split, encoding).select(
@@ -95,46 +97,46 @@ def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fit_late_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_late_classifier(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """The fitted late-return model as (feature, coefficient) rows."""
-    return clf.coefficient_table(spark, _run(spark, tables_dir).model)
+    return clf.coefficient_table(spark, _run(spark, tables_dir, as_of).model)
 
 
-def classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classifier_accuracy(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Hold-out size and accuracy of the late-return classifier."""
-    run = _run(spark, tables_dir)
+    run = _run(spark, tables_dir, as_of)
     return clf.classifier_accuracy(run.test, run.model)
 
 
-def score_open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_open_loans(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Margin, probability and late flag of every open loan."""
-    return _run(spark, tables_dir).scored_open_loans().select(
+    return _run(spark, tables_dir, as_of).scored_open_loans().select(
         "loan_id", "margin", "late_probability", "predicted_late"
     )
 
 
-def late_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_risk_scoring(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Open loans with borrower, title, borrow date and late-return probability."""
-    scored = _run(spark, tables_dir).scored_open_loans()
+    scored = _run(spark, tables_dir, as_of).scored_open_loans()
     return _titled(scored, spark, tables_dir).select(*SCORED_COLUMNS)
 
 
-def late_classifier_without_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_classifier_without_durations(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Scores from the model without the two duration features."""
-    scored = _run(spark, tables_dir, clf.WITHOUT_DURATIONS).scored_open_loans()
+    scored = _run(spark, tables_dir, as_of, clf.WITHOUT_DURATIONS).scored_open_loans()
     return _titled(scored, spark, tables_dir).select(*SCORED_COLUMNS)
 
 
-def top_late_risks(spark: SparkSession, tables_dir: str, k: int = TOP_RISKS) -> DataFrame:
+def top_late_risks(spark: SparkSession, tables_dir: str, k: int = TOP_RISKS, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """The open loans most likely to come back late."""
-    scored = _run(spark, tables_dir).scored_open_loans()
+    scored = _run(spark, tables_dir, as_of).scored_open_loans()
     top = scored.orderBy(*riskiest_first(scored)).limit(k)
     return _titled(top, spark, tables_dir).select(*SCORED_COLUMNS)
 
 
-def late_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_risk_calibration(spark: SparkSession, tables_dir: str, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Hold-out loans in ten bands of late probability, with the share that really was late."""
-    run = _run(spark, tables_dir)
+    run = _run(spark, tables_dir, as_of)
     return clf.calibration(run.test, run.model)
 
 
@@ -162,9 +164,9 @@ def late_risk_at_checkout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def risk_labels(spark: SparkSession, tables_dir: str, k: int = RISK_LABELS) -> DataFrame:
+def risk_labels(spark: SparkSession, tables_dir: str, k: int = RISK_LABELS, as_of: datetime.date = REPORT_DAY) -> DataFrame:
     """Chart labels of the riskiest open loans: short title, bar, role initial."""
-    scored = _run(spark, tables_dir).scored_open_loans()
+    scored = _run(spark, tables_dir, as_of).scored_open_loans()
     top = scored.orderBy(*riskiest_first(scored)).limit(k)
     return _titled(top, spark, tables_dir).select(
         "loan_id", risk_label(F.col("book_title"), F.col("user_role")).alias("label"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwise.operators import catalog as cat
+from lendwise.operators.changes import loan_versions
 from lendwise.params import LOST_THRESHOLD_DAYS, REPORT_DAY
 from lendwise.plans.circulation import CATALOG_ENTRIES_SQL
 from lendwise.plans.feeds import INGEST_LOAN_RECORDS_SQL, LOAN_STATE_SQL
@@ -25,7 +26,7 @@ from lendwise.plans.report import Snapshot, run_circulation_report, write_table
 from lendwise.session import new_run_dir
 from lendwise.sources.tables import LOAN_UPDATES_SCHEMA, read_books, read_loan_updates, read_policy, table_path
 from lendwise.streaming import views
-from lendwise.streaming.ingest import read_batched_table, start_ingest_stream
+from lendwise.streaming.ingest import read_batched_table, start_ingest_stream, write_batch_partition
 from lendwise.streaming.retention import OwnFolders
 from lendwise.streaming.sources import file_stream, trigger_args
 from lendwise.streaming.state import merge_updates, read_state, start_state_stream, state_as_of
@@ -234,6 +235,40 @@ def refresh_report_stream(
     return read_report_table(spark, out, "lost_loans")
 
 
+def start_history_stream(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    interval: str | None = "15 seconds",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start keeping every version of every loan that arrives in ``source`` under ``out_dir/versions``.
+
+    Each batch writes its own partition, so a repeated one changes nothing;
+    :func:`read_loan_history` gives the versions and when they held.
+    """
+    stream = file_stream(spark, source, LOAN_UPDATES_SCHEMA, None, max_files_per_trigger)
+    return (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch_partition(batch, batch_id, f"{out_dir}/versions"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_args(interval))
+        .start()
+    )
+
+
+def read_loan_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All versions stored by a history stream with the time that each held."""
+    return loan_versions(read_batched_table(spark, f"{out_dir}/versions"))
+
+
+def loan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every loan, once the whole change feed is taken in."""
+    out = new_run_dir(spark, "loan-history")
+    start_history_stream(spark, _feed(tables_dir, "loan_updates"), out, f"{out}/_checkpoint", interval=None).awaitTermination()
+    return read_loan_history(spark, out)
+
+
 # --- SQL statements of what the jobs return once the feed is drained -------
 #
 # Plain SQL over views named after the tables, stating each job's final
@@ -279,3 +314,10 @@ SELECT CAST(row_number() OVER (ORDER BY s.y) AS INTEGER) AS run_number, s.report
 FROM s LEFT JOIN loan_policy p ON s.user_role = p.user_role
 GROUP BY s.y, s.report_day
 """
+
+LOAN_HISTORY_SQL = """
+SELECT loan_id, user_id, book_id, borrow_date, return_date, reservation_status, overdue_status, user_role,
+       book_category, checkout_hour, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY loan_id ORDER BY updated_at) AS valid_to, received_at
+FROM (SELECT DISTINCT * FROM loan_updates)
+"""

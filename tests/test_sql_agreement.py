@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendwise.plans import circulation, feeds, report, streams, summaries
+from lendwise.plans import circulation, feeds, planning, report, streams, summaries
 
 from compare import assert_same_rows
 
@@ -55,6 +55,10 @@ JOBS = [
     (streams.stream_daily_flows, streams.STREAM_DAILY_FLOWS_SQL),
     (streams.stream_open_loans_by_category, streams.STREAM_OPEN_LOANS_BY_CATEGORY_SQL),
     (streams.refresh_report_stream, streams.REFRESH_REPORT_STREAM_SQL),
+    (streams.loan_history, streams.LOAN_HISTORY_SQL),
+    (feeds.nightly_loan_load, feeds.NIGHTLY_LOAN_LOAD_SQL),
+    (planning.stock_review, planning.STOCK_REVIEW_SQL),
+    (planning.return_curve_by_role, planning.RETURN_CURVE_BY_ROLE_SQL),
     (streams.report_refresh_log, streams.REPORT_REFRESH_LOG_SQL),
     (report.circulation_report, report.CIRCULATION_REPORT_SQL),
 ]
