@@ -20,7 +20,7 @@ from lendwise.llm.quality import fails, quality_ledger
 from lendwise.llm.substrings import drop_repeated_passages
 from lendwise.llm.token_counts import count_tokens
 from lendwise.llm.urls import filter_urls
-from lendwise.llm.warc import read_archives, write_archives
+from lendwise.llm.warc import VERSION_LINE, read_archives, write_archives
 from lendwise.session import new_run_dir
 from lendwise.sources.tables import table_path
 
@@ -102,7 +102,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC archives in the work folder and read them back."""
     folder = new_run_dir(spark, "warc")
     write_archives(read(spark, tables_dir, "pages"), folder)
-    return read_archives(spark, folder).select(
+    return read_archives(spark, folder, [VERSION_LINE]).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

@@ -9,15 +9,18 @@ and only the chain of successors from the start of the file counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.columns import sha1_base32
 from lendwise.session import materialize
 
 VERSION_LINE = "WARC/1.1\r\n"
+VERSION_LINES = (VERSION_LINE, "WARC/1.0\r\n")
 BLANK_LINE = "\r\n\r\n"
 
 
@@ -81,9 +84,12 @@ def write_archives(
     records.write.option("lineSep", BLANK_LINE).option("compression", compression).text(folder)
 
 
-def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """What stands between version lines, in order within each part of a file."""
-    text = spark.read.option("lineSep", VERSION_LINE).text(folder)
+def _pieces(spark: SparkSession, folder: str, version_line: str) -> DataFrame:
+    """What stands between version lines; ``turn`` orders the pieces of each part of a file.
+
+    How files are cut into parts, and so the numbers, may differ between scans; the order doesn't.
+    """
+    text = spark.read.option("lineSep", version_line).text(folder)
     return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("part"),
@@ -102,6 +108,7 @@ def _with_header(records: DataFrame) -> DataFrame:
         .withColumn("content", F.expr("substring(value, length(header) + 1)"))
         .withColumn("content_bytes", whole(field("Content-Length", r"(\d+)")))
         .withColumn("record_type", field("WARC-Type", r"(\w+)"))
+        .withColumn("record_id", F.nullif(field("WARC-Record-ID", r"<([^>]*)>"), F.lit("")))
         .withColumn("page_id", whole(field("WARC-Record-ID", r"<urn:page:(-?\d+)>")))
         .withColumn("refers_to", whole(field("WARC-Refers-To", r"<urn:page:(-?\d+)>")))
         .withColumn("stated_digest", field("WARC-Payload-Digest", r"sha1:(\w+)"))
@@ -127,14 +134,14 @@ def _with_payload(records: DataFrame) -> DataFrame:
     )
 
 
-RECORD = ["record_type", "page_id", "refers_to", "payload_bytes", "payload_digest"]
+RECORD = ["record_type", "record_id", "page_id", "refers_to", "payload_bytes", "payload_digest"]
 
 
 def _chain(table: pa.Table) -> pa.Table:
     """Keep the candidates that a file's start reaches, by jumping twice as far each time.
 
-    ``last_turn`` is the last piece of a record; a later one than its own means
-    that its payload holds version lines.
+    ``place`` is a record's place among the file's pieces and ``last_place`` that of its last
+    piece; a later one than its own means that its payload holds version lines.
     """
     table = table.sort_by([("part", "ascending"), ("turn", "ascending")])
     lengths = table["length"].to_numpy() + len(VERSION_LINE)
@@ -159,20 +166,29 @@ def _chain(table: pa.Table) -> pa.Table:
             break
         reached, hops = more, hops[hops]
     valid = np.flatnonzero(reached[:count] & complete)
-    turns = table["turn"].to_numpy()
-    result = table.take(pa.array(valid)).drop_columns(["length", "declared"])
-    return result.append_column("last_turn", pa.array(turns[np.maximum(jump[valid] - 1, 0)]))
+    result = table.take(pa.array(valid)).drop_columns(["part", "turn", "length", "declared"])
+    last = np.maximum(jump[valid] - 1, 0)
+    return result.append_column("place", pa.array(valid)).append_column("last_place", pa.array(last))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, version_lines: Sequence[str] = VERSION_LINES) -> DataFrame:
     """Read the records of all archives in ``folder``.
 
-    Returns ``page_id``, ``record_type``, ``refers_to``, ``payload_bytes`` and
-    ``payload_digest`` (upper-case base32 SHA-1); for a revisit, the last two are
-    those of the payload it refers to. Bytes after a damaged record are skipped
+    Returns ``record_id``, ``page_id`` (null for records of other writers), ``record_type``,
+    ``refers_to``, ``payload_bytes`` and ``payload_digest`` (upper-case base32 SHA-1); for a revisit,
+    the last two are those of the payload it refers to. Each file is read once for each of
+    ``version_lines``, the versions that may occur. Bytes after a damaged record are skipped
     to the end of its file. An empty folder of archives gives no rows.
     """
-    pieces = _pieces(spark, folder)
+    found = [_read_version(spark, folder, line) for line in version_lines]
+    records = found[0]
+    for more in found[1:]:
+        records = records.union(more)
+    return records
+
+
+def _read_version(spark: SparkSession, folder: str, version_line: str) -> DataFrame:
+    pieces = _pieces(spark, folder, version_line)
     candidates = _with_payload(_with_header(pieces)).select(
         "file",
         "part",
@@ -181,18 +197,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("header") + F.col("content_bytes") + len(BLANK_LINE)).cast("long").alias("declared"),
         *RECORD,
     )
-    kind = ", ".join(f"{c} {t}" for c, t in candidates.dtypes if c not in ("length", "declared"))
-    records = materialize(candidates.groupBy("file").applyInArrow(_chain, f"{kind}, last_turn long"), "archives")
-    whole = records.where("turn = last_turn").select(*RECORD)
-    split = records.where("turn < last_turn").select("file", "turn", "last_turn")
+    kind = ", ".join(f"{c} {t}" for c, t in candidates.dtypes if c in ("file", *RECORD))
+    records = materialize(candidates.groupBy("file").applyInArrow(_chain, f"{kind}, place long, last_place long"), "archives")
+    whole = records.where("place = last_place").select(*RECORD)
+    split = records.where("place < last_place").select("file", "place", "last_place")
     if split.isEmpty():
         return whole
-    # Payloads that hold version lines: put their pieces together again.
-    inner = split.select("file", F.col("turn").alias("record"), F.explode(F.sequence("turn", "last_turn")).alias("turn"))
+    # Payloads that hold version lines: put their pieces together again, found by their order in the file.
+    inner = split.select("file", F.col("place").alias("record"), F.explode(F.sequence("place", "last_place")).alias("place"))
+    in_order = Window.partitionBy("file").orderBy("part", "turn")
+    placed = pieces.join(split.select("file").distinct(), "file", "left_semi").withColumn("place", F.row_number().over(in_order) - 1)
     joined = (
-        pieces.join(inner, ["file", "turn"])
+        placed.join(inner, ["file", "place"])
         .groupBy("file", "record")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "value"))).alias("pieces"))
-        .withColumn("value", F.array_join("pieces.value", VERSION_LINE))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("pieces"))
+        .withColumn("value", F.array_join("pieces.value", version_line))
     )
     return whole.union(_with_payload(_with_header(joined)).select(*RECORD))

@@ -278,3 +278,37 @@ def test_archives_round_trip(spark, tmp_path, compression):
     got = read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
     assert len(got) == len(rows) and {tuple(r) for r in got} == expected
     assert not re.search("99", str({r["page_id"] for r in got}))
+
+
+def test_archives_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch):
+    # Invented pages with version lines inside; the second scan cuts the files into other parts.
+    from lendwise.llm import warc
+
+    rows = [(k, "a", f"page {k} " + f"x{VERSION_LINE}y" * (k % 5)) for k in range(60)] + [(7, "a", "again")]
+    folder, setting, scans = str(tmp_path / "archives"), "spark.sql.files.maxPartitionBytes", iter(["700", "90000000"])
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(4), folder, compression="none")
+    before, materialize = spark.conf.get(setting), warc.materialize
+
+    def then_split_otherwise(df, job):
+        spark.conf.set(setting, next(scans))
+        result = materialize(df, job)
+        spark.conf.set(setting, next(scans))
+        return result
+
+    monkeypatch.setattr(warc, "materialize", then_split_otherwise)
+    try:
+        got = read_archives(spark, folder, [VERSION_LINE]).select("page_id", "payload_bytes").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, got)) == sorted((i, len(html)) for i, _, html in rows)
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made-up records in the older version with ids as other programs write them.
+    body = "HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
+    record = lambda name: f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n"
+    (tmp_path / "old.warc").write_bytes((record("a-1") + record("b-2")).encode())
+    got = read_archives(spark, str(tmp_path)).select("record_id", "page_id", "payload_bytes", "payload_digest").collect()
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    assert {tuple(r) for r in got} == {(f"urn:uuid:{name}", None, 5, digest) for name in ("a-1", "b-2")}
+    assert read_archives(spark, str(tmp_path)).where("page_id is not null").isEmpty()
