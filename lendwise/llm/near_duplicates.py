@@ -37,10 +37,10 @@ from lendwise.llm.text import (
 from lendwise.session import materialize
 
 TOKENS = 64  # minwise tokens of a set
-FIRST_BRANCHES = 10  # eight trees, of which every fourth root selects a second token
-LEAF = 2048  # nodes up to this size are compared exhaustively
+FIRST_BRANCHES = 13  # independent trees
+LEAF = 512  # nodes up to this size are compared exhaustively
 LEVELS = 24  # branchings after the first
-NODE_ROWS = 200_000  # larger nodes branch again before they go to a task
+NODE_ROWS = 100_000  # larger nodes branch again before they go to a task
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,21 +103,19 @@ def _next_node(node: np.ndarray, token: np.ndarray, pick: int) -> np.ndarray:
     return mix(node ^ (token.astype(np.uint64) + np.uint64((pick + 1) << 20)))
 
 
-def _descend(at: np.ndarray, node: np.ndarray, tokens: np.ndarray, widen: bool) -> tuple[np.ndarray, np.ndarray]:
+def _descend(at: np.ndarray, node: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and nodes one level down: each set goes to the child under the token that its node selects.
 
     Every node selects for itself, so a pair that parts in one tree can stay
-    together in the others. If ``widen``, every fourth node selects a second
-    token, which makes up for the pairs that part.
+    together in the others. Every fourth node selects a second token: of a pair that is 80%
+    alike, as many copies stay together as part, however deep the tree.
     """
     choice = mix(node ^ np.uint64(0x27D4EB2F))
     column = (choice >> np.uint64(8)).astype(np.int64) % TOKENS
-    parents, children = [at], [_next_node(node, tokens[at, column], 0)]
-    if widen:
-        twice = (choice & np.uint64(3)) == 0
-        parents.append(at[twice])
-        children.append(_next_node(node[twice], tokens[at[twice], (column[twice] + 1) % TOKENS], 1))
-    return np.concatenate(parents), np.concatenate(children)
+    twice = (choice & np.uint64(3)) == 0
+    parents = np.append(at, at[twice])
+    second = tokens[at[twice], (column[twice] + 1) % TOKENS]
+    return parents, np.append(_next_node(node, tokens[at, column], 0), _next_node(node[twice], second, 1))
 
 
 def _roots(with_tokens: bool) -> Callable:
@@ -138,20 +136,16 @@ def _roots(with_tokens: bool) -> Callable:
     return run
 
 
-def _branch(widen: bool) -> Callable:
+def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each set of a node to the node's children."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            tokens = _token_rows(batch.column("tokens"))
-            node = batch.column("node").to_numpy().view(np.uint64)
-            at, node = _descend(np.arange(len(node)), node, tokens, widen)
-            columns = [batch.column(c).take(pa.array(at)) for c in ("key", "size", "tokens")]
-            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *columns], names=["node", "key", "size", "tokens"])
-
-    return run
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        tokens = _token_rows(batch.column("tokens"))
+        node = batch.column("node").to_numpy().view(np.uint64)
+        at, node = _descend(np.arange(len(node)), node, tokens)
+        columns = [batch.column(c).take(pa.array(at)) for c in ("key", "size", "tokens")]
+        yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *columns], names=["node", "key", "size", "tokens"])
 
 
 def _alike(
@@ -231,7 +225,7 @@ def _similar_groups(percent: int) -> Callable[[pa.Table], pa.Table]:
             open_nodes[lead[large[~sure]]] = True
             large = large[open_nodes[lead[large]]]
             at, node = at[large], node[large]
-            at, node = _descend(at, node, tokens, level < 2)
+            at, node = _descend(at, node, tokens)
         members = np.concatenate([np.zeros(0, np.int64), *members])
         labels = np.concatenate([np.zeros(0, np.int64), *labels])
         order = np.lexsort((keys[members], labels))
@@ -350,12 +344,12 @@ def _small_enough_nodes(sets: DataFrame, percent: int) -> tuple[DataFrame, list[
             break
         lead = F.min_by(F.struct("key", "size", "tokens"), F.xxhash64("node", "key"))
         leads = materialize(
-            nodes.join(F.broadcast(large), "node").groupBy("node").agg(lead.alias("lead"), F.first("count").alias("count")),
+            nodes.join(large, "node").groupBy("node").agg(lead.alias("lead"), F.first("count").alias("count")),
             "near-duplicates",
         )
         part = F.pmod("key", F.ceil(F.col("count") / (LEAF // 2)))
         beside = nodes.join(
-            F.broadcast(leads.select("node", "count", *[F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("key", "size", "tokens")])),
+            leads.select("node", "count", *[F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("key", "size", "tokens")]),
             "node",
         ).select("node", F.xxhash64("node", part).alias("name"), "key", F.col("lead_key").alias("lead"), "size", "tokens", "lead_size", "lead_tokens")
         beside = materialize(
@@ -366,8 +360,8 @@ def _small_enough_nodes(sets: DataFrame, percent: int) -> tuple[DataFrame, list[
         groups += [linked.select("name", "key"), linked.select("name", F.col("lead").alias("key")).distinct()]
         unsure = beside.where("not sure").select("node").distinct()
         nodes = materialize(
-            nodes.join(F.broadcast(leads), "node", "left_anti").union(
-                nodes.join(F.broadcast(unsure), "node", "left_semi").mapInArrow(_branch(level < 2), nodes.schema)
+            nodes.join(leads, "node", "left_anti").union(
+                nodes.join(unsure, "node", "left_semi").mapInArrow(_branch, nodes.schema)
             ),
             "near-duplicates",
         )

@@ -133,12 +133,13 @@ def test_near_copies_of_a_large_group_stay_linked(spark, monkeypatch):
     assert {r["component_id"] for r in linked.collect()} == {0}
 
 
-def test_pairs_meet_among_documents_of_one_template(monkeypatch):
-    # Invented notices: pairs 80% alike, whose template makes all notices 64% alike.
+@pytest.mark.parametrize("common", [70, 75])
+def test_pairs_meet_among_documents_of_one_template(monkeypatch, common):
+    # Invented notices: pairs 80% alike, whose template makes all notices 64% or 71% alike.
     monkeypatch.setattr(near_duplicates, "LEAF", 200)
-    pick, pairs = random.Random(3), 3000
-    template = " ".join(f"t{k}" for k in range(70))
-    notice = lambda pair, side: " ".join([template, *(f"p{pair}x{k}" for k in range(10)), *(f"{side}{pair}x{k}" for k in range(10))])
+    pick, pairs = random.Random(3), 6000
+    template = " ".join(f"t{k}" for k in range(common))
+    notice = lambda pair, side: " ".join([template, *(f"p{pair}x{k}" for k in range(80 - common)), *(f"{side}{pair}x{k}" for k in range(10))])
     keys = pick.sample(range(2 * pairs), 2 * pairs)
     prints = near_duplicates._fingerprints(1)(pa.array([notice(k // 2, "ab"[k % 2]) for k in keys]))
     sets = pa.record_batch([pa.array(keys), prints.field("size"), prints.field("tokens")], ["key", "size", "tokens"])
