@@ -5,7 +5,7 @@ item's own text, so that 1 means all its words. Every passage of every document
 is a query. As in block-max WAND, a passage whose words can't lift any item over
 the threshold is passed over, and a block of items is scored only if the greatest
 weights within it could reach the threshold. What is retrieved is verified by the
-word sequences of the question and the answer.
+word sequences of both the question and the answer: a document that holds only one of them is no leak.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,14 @@ from lendwise.llm.text import (
     with_text_column,
     word_spans,
 )
+from lendwise.session import materialize
 
 K1, B = 1.2, 0.75
 BLOCK = 8  # items in a block
 LEAST_SCORE = 0.6  # of the score of the item's own text
 SHINGLE_WORDS = 5
-LEAST_OVERLAP = 0.8  # of the item's shingles
+LEAST_QUESTION = 0.8  # of the question's shingles
+LEAST_ANSWER = 0.5  # of the answer's; a short one has few, and a changed word breaks several
 INDEX_ITEMS = 1_000  # items in an index; a larger benchmark takes several passes
 PASSAGES = 2_000  # passages that are scored at a time
 
@@ -69,10 +72,23 @@ def _expanded(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts) + bounds[chosen][source], source
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What word weights and passages need to know of the whole benchmark."""
+
+    items: int
+    mean_words: float
+    longest: int
+
+
 class BenchmarkIndex:
-    """Postings of up to INDEX_ITEMS items, in blocks with their greatest weights."""
+    """Postings of up to INDEX_ITEMS items, in blocks with their greatest weights.
+
+    ``spread`` tells in how many items of the whole benchmark each word stands, so an
+    item's weights don't depend on the others in its index.
+    """
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], spread: dict[int, int], whole: Collection):
         words, first = _words(pa.array(texts, pa.string()))
         self.items = [words[a:b] for a, b in zip(first[:-1], first[1:])]
         # The answer is what follows the last end of a sentence or line within the text.
@@ -80,19 +96,17 @@ class BenchmarkIndex:
         _, ends = _words(pa.array([m[1] if m else text for m, text in zip(heads, texts)], pa.string()))
         self.question_words = np.diff(ends)
         counts = [Counter(item.tolist()) for item in self.items]
-        spread = Counter(word for c in counts for word in c)
-        mean = max(1.0, len(words) / max(1, len(texts)))
         postings = []
         for k, c in enumerate(counts):
             if sum(c.values()) < SHINGLE_WORDS:
                 continue  # too short to tell from ordinary text
-            norm = K1 * (1 - B + B * sum(c.values()) / mean)
+            norm = K1 * (1 - B + B * sum(c.values()) / whole.mean_words)
             weights = {
-                w: np.log(1 + (len(texts) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + norm)
+                w: np.log(1 + (whole.items - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                 for w, n in c.items()
             }
-            whole = sum(weights.values())
-            postings += [(w, k, x / whole) for w, x in weights.items()]
+            total = sum(weights.values())
+            postings += [(w, k, x / total) for w, x in weights.items()]
         word = np.array([p[0] for p in postings], np.uint64)
         item = np.array([p[1] for p in postings], np.int64)
         weight = np.array([p[2] for p in postings])
@@ -111,7 +125,7 @@ class BenchmarkIndex:
         self.block_top = None  # made by the first task that needs it
         self.term = term
         self.item_keys = term * len(texts) + self.item
-        self.longest = max([SHINGLE_WORDS, *map(len, self.items)])
+        self.longest = max(SHINGLE_WORDS, whole.longest)
 
     def _greatest_weights(self) -> np.ndarray:
         """Greatest weight of each term within each block of items."""
@@ -155,13 +169,13 @@ class BenchmarkIndex:
         good = score >= LEAST_SCORE
         return passage[asked[good]], item[good], score[good]
 
-    def overlap(self, item: int, words: np.ndarray) -> tuple[float, float, float]:
-        """Share of the item's shingles in a passage: of all, of the question's, of the answer's."""
+    def overlap(self, item: int, words: np.ndarray) -> tuple[float, float]:
+        """Share of the question's and of the answer's shingles in a passage; without an answer, of all."""
         own = window_hashes(self.items[item], SHINGLE_WORDS)
         found = np.isin(own, window_hashes(words, SHINGLE_WORDS))
         question = max(1, self.question_words[item] - SHINGLE_WORDS + 1)
         answer = found[question:] if len(found) > question else found
-        return float(found.mean()), float(found[:question].mean()), float(answer.mean())
+        return float(found[:question].mean()), float(answer.mean())
 
 
 def _leaks(index: BenchmarkIndex) -> Callable[[pa.Array], pa.Array]:
@@ -182,8 +196,8 @@ def _leaks(index: BenchmarkIndex) -> Callable[[pa.Array], pa.Array]:
         for p, k, s in zip(asked.tolist(), item.tolist(), score.tolist()):
             d = int(np.searchsorted(base, p, side="right")) - 1
             begin = int(first[d] + (p - base[d]) * step)
-            whole, question, answer = index.overlap(k, words[begin : min(begin + 2 * step, int(first[d + 1]))])
-            if whole >= LEAST_OVERLAP and ((d, k) not in best or s > best[d, k]["score"]):
+            question, answer = index.overlap(k, words[begin : min(begin + 2 * step, int(first[d + 1]))])
+            if question >= LEAST_QUESTION and answer >= LEAST_ANSWER and ((d, k) not in best or s > best[d, k]["score"]):
                 best[d, k] = {
                     "item": k,
                     "first_word": begin - int(first[d]),
@@ -202,6 +216,27 @@ def _leaks(index: BenchmarkIndex) -> Callable[[pa.Array], pa.Array]:
     return compute
 
 
+def _word_sets(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words, as hashes, and its number of words."""
+    words, first = _words(texts)
+    sets = [np.unique(words[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
+    kind = pa.list_(pa.int64())
+    return pa.StructArray.from_arrays([pa.array(sets, kind), pa.array(np.diff(first), pa.int64())], ["words", "length"])
+
+
+def _with_spread(items: DataFrame) -> tuple[DataFrame, Collection]:
+    """Items with the number of items that hold each of their words, and figures of all items."""
+    kind = T.StructType().add("words", T.ArrayType(T.LongType())).add("length", "long")
+    items = items.withColumn("row", F.monotonically_increasing_id())
+    items = materialize(with_text_column(items, "own", kind, _word_sets), "benchmark")
+    count, mean, longest = items.agg(F.count("*"), F.avg("own.length"), F.max("own.length")).first()
+    words = items.select("row", F.explode("own.words").alias("word"))
+    spread = words.join(words.groupBy("word").agg(F.count("*").alias("items")), "word")
+    known = spread.groupBy("row").agg(F.collect_list(F.struct("word", "items")).alias("words"))
+    rows = items.join(known, "row", "left").select("id", "text", F.coalesce("words", F.array().cast("array<struct<word:long,items:long>>")).alias("words"))
+    return rows, Collection(count, max(1.0, mean or 0.0), longest or 0)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -212,8 +247,8 @@ def find_leaks(
 ) -> DataFrame:
     """Append array column ``leaks``: the benchmark items that each document holds.
 
-    An item is held if 80% of its sequences of five words stand in one passage;
-    upper case and punctuation don't matter. A leak has the item's id, the first
+    An item is held if 80% of the question's sequences of five words and half of the answer's
+    stand in one passage; upper case and punctuation don't matter. A leak has the item's id, the first
     word of the passage, the relative BM25 score and the overlap of question and
     answer apart; the answer is the item's last sentence or line.
 
@@ -221,17 +256,18 @@ def find_leaks(
     empty document holds none. Repeated items are each reported. An input column
     named ``leaks`` is replaced. A benchmark is read in parts of bounded size.
     """
-    items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text).alias("text")).where("text is not null")
-    parts = -(-items.count() // INDEX_ITEMS)
+    items, whole = _with_spread(benchmark.select(F.col(item_column).alias("id"), F.col(item_text).alias("text")).where("text is not null"))
+    parts = max(1, -(-whole.items // INDEX_ITEMS))
     found = docs.withColumn("leaks", F.array().cast(_named(benchmark, item_column)))
-    for part in range(max(1, parts)):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(max(1, parts))) == part).collect()
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
         rows.sort(key=lambda r: (str(r["id"]), r["text"]))
         if not rows:
             continue
+        spread = {word % 2**64: n for r in rows for word, n in r["words"]}
         last = part == parts - 1
         name = "_part_leaks"
-        found = with_text_column(found, name, LEAKS, _leaks(BenchmarkIndex([r["text"] for r in rows])), text, keep_text or not last)
+        found = with_text_column(found, name, LEAKS, _leaks(BenchmarkIndex([r["text"] for r in rows], spread, whole)), text, keep_text or not last)
         ids = F.lit([r["id"] for r in rows])
         named = F.transform(
             name,

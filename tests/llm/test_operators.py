@@ -166,6 +166,31 @@ def test_leaks_are_found_whole_and_nothing_else(spark, docs):
     assert find_leaks(docs, spark.createDataFrame([], "item_id int, text string")).where("size(leaks) = 0").count() == len(documents())
 
 
+def test_leaks_need_question_and_answer(spark, monkeypatch):
+    # Invented items of a question and an answer, in documents whole, in part, apart and with a changed word.
+    from lendwise.llm import benchmarks
+
+    pick = random.Random(6)
+    prose = lambda n: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(n))
+    items = [(k, prose(12), prose(pick.choice([1, 4, 12]))) for k in range(60)]
+    docs, expected = [], set()
+    for k, question, answer in items:
+        changed = question.split(" ")
+        changed[0] = "other"
+        for case, text in enumerate([f"{question}? {answer}.", f"{' '.join(changed)} {answer.upper()}", question, answer, f"{question} {prose(400)} {answer}"]):
+            docs.append((10 * k + case, f"{prose(pick.randint(0, 300))} {text} {prose(50)}"))
+            expected |= {(10 * k + case, k)} if case < 2 else set()
+    documents = spark.createDataFrame(docs, "doc_id int, text string")
+    benchmark = spark.createDataFrame([(k, f"{q}? {a}") for k, q, a in items], "item_id int, text string")
+    results = []
+    for size in (1000, 7):
+        monkeypatch.setattr(benchmarks, "INDEX_ITEMS", size)
+        found = find_leaks(documents, benchmark).select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", F.round("leak.score", 9))
+        results.append({tuple(r) for r in found.collect()})
+    assert {r[:2] for r in results[0]} == expected
+    assert results[0] == results[1]  # scores don't depend on how the index is divided
+
+
 def test_packing_is_gapless_and_round_trips(docs, empty):
     from tokenizers import Tokenizer
 
