@@ -8,6 +8,8 @@ the same or a higher priority gives way.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ NAMES = [
     ("gpl", "gpl", ""),
     ("gpl", "gplv2", ""),
     ("gpl", "gplv3", ""),
-    ("lgpl", "gnu", "(lesser|library) general public "),
+    ("lgpl", "gnu", "lesser general public "),
     ("lgpl", "lgpl", ""),
     ("agpl", "gnu", "affero general public "),
     ("agpl", "agpl", ""),
@@ -111,7 +113,6 @@ SENTENCES = [
     ("zlib", "origin of this software must not be ", "misrepresented", ""),
     ("zlib", "versions must be plainly marked as such and must not be ", "misrepresented", "as being the original software "),
     ("gpl", "program is distributed in the hope that it will be ", "useful", "but without any warranty "),
-    ("lgpl", "library is distributed in the hope that it will be ", "useful", "but without any warranty "),
     ("mpl", "", "covered", "software is provided under this license on an as is basis "),
     ("wtfpl", "is permitted to copy and distribute ", "verbatim", "or modified copies of this license document "),
     ("unlicense", "this is free and ", "unencumbered", "software released into the public domain "),
@@ -119,6 +120,19 @@ SENTENCES = [
     ("artistic", "the ", "intent", "of this document is to state the conditions under which a package "),
     ("python", "", "psf", "is making python available to licensee on an as is basis "),
     ("public-domain", "the author ", "disclaims", "copyright to this source code "),
+    ("mit", "associated documentation files the software to ", "deal", "in the software without restriction "),
+    ("ncsa", "associated documentation files the software to ", "deal", "with the software without restriction "),
+    ("agpl", "version must prominently offer all users ", "interacting", "with it remotely through a computer network "),
+    ("epl", "distribution of the program constitutes recipient s ", "acceptance", "of this agreement "),
+    ("mpl", "this source code form is ", "incompatible", "with secondary licenses "),
+    ("busl", "create derivative works redistribute and make non ", "production", "use of the licensed work "),
+    ("sspl", "a modified version available to third parties as a ", "service", "you must make the service source code available "),
+    ("json", "the software shall be used for good not ", "evil", ""),
+    ("beerware", "stuff is worth it you can buy me a ", "beer", "in return "),
+    ("openssl", "by the openssl project for use in the openssl ", "toolkit", ""),
+    ("vim", "there are no restrictions on distributing ", "unmodified", "copies of vim "),
+    ("ofl", "in original or modified versions may be ", "sold", "by itself "),
+    ("cecill", "a free software license agreement that is the ", "result", "of discussions between its authors "),
 ]
 
 # Words that grant something: before "under" or "by", they lead up to a name without the word "license".
@@ -151,13 +165,22 @@ def signature_rules(spark: SparkSession) -> DataFrame:
 
 
 def _may_hold_license(text: Column) -> Column:
-    """Whether a text has words without which no rule can match."""
+    """Whether a text has words without which no rule can match.
+
+    Names need a form of "license", a grant before "under" or "by", or an SPDX tag. A
+    sentence needs its rare word and the two longest others.
+    """
     lowered = F.lower(text)
     gap = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-    own = dict.fromkeys(word for _, lead, word, rest in SENTENCES if "licen" not in lead + rest)
     found = lowered.contains("licen") | lowered.contains("spdx")
-    for word in own:
-        found |= lowered.contains(word)
+    for _, lead, word, rest in SENTENCES:
+        always = re.sub(r"\([^)]*\)\?", " ", f"{lead} {rest}").split()
+        if any("licen" in other for other in always):
+            continue
+        held = lowered.contains(word)
+        for other in sorted(always, key=len)[-2:]:
+            held &= lowered.contains(other)
+        found |= held
     return found | lowered.rlike(f"({GRANTS}){gap}(under|by)")
 
 

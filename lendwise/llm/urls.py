@@ -1,6 +1,7 @@
 """Allow or block URLs: by rules where one fits, else by their characters.
 
-URLs that the rules allow or block teach two Markov models over characters.
+URLs that the rules allow or block teach two Markov models over characters. They count contexts of
+up to four characters, each falling back on the next shorter one where it is rare.
 An unruled URL is judged by the difference of its log-likelihoods, divided by
 its length, against a cut-off calibrated on the ruled URLs: halfway between the
 typical scores of both kinds, or lower if that would block too many allowed ones.
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from lendwise.llm.columns import lower_ascii
 from lendwise.session import materialize
 
-# Characters of the models. All digits count as 0 and all others as ~; ^ pads the front and $ ends a URL.
-ALPHABET = "^$~0abcdefghijklmnopqrstuvwxyz/.-_%"
+# Characters of the models. All others count as ~; ^ pads the front and $ ends a URL.
+ALPHABET = "^$~0123456789abcdefghijklmnopqrstuvwxyz/.-_%"
+
+# Longest sequence that is counted: a character with its context.
+LONGEST = 5
 
 # Strength with which a longer context falls back on the next shorter one.
 BACKOFF = 4.0
@@ -50,52 +54,45 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _trigrams(urls: DataFrame) -> DataFrame:
-    """One row for each character of host and path, with the two before it."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(F.concat("host", "path")), "[0-9]", "0"), "[^0a-z/.\\-_%]", "~")
-    padded = F.concat(F.lit("^^"), plain, F.lit("$"))
-    return urls.withColumn("padded", padded).select(
-        *urls.columns,
-        F.posexplode(F.expr("transform(sequence(1, length(padded) - 2), i -> substring(padded, i, 3))")).alias(
-            "position", "trigram"
-        ),
-    )
+def _characters(urls: DataFrame) -> DataFrame:
+    """One row for each character of host and path, in ``gram`` with the four before it."""
+    plain = F.regexp_replace(F.lower(F.concat("host", "path")), "[^0-9a-z/.\\-_%]", "~")
+    padded = F.concat(F.lit("^" * (LONGEST - 1)), plain, F.lit("$"))
+    grams = F.expr(f"transform(sequence(1, length(padded) - {LONGEST - 1}), i -> substring(padded, i, {LONGEST}))")
+    return urls.withColumn("padded", padded).select(*urls.columns, F.posexplode(grams).alias("position", "gram"))
 
 
-def _log_ratios(counts: DataFrame) -> DataFrame:
-    """Log of allowed over blocked likelihood for every possible trigram.
+def _log_ratios(counts: DataFrame, grams: DataFrame) -> DataFrame:
+    """Log of allowed over blocked likelihood of the last character of each ``gram``.
 
-    The table has one row for each triple of the alphabet, however many URLs
-    there are. Each order is smoothed with the next lower one.
+    ``counts`` says how often each gram stands in allowed and in blocked URLs. A
+    character is looked up with every length of context, and so is the context alone.
     """
-    size = len(ALPHABET)
-    letter = lambda k: F.substring(F.lit(ALPHABET), 1, size).substr(
-        (F.floor(F.col("id") / size**k) % size + 1).cast("int"), F.lit(1)
+    sums = [F.sum(v).alias(v) for v in ("allow", "block")]
+    sizes = F.explode(F.sequence(F.lit(1), F.lit(LONGEST))).alias("size")
+    ends = counts.select("*", sizes).select("size", F.expr("right(gram, size)").alias("part"), "allow", "block")
+    ends = ends.groupBy("size", "part").agg(*sums)
+    contexts = ends.groupBy("size", F.expr("left(part, size - 1)").alias("part")).agg(*sums)
+    known = ends.withColumn("kind", F.lit("own")).unionByName(contexts.withColumn("kind", F.lit("context")))
+    wanted = grams.select("gram", sizes).select(
+        "gram", "size", F.expr("stack(2, 'own', right(gram, size), 'context', left(right(gram, size), size - 1)) as (kind, part)")
     )
-    table = counts.sparkSession.range(size**3).select(F.concat(letter(2), letter(1), letter(0)).alias("trigram"))
-    last, middle = F.substring("trigram", 3, 1), F.substring("trigram", 2, 1)
-    groups = {
-        "c3": F.col("trigram"),
-        "t3": F.substring("trigram", 1, 2),
-        "c2": F.substring("trigram", 2, 2),
-        "t2": middle,
-        "c1": last,
+    found = wanted.join(known, ["size", "kind", "part"], "left")
+    numbers = {
+        f"{kind}{size}_{verdict}": F.coalesce(F.sum(F.when((F.col("kind") == kind) & (F.col("size") == size), F.col(verdict))), F.lit(0))
+        for kind in ("own", "context")
+        for size in range(1, LONGEST + 1)
+        for verdict in ("allow", "block")
     }
-    for name, key in groups.items():
-        own = counts.groupBy(key.alias("key")).agg(*[F.sum(v).alias(f"{name}_{v}") for v in ("allow", "block")])
-        table = table.withColumn("key", key).join(F.broadcast(own), "key", "left").drop("key")
-    table = table.na.fill(0)
-    for verdict in ("allow", "block"):
-        total = counts.agg(F.coalesce(F.sum(verdict), F.lit(0))).scalar()
-        table = table.withColumn(f"t1_{verdict}", total)
+    table = found.groupBy("gram").agg(*[n.alias(name) for name, n in numbers.items()])
 
     def likelihood(verdict: str) -> Column:
-        n = lambda name: F.col(f"{name}_{verdict}")
-        single = (n("c1") + 1) / (n("t1") + size)
-        pair = (n("c2") + BACKOFF * single) / (n("t2") + BACKOFF)
-        return (n("c3") + BACKOFF * pair) / (n("t3") + BACKOFF)
+        chance = (F.col(f"own1_{verdict}") + 1) / (F.col(f"context1_{verdict}") + len(ALPHABET))
+        for size in range(2, LONGEST + 1):
+            chance = (F.col(f"own{size}_{verdict}") + BACKOFF * chance) / (F.col(f"context{size}_{verdict}") + BACKOFF)
+        return chance
 
-    return table.select("trigram", F.log(likelihood("allow") / likelihood("block")).alias("log_ratio"))
+    return table.select("gram", F.log(likelihood("allow") / likelihood("block")).alias("log_ratio"))
 
 
 def filter_urls(
@@ -113,16 +110,15 @@ def filter_urls(
     urls = urls.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
     urls = urls.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.col("match.verdict")
-    counts = materialize(
-        _trigrams(urls.where("match is not null").select("host", "path", verdict.alias("verdict")))
-        .groupBy("trigram")
-        .agg(*[F.count_if(F.col("verdict") == v).alias(v) for v in ("allow", "block")]),
-        "url-models",
-    )
+    ruled = urls.where("match is not null").select("host", "path", verdict.alias("verdict"))
+    counts = _characters(ruled).groupBy("gram").agg(*[F.count_if(F.col("verdict") == v).alias(v) for v in ("allow", "block")])
+    counts = materialize(counts, "url-models")
+    grams = _characters(urls.select("host", "path")).select("gram").distinct()
+    ratios = materialize(_log_ratios(counts, grams), "url-models")
     # Equal rows are scored together; their count brings them back.
     scored = materialize(
-        _trigrams(urls)
-        .join(F.broadcast(_log_ratios(counts)), "trigram")
+        _characters(urls)
+        .join(ratios, "gram")
         .groupBy("id", "url", "host", "path", "match")
         .agg(F.avg("log_ratio").alias("score"), F.count_if(F.col("position") == 0).alias("copies")),
         "url-scores",

@@ -263,6 +263,8 @@ def test_license_texts_without_a_name(spark):
         ("mit", "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software"),
         ("bsd", "Redistribution and use in source and binary forms, with or without\n * modification, are permitted"),
         ("isc", "Permission to use this software for any purpose with or without fee is hereby granted, provided that the above copyright notice appears"),
+        ("json", "The Software shall be used for Good, not Evil."),
+        ("agpl", "Your modified version must prominently offer all users interacting with it remotely through a computer network"),
         ("unlicense", "This is free and unencumbered software released into the public domain."),
         (None, "permission was granted, free of charge"),
     ]
@@ -288,6 +290,25 @@ def test_url_models_tell_unruled_urls_apart(spark):
     }
 
 
+def test_url_models_learn_a_rule_of_digits(spark):
+    # Invented addresses. Pages whose number begins with 1 are blocked; half of them only the models see.
+    pick = random.Random(9)
+    page = lambda start: f"{start}{pick.randint(100, 999)}"
+    rows = [(k, f"https://a.org/{pick.choice(['en', 'fr'])}/{page(pick.choice('23456789'))}") for k in range(400)]
+    rows += [(1000 + k, f"https://a.org/en/{page(1)}") for k in range(200)]
+    rows += [(2000 + k, f"https://b.org/en/{page(1)}") for k in range(50)]
+    rows += [(3000 + k, f"https://b.org/en/{page(pick.choice('23456789'))}") for k in range(50)]
+    rules = [("a.org/", "allow"), ("a.org/en/1", "block")]
+    judged = filter_urls(spark.createDataFrame(rows, "page_id int, url string"), rules).where("page_id >= 2000").collect()
+    right = [(r["verdict"] == "block") == (r["page_id"] < 3000) for r in judged]
+    assert len(right) == 100 and sum(right) >= 95
+
+
+def test_url_filter_without_rows(spark):
+    judged = filter_urls(spark.createDataFrame([], "page_id int, url string, gram int, host string"), [("a.org/", "allow")])
+    assert judged.count() == 0
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_round_trip(spark, tmp_path, compression):
     # Invented pages; some payloads hold version lines and whole false records.
