@@ -38,7 +38,7 @@ from lendwise.session import materialize
 
 TOKENS = 64  # minwise tokens of a set
 FIRST_BRANCHES = 13  # independent trees
-LEAF = 512  # nodes up to this size are compared exhaustively
+LEAF = 1024  # nodes up to this size are compared exhaustively
 LEVELS = 24  # branchings after the first
 NODE_ROWS = 100_000  # larger nodes branch again before they go to a task
 
@@ -103,16 +103,17 @@ def _next_node(node: np.ndarray, token: np.ndarray, pick: int) -> np.ndarray:
     return mix(node ^ (token.astype(np.uint64) + np.uint64((pick + 1) << 20)))
 
 
-def _descend(at: np.ndarray, node: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _descend(at: np.ndarray, node: np.ndarray, tokens: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and nodes one level down: each set goes to the child under the token that its node selects.
 
     Every node selects for itself, so a pair that parts in one tree can stay
-    together in the others. Every fourth node selects a second token: of a pair that is 80%
-    alike, as many copies stay together as part, however deep the tree.
+    together in the others. Of ``mixed`` nodes, every fourth selects a second token: of a pair that is
+    80% alike, as many copies stay together as part, however deep the tree. Where most sets are
+    about as alike as that, they are linked anyway, and more copies would only add work.
     """
     choice = mix(node ^ np.uint64(0x27D4EB2F))
     column = (choice >> np.uint64(8)).astype(np.int64) % TOKENS
-    twice = (choice & np.uint64(3)) == 0
+    twice = mixed & ((choice & np.uint64(3)) == 0)
     parents = np.append(at, at[twice])
     second = tokens[at[twice], (column[twice] + 1) % TOKENS]
     return parents, np.append(_next_node(node, tokens[at, column], 0), _next_node(node[twice], second, 1))
@@ -143,25 +144,42 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         tokens = _token_rows(batch.column("tokens"))
         node = batch.column("node").to_numpy().view(np.uint64)
-        at, node = _descend(np.arange(len(node)), node, tokens)
+        at, node = _descend(np.arange(len(node)), node, tokens, batch.column("mixed").to_numpy(zero_copy_only=False))
         columns = [batch.column(c).take(pa.array(at)) for c in ("key", "size", "tokens")]
         yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *columns], names=["node", "key", "size", "tokens"])
 
 
-def _alike(
-    tokens: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int, deviations: int = -4
-) -> np.ndarray:
-    """Whether pairs may reach the similarity: by the sizes for certain, by tokens within some deviations."""
+def _agreement(tokens: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal tokens of each pair of sets, which estimates their similarity."""
+    share = np.empty(len(a))
+    for part in range(0, len(a), 100_000):
+        share[part : part + 100_000] = (tokens[a[part : part + 100_000]] == tokens[b[part : part + 100_000]]).mean(axis=1)
+    return share
+
+
+def _least_agreement(percent: int, deviations: int) -> float:
+    """The similarity wanted, plus or minus some deviations of its estimate."""
     share = percent / 100
-    least = share + deviations * (share * (1 - share) / TOKENS) ** 0.5
-    able = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    return share + deviations * (share * (1 - share) / TOKENS) ** 0.5
+
+
+def _sizes_allow(sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+
+
+def _alike(tokens: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs may reach the similarity: by the sizes for certain, by tokens almost surely."""
+    able = _sizes_allow(sizes, a, b, percent)
     at = np.flatnonzero(able)
-    for part in range(0, len(at), 100_000):
-        chosen = at[part : part + 100_000]
-        able[chosen] = (tokens[a[chosen]] == tokens[b[chosen]]).mean(axis=1) >= least
+    able[at] = _agreement(tokens, a[at], b[at]) >= _least_agreement(percent, -4)
     return able
 
 
+def _is_mixed(agreement: np.ndarray, level: int, percent: int) -> np.ndarray:
+    """Whether a node's sets are less alike than wanted, on average; ``level`` tokens are equal by selection."""
+    return (agreement * TOKENS - level) / (TOKENS - level) < _least_agreement(percent, -1)
+
+
 def _leaf_groups(at, node, tokens, sizes, percent) -> tuple[np.ndarray, np.ndarray]:
     """Compare all sets of each small node; members of linked groups and their group's label."""
     left, right = [], []
@@ -214,18 +232,23 @@ def _similar_groups(percent: int) -> Callable[[pa.Table], pa.Table]:
             if not len(large):
                 break
             # Large nodes also link to their first set, in groups of bounded size.
-            linked = large[_alike(tokens, sizes, at[lead[large]], at[large], percent) & (large != lead[large])]
+            able = _sizes_allow(sizes, at[lead[large]], at[large], percent)
+            agree = _agreement(tokens, at[lead[large]], at[large])
+            linked = large[able & (agree >= _least_agreement(percent, -4)) & (large != lead[large])]
             part = (linked - lead[linked]) // (LEAF - 1)
             _, label = np.unique(lead[linked] * len(keys) + part, return_inverse=True)
             leaders, first = np.unique(label, return_index=True)
             found(np.concatenate([at[linked], at[lead[linked[first]]]]), np.concatenate([label, leaders]))
             # Where all sets surely link to the first, the node has no more to tell.
-            sure = _alike(tokens, sizes, at[lead[large]], at[large], percent, 2)
+            sure = able & (agree >= _least_agreement(percent, 2))
             open_nodes = np.zeros(len(node), bool)
             open_nodes[lead[large[~sure]]] = True
-            large = large[open_nodes[lead[large]]]
-            at, node = at[large], node[large]
-            at, node = _descend(at, node, tokens)
+            # Neighbours tell how alike the node's sets are on average; one lead alone may be unusual.
+            beside = np.where(large + 1 < lead[large] + size[large], large + 1, lead[large])
+            average = np.bincount(lead[large], _agreement(tokens, at[large], at[beside]), minlength=len(node))[lead[large]] / size[large]
+            going = open_nodes[lead[large]]
+            mixed, large = _is_mixed(average, level + 1, percent)[going], large[going]
+            at, node = _descend(at[large], node[large], tokens, mixed)
         members = np.concatenate([np.zeros(0, np.int64), *members])
         labels = np.concatenate([np.zeros(0, np.int64), *labels])
         order = np.lexsort((keys[members], labels))
@@ -319,10 +342,12 @@ def _beside_lead(percent: int) -> Callable:
             tokens = np.concatenate([_token_rows(batch.column(c)) for c in ("tokens", "lead_tokens")])
             sizes = np.concatenate([batch.column(c).to_numpy() for c in ("size", "lead_size")])
             own = np.arange(batch.num_rows)
-            near, sure = (_alike(tokens, sizes, own, own + len(own), percent, deviations) for deviations in (-4, 2))
+            able = _sizes_allow(sizes, own, own + len(own), percent)
+            agree = _agreement(tokens, own, own + len(own))
+            near, sure = (able & (agree >= _least_agreement(percent, deviations)) for deviations in (-4, 2))
             columns = [batch.column(c) for c in ("node", "name", "key", "lead")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(near), pa.array(sure)], names=["node", "name", "key", "lead", "near", "sure"]
+                [*columns, pa.array(near), pa.array(sure), pa.array(agree)], names=["node", "name", "key", "lead", "near", "sure", "agree"]
             )
 
     return run
@@ -353,15 +378,17 @@ def _small_enough_nodes(sets: DataFrame, percent: int) -> tuple[DataFrame, list[
             "node",
         ).select("node", F.xxhash64("node", part).alias("name"), "key", F.col("lead_key").alias("lead"), "size", "tokens", "lead_size", "lead_tokens")
         beside = materialize(
-            beside.mapInArrow(_beside_lead(percent), "node long, name long, key long, lead long, near boolean, sure boolean"),
+            beside.mapInArrow(_beside_lead(percent), "node long, name long, key long, lead long, near boolean, sure boolean, agree double"),
             "near-duplicates",
         )
         linked = beside.where("near and key != lead")
         groups += [linked.select("name", "key"), linked.select("name", F.col("lead").alias("key")).distinct()]
-        unsure = beside.where("not sure").select("node").distinct()
+        open_nodes = beside.groupBy("node").agg(F.bool_and("sure").alias("done"), F.avg("agree").alias("agree")).where("not done")
+        floor = _least_agreement(percent, -1) * (TOKENS - level - 1) + level + 1
+        open_nodes = open_nodes.select("node", (F.col("agree") * TOKENS < floor).alias("mixed"))
         nodes = materialize(
             nodes.join(leads, "node", "left_anti").union(
-                nodes.join(unsure, "node", "left_semi").mapInArrow(_branch, nodes.schema)
+                nodes.join(open_nodes, "node").mapInArrow(_branch, nodes.schema)
             ),
             "near-duplicates",
         )
