@@ -170,18 +170,22 @@ def _may_hold_license(text: Column) -> Column:
     Names need a form of "license", a grant before "under" or "by", or an SPDX tag. A
     sentence needs its rare word and the two longest others.
     """
-    lowered = F.lower(text)
     gap = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-    found = lowered.contains("licen") | lowered.contains("spdx")
-    for _, lead, word, rest in SENTENCES:
-        always = re.sub(r"\([^)]*\)\?", " ", f"{lead} {rest}").split()
-        if any("licen" in other for other in always):
-            continue
-        held = lowered.contains(word)
-        for other in sorted(always, key=len)[-2:]:
-            held &= lowered.contains(other)
-        found |= held
-    return found | lowered.rlike(f"({GRANTS}){gap}(under|by)")
+
+    def held(lowered: Column) -> Column:
+        found = lowered.contains("licen") | lowered.contains("spdx")
+        for _, lead, word, rest in SENTENCES:
+            always = re.sub(r"\([^)]*\)\?", " ", f"{lead} {rest}").split()
+            if any("licen" in other for other in always):
+                continue
+            whole = lowered.contains(word)
+            for other in sorted(always, key=len)[-2:]:
+                whole &= lowered.contains(other)
+            found |= whole
+        return found | lowered.rlike(f"({GRANTS}){gap}(under|by)")
+
+    # As the only element of an array, the text is put in lower case once for all conditions.
+    return F.exists(F.array(F.lower(text)), held)
 
 
 def _phrase_starts() -> Column:
