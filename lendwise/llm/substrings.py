@@ -13,7 +13,7 @@ in a third of all documents doesn't swamp the bucket of its hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,11 @@ from lendwise.llm.text import (
 # A null document id comes before all others.
 NULL_ID = -(1 << 63)
 
+# A task gathers texts until each hash bucket gets this many hashes on average, so that rows don't get
+# shorter and more numerous as buckets are added, but holds no more than the second number.
+ROW_HASHES = 256
+MOST_HASHES = 1 << 24
+
 SENT = "bucket int, settled boolean, hashes binary, checks binary, ids binary, row_keys binary, sizes binary, starts binary"
 
 
@@ -58,6 +63,11 @@ class Places:
     def __getitem__(self, chosen) -> Places:
         return Places(*(x[chosen] for x in (self.hashes, self.checks, self.ids, self.row_keys, self.starts)))
 
+    @staticmethod
+    def joined(parts: Sequence[Places]) -> Places:
+        columns = zip(*((p.hashes, p.checks, p.ids, p.row_keys, p.starts) for p in parts))
+        return Places(*(np.concatenate(c) for c in columns))
+
     def row(self, bucket: int, settled: bool) -> tuple:
         """A row to send, for places in the order of their documents."""
         new = np.append(True, self.row_keys[1:] != self.row_keys[:-1])[: len(self.starts)]
@@ -98,15 +108,33 @@ def _rows_sent(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
-def _sent(places: Places, buckets: int, settled: Places, turn: int) -> pa.RecordBatch:
-    """Rows for the bucket of each hash; what is settled goes along to any bucket."""
-    bucket, _ = _dealt(places.hashes, buckets)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [places[order[a:b]].row(k, False) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    if len(settled.starts):
-        rows.append(settled.row(turn % buckets, True))
-    return _rows_sent(rows)
+def _gathered(parts: Iterator[tuple[np.ndarray, Places, Places]], buckets: int) -> Iterator[tuple[np.ndarray, Places, Places]]:
+    """What successive texts send (probes, places, settled places), joined into fewer and larger parts."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0]) + len(part[1].starts)
+        if size >= min(ROW_HASHES * buckets, MOST_HASHES):
+            whole, held, size = _joined(held), [], 0
+            yield whole
+    if held:
+        yield _joined(held)
+
+
+def _joined(held: list[tuple[np.ndarray, Places, Places]]) -> tuple[np.ndarray, Places, Places]:
+    probes, places, settled = zip(*held)
+    return np.concatenate(probes), Places.joined(places), Places.joined(settled)
+
+
+def _by_bucket(bucket: np.ndarray) -> dict[int, slice]:
+    """Where each bucket's items lie among sorted bucket numbers."""
+    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+    return {int(bucket[a]): slice(a, b) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))}
+
+
+def _settled_row(settled: Places, buckets: int) -> list[tuple]:
+    """What is settled goes along to any bucket; documents differ in theirs."""
+    return [settled.row(int(settled.row_keys[0]) % buckets, True)] if len(settled.starts) else []
 
 
 def _found(row_keys: np.ndarray, starts: np.ndarray, parts: int) -> pa.Table:
@@ -157,8 +185,7 @@ def _places(part: pa.RecordBatch, window: np.ndarray, first: np.ndarray, hashes:
 def _probe_blocks(block: int, buckets: int) -> Callable:
     """Send the hash of every rolling window, and where it is a whole block also its place."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Places, Places]]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, first = _words(part)
@@ -171,22 +198,22 @@ def _probe_blocks(block: int, buckets: int) -> Callable:
                 count = np.diff(np.append(cuts, len(order)))
                 aligned = places.starts[order] % block == 0
                 twice = np.repeat(count > 1, count)  # settled within these texts
-                anchors = order[aligned & ~twice]
                 probe = count > 1
                 probe |= ~aligned[cuts]
-                bucket, probes = _dealt(hashes[cuts][probe], buckets)
-                bounds = np.searchsorted(bucket, np.arange(buckets + 1))
-                places.hashes, places.checks = _dealt(places.hashes, buckets)
-                anchors = np.sort(anchors)
-                anchors = anchors[np.argsort(places.hashes[anchors], kind="stable")]
-                limits = np.searchsorted(places.hashes[anchors], np.arange(buckets + 1))
-                rows = []
-                for k in range(buckets):
-                    row = places[anchors[limits[k] : limits[k + 1]]].row(k, False)
-                    rows.append((*row[:2], _packed(probes[bounds[k] : bounds[k + 1]]), *row[3:]))
-                turn += 1
-                rows.append(places[np.sort(order[aligned & twice])].row(turn % buckets, True))
-                yield _rows_sent(rows)
+                yield hashes[cuts][probe], places[np.sort(order[aligned & ~twice])], places[np.sort(order[aligned & twice])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for probes, anchors, settled in _gathered(found(batches), buckets):
+            bucket, probes = _dealt(np.sort(probes), buckets)
+            probed = _by_bucket(bucket)
+            bucket, anchors.checks = _dealt(anchors.hashes, buckets)
+            order = np.argsort(bucket, kind="stable")
+            anchored = _by_bucket(bucket[order])
+            rows = []
+            for k in sorted(probed.keys() | anchored.keys()):
+                row = anchors[order[anchored.get(k, slice(0))]].row(k, False)
+                rows.append((*row[:2], _packed(probes[probed.get(k, slice(0))]), *row[3:]))
+            yield _rows_sent(rows + _settled_row(settled, buckets))
 
     return run
 
@@ -208,8 +235,7 @@ def _match_blocks(table: pa.Table, parts: int) -> pa.Table:
 
 
 def _extend_hits(window: int, block: int, buckets: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Places, Places]]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, first = _words(part)
@@ -225,8 +251,14 @@ def _extend_hits(window: int, block: int, buckets: int) -> Callable:
                 checks = (window_hashes(words, window, 1)[starts] >> np.uint64(32)).astype(np.uint32)
                 places = _places(part, starts, first, hashes, checks)
                 lead, later = _later_places(places)
-                turn += 1
-                yield _sent(places[np.sort(lead)], buckets, places[np.sort(later)], turn)
+                yield hashes[:0], places[np.sort(lead)], places[np.sort(later)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, places, settled in _gathered(found(batches), buckets):
+            bucket, _ = _dealt(places.hashes, buckets)
+            order = np.argsort(bucket, kind="stable")
+            rows = [places[order[own]].row(k, False) for k, own in _by_bucket(bucket[order]).items()]
+            yield _rows_sent(rows + _settled_row(settled, buckets))
 
     return run
 

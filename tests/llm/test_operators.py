@@ -14,7 +14,7 @@ import pytest
 from corpus import LOWER, documents, words
 from pyspark.sql import functions as F
 
-from lendwise.llm import near_duplicates
+from lendwise.llm import near_duplicates, substrings
 from lendwise.llm.benchmarks import find_leaks
 from lendwise.llm.components import connected_components
 from lendwise.llm.licenses import find_licenses
@@ -359,3 +359,19 @@ def test_archives_of_other_writers(spark, tmp_path):
     digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
     assert {tuple(r) for r in got} == {(f"urn:uuid:{name}", None, 5, digest) for name in ("a-1", "b-2")}
     assert read_archives(spark, str(tmp_path)).where("page_id is not null").isEmpty()
+
+
+def test_passage_hashes_travel_in_full_rows_at_any_number_of_partitions():
+    pick = random.Random(3)
+    batches = [
+        pa.RecordBatch.from_pydict(
+            {"id": [k], "row_key": [k * 7], "text": [" ".join(str(pick.random()) for _ in range(20_000))]},
+            pa.schema([("id", pa.int64()), ("row_key", pa.int64()), ("text", pa.string())]),
+        )
+        for k in range(30)
+    ]
+    for partitions in (8, 2000):
+        sent = list(substrings._probe_blocks(10, 2 * partitions)(iter(batches)))
+        hashes = sum(len(x) for b in sent for column in ("hashes", "checks") for x in b.column(column).to_pylist()) // 4
+        assert hashes == 30 * (20_000 - 9)
+        assert sum(b.num_rows for b in sent) < hashes / 100
