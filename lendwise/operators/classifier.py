@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.params import LATE_CUTOFF
@@ -247,6 +247,26 @@ def score_loans(df: DataFrame, model: LateModel, cutoff: float = LATE_CUTOFF) ->
     )
 
 
+MODEL_SCHEMA = (
+    "levels map<string, array<string>>, with_durations boolean, more_numeric array<string>, "
+    "intercept double, coefficients array<double>, training_rows long"
+)
+
+
+def save_model(spark: SparkSession, model: LateModel, path: str) -> None:
+    """Write a fitted model as a table of one row at ``path``, which must not exist yet."""
+    e = model.encoding
+    row = (e.levels, e.with_durations, list(e.more_numeric), model.intercept, model.coefficients, model.training_rows)
+    spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> LateModel:
+    """The model that :func:`save_model` wrote to ``path``."""
+    row = spark.read.schema(MODEL_SCHEMA).parquet(path).first()
+    encoding = Encoding(row["levels"], row["with_durations"], tuple(row["more_numeric"]))
+    return LateModel(encoding, row["intercept"], row["coefficients"], row["training_rows"])
+
+
 def classifier_accuracy(test: DataFrame, model: LateModel) -> DataFrame:
     """Test rows and the share whose predicted class (probability > 0.5) is the label."""
     predicted = (model.margin() > 0).cast("int")

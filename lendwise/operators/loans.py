@@ -153,13 +153,11 @@ def violation_features(
     )
 
 
-def borrower_history(loans: DataFrame, policy: DataFrame) -> DataFrame:
-    """What the desk knew of each borrower at checkout, per loan.
+def borrower_days(loans: DataFrame, policy: DataFrame) -> DataFrame:
+    """Per borrower and day, the ``loans`` borrowed and those that began to run ``late``.
 
-    ``prior_loans`` counts the user's loans borrowed on earlier days, and
-    ``prior_late`` those of them that had run past their due day by then.
-    Loans are counted per user and day first, so a busy borrower's history is
-    never longer than the calendar.
+    A loan runs late from its due day on. A busy borrower has no more rows than the
+    calendar has days.
     """
     due = F.date_add("borrow_date", F.col("expected_days"))
     ran_late = due.isNotNull() & (F.col("return_date").isNull() | (due < F.col("return_date")))
@@ -170,25 +168,55 @@ def borrower_history(loans: DataFrame, policy: DataFrame) -> DataFrame:
             F.when(ran_late, F.greatest(due, "borrow_date")).alias("day"), nothing.alias("loans"), one.alias("late")
         ),
     )
-    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (
+    return (
         apply_policy(loans, policy)
         .select("user_id", F.inline(events))
         .where("day IS NOT NULL")
         .groupBy("user_id", "day")
         .agg(F.sum("loans").alias("loans"), F.sum("late").alias("late"))
-        .select(
-            "user_id",
-            F.col("day").alias("borrow_date"),
-            F.coalesce(F.sum("loans").over(before), nothing).alias("prior_loans"),
-            F.coalesce(F.sum("late").over(before), nothing).alias("prior_late"),
-        )
+    )
+
+
+def borrower_history(loans: DataFrame, policy: DataFrame) -> DataFrame:
+    """What the desk knew of each borrower at checkout, per loan.
+
+    ``prior_loans`` counts the user's loans borrowed on earlier days, and
+    ``prior_late`` those of them that had run past their due day by then.
+    """
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = borrower_days(loans, policy).select(
+        "user_id",
+        F.col("day").alias("borrow_date"),
+        F.coalesce(F.sum("loans").over(before), F.lit(0)).alias("prior_loans"),
+        F.coalesce(F.sum("late").over(before), F.lit(0)).alias("prior_late"),
     )
     return loans.select("loan_id", "user_id", "borrow_date").join(days, ["user_id", "borrow_date"]).select(
         "loan_id", "prior_loans", "prior_late"
     )
 
 
+def borrower_records(loans: DataFrame, policy: DataFrame) -> DataFrame:
+    """One row per borrower with all of :func:`borrower_days` as ``days``, to look up new loans in."""
+    return borrower_days(loans, policy).groupBy("user_id").agg(F.collect_list(F.struct("day", "loans", "late")).alias("days"))
+
+
+def with_prior_loans(new_loans: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``prior_loans`` and ``prior_late`` of :func:`borrower_history` from stored borrower records.
+
+    Both are 0 for a borrower without a record.
+    """
+
+    def before(name: str) -> Column:
+        add = lambda total, day: total + F.when(day["day"] < F.col("borrow_date"), day[name]).otherwise(0)
+        return F.coalesce(F.aggregate("days", F.lit(0).cast("long"), add), F.lit(0)).alias(name)
+
+    return (
+        new_loans.join(records, "user_id", "left")
+        .withColumns({"prior_loans": before("loans"), "prior_late": before("late")})
+        .drop("days")
+    )
+
+
 def overdue_summary_by_role(
     loans: DataFrame, policy: DataFrame, as_of: datetime.date = REPORT_DAY
 ) -> DataFrame:

@@ -89,6 +89,10 @@ def top_lost_loans(lost: DataFrame, k: int = TOP_LOST) -> DataFrame:
     return lost.orderBy(F.col("borrow_age").desc(), F.col("loan_id").asc()).limit(k)
 
 
+# One task compares about this many of a reader's books with all the others.
+READER_BOOKS = 500
+
+
 def also_borrowed(
     loans: DataFrame, catalog: DataFrame, suggestions: int = 5, least_borrowers: int = 2
 ) -> DataFrame:
@@ -97,12 +101,18 @@ def also_borrowed(
     Two books are linked when at least ``least_borrowers`` people borrowed
     both; their similarity is the share of both books' borrowers who did. Ties
     go to more shared borrowers, then to the smaller id. Each reader adds one
-    count for every two books they borrowed, combined before the shuffle.
+    count for every two books they borrowed, combined before the shuffle. The
+    books of an account with very many, such as a shared desk, are dealt into parts
+    that different tasks compare with all its books.
     """
     borrowed = loans.where(F.col("book_id").isNotNull()).select("user_id", "book_id").distinct()
-    other = borrowed.select("user_id", F.col("book_id").alias("also_book_id"))
+    books = borrowed.groupBy("user_id").agg(F.count(F.lit(1)).alias("books"))
+    parts = F.ceil(F.col("books") / READER_BOOKS).cast("int")
+    dealt = borrowed.join(books, "user_id").withColumn("parts", parts)
+    one = dealt.select("user_id", "book_id", F.pmod(F.hash("book_id"), "parts").alias("part"))
+    other = dealt.select("user_id", F.col("book_id").alias("also_book_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     shared = (
-        borrowed.join(other, "user_id")
+        one.join(other, ["user_id", "part"])
         .where(F.col("book_id") < F.col("also_book_id"))
         .groupBy("book_id", "also_book_id")
         .agg(F.count(F.lit(1)).alias("shared_borrowers"))

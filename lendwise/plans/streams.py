@@ -24,8 +24,8 @@ from lendwise.plans.circulation import CATALOG_ENTRIES_SQL
 from lendwise.plans.feeds import INGEST_LOAN_RECORDS_SQL, LOAN_STATE_SQL
 from lendwise.plans.report import Snapshot, run_circulation_report, write_table
 from lendwise.session import new_run_dir
-from lendwise.sources.tables import LOAN_UPDATES_SCHEMA, read_books, read_loan_updates, read_policy, table_path
-from lendwise.streaming import views
+from lendwise.sources.tables import LOAN_UPDATES_SCHEMA, read_books, read_loan_updates, read_loans, read_policy, table_path
+from lendwise.streaming import scoring, views
 from lendwise.streaming.ingest import read_batched_table, start_ingest_stream, write_batch_partition
 from lendwise.streaming.retention import OwnFolders
 from lendwise.streaming.sources import file_stream, trigger_args
@@ -269,6 +269,18 @@ def loan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_loan_history(spark, out)
 
 
+def score_checkouts_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late probability of every loan in the change feed, as known at its checkout.
+
+    The model is fitted to the loans table and saved first; the stream only applies it.
+    """
+    out = new_run_dir(spark, "score-checkouts")
+    scoring.prepare_scoring(read_loans(spark, tables_dir), read_policy(spark, tables_dir), f"{out}/model")
+    feed = _feed(tables_dir, "loan_updates")
+    scoring.start_scoring_stream(spark, feed, f"{out}/model", out, f"{out}/_checkpoint", interval=None).awaitTermination()
+    return scoring.read_scores(spark, out)
+
+
 # --- SQL statements of what the jobs return once the feed is drained -------
 #
 # Plain SQL over views named after the tables, stating each job's final
@@ -321,3 +333,17 @@ SELECT loan_id, user_id, book_id, borrow_date, return_date, reservation_status,
        lead(updated_at) OVER (PARTITION BY loan_id ORDER BY updated_at) AS valid_to, received_at
 FROM (SELECT DISTINCT * FROM loan_updates)
 """
+
+# What was known of each borrower at checkout, without the model's probability.
+LIVE_CHECKOUT_HISTORY_SQL = """
+WITH l AS (
+  SELECT d.*, borrow_date + expected_days AS due
+  FROM (SELECT DISTINCT * FROM loans) d LEFT JOIN loan_policy USING (user_role)),
+c AS (SELECT DISTINCT ON (loan_id) * FROM loan_updates ORDER BY loan_id, updated_at)
+SELECT c.loan_id, any_value(c.user_id) AS user_id, any_value(c.borrow_date) AS borrow_date,
+       count(p.loan_id) AS prior_loans,
+       count(p.loan_id) FILTER (p.due < c.borrow_date AND (p.return_date IS NULL OR p.due < p.return_date))
+         AS prior_late
+FROM c LEFT JOIN l p ON p.user_id = c.user_id AND p.borrow_date < c.borrow_date
+GROUP BY c.loan_id
+"""
