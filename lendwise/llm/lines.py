@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.columns import lower_ascii
+from lendwise.llm.columns import lower_ascii, unused_name
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACES = "\t\n\x0b\x0c\r "
@@ -89,28 +89,26 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id", t
         "flatten(transform(chunks, c -> filter(sequence(64 * c.chunk, 64 * c.chunk + 63),"
         " p -> shiftright(c.keep, cast(p % 64 as int)) & 1 = 0)))"
     )
-    rows = docs.select(
-        *[c for c in docs.columns if c.lower() != "line_counts"], F.xxhash64(id_column, text).alias("_row_key")
-    )
-    bitmaps = bitmaps.select(F.col("row_key").alias("_row_key"), dropped.alias("_dropped"))
-    lines = F.split(F.col(text), "\n")
-    kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("_lines").cast("long") - 1), F.col("_dropped"))
-    whole = F.col("_dropped").isNull()
+    key, gone, lines = (unused_name(docs, name) for name in ("row_key", "dropped", "lines"))
+    rows = docs.select(*[c for c in docs.columns if c.lower() != "line_counts"], F.xxhash64(id_column, text).alias(key))
+    bitmaps = bitmaps.select(F.col("row_key").alias(key), dropped.alias(gone))
+    kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), F.col(gone))
+    whole = F.col(gone).isNull()
     return (
-        rows.join(bitmaps, "_row_key", "left")
-        .withColumn("_lines", lines)
+        rows.join(bitmaps, key, "left")
+        .withColumn(lines, F.split(F.col(text), "\n"))
         .withColumn(
             "line_counts",
             F.struct(
-                F.when(F.col(text).isNull(), 1).otherwise(F.size("_lines")).cast("long").alias("total"),
-                F.when(whole, 0).otherwise(F.size("_dropped")).cast("long").alias("dropped"),
+                F.when(F.col(text).isNull(), 1).otherwise(F.size(lines)).cast("long").alias("total"),
+                F.when(whole, 0).otherwise(F.size(gone)).cast("long").alias("dropped"),
             ),
         )
         .withColumn(
             text,
             F.when(whole, F.col(text)).otherwise(
-                F.array_join(F.transform(kept, lambda i: F.get("_lines", i.cast("int"))), "\n")
+                F.array_join(F.transform(kept, lambda i: F.get(lines, i.cast("int"))), "\n")
             ),
         )
-        .drop("_row_key", "_dropped", "_lines")
+        .drop(key, gone, lines)
     )
