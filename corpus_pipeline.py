@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is
 written as Parquet and read again, so a stage can be repeated on its own and a
-lost executor costs a re-read, not a recomputation.
+lost executor costs a re-read, not a recomputation. All stages but the last return the columns
+they are given, whatever further columns those are, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm.benchmarks import find_leaks
+from lendwise.llm.columns import unused_name
 from lendwise.llm.lines import keep_lines, line_bitmaps
 from lendwise.llm.near_duplicates import link_near_duplicates
 from lendwise.llm.packing import pack_documents
@@ -20,7 +22,7 @@ from lendwise.sources.tables import table_path
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the standard quality policy."""
+    """Drop documents that fail the standard quality policy; null and empty texts fail it."""
     return quality_ledger(docs).where(~fails("standard")).select(*docs.columns)
 
 
@@ -31,14 +33,18 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = link_near_duplicates(docs).where("kept").select(F.col("row_key").alias("_row_key"))
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Repeated rows leave one row. Documents without words are like no other and stay.
+    """
+    key = unused_name(docs, "row_key")
+    kept = link_near_duplicates(docs).where("kept").select(F.col("row_key").alias(key))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; null texts hold none."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
 
