@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.params import OPENING_HOURS, TOP_LOST, TOP_TITLES
+from lendwise.session import materialize
 
 
 def hourly_usage(
@@ -89,10 +92,51 @@ def top_lost_loans(lost: DataFrame, k: int = TOP_LOST) -> DataFrame:
     return lost.orderBy(F.col("borrow_age").desc(), F.col("loan_id").asc()).limit(k)
 
 
-# One task compares about this many of a reader's books with all the others.
+# Books compared at once: a task counts about this many pairs of a book and another of its readers' books.
+COMPARED_PAIRS = 4_000_000
+
+# A row holds this many of a reader's books to compare with all their books.
 READER_BOOKS = 500
 
 
+def _numbered_books(readers: DataFrame, least_borrowers: int) -> DataFrame:
+    """Books that can be linked with their ``borrowers``, numbered from 0 by borrowers and then id."""
+    counts = readers.select(F.explode("books").alias("book_id")).groupBy("book_id").agg(F.count(F.lit(1)).alias("borrowers"))
+    order = counts.where(F.col("borrowers") >= least_borrowers).orderBy("borrowers", "book_id")
+    # The place is made of the number of a part and the row in that part.
+    placed = materialize(order.withColumn("place", F.monotonically_increasing_id()), "numbered-books")
+    part, row = F.shiftright("place", 33), F.col("place").bitwiseAND(2**33 - 1)
+    parts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
+    starts = F.broadcast(parts.select("part", before.alias("start")))
+    return placed.withColumn("part", part).join(starts, "part").select("book_id", "borrowers", (F.col("start") + row).cast("int").alias("number"))
+
+
+def _closest_books(steps: list[tuple[int, int]], suggestions: int, least_borrowers: int) -> Callable[[pa.Table], pa.Table]:
+    """Counts each book's shared borrowers with others and keeps the best links.
+
+    ``steps`` holds each number of borrowers with the first book that has it.
+    """
+    first, sizes = np.array(steps, dtype="int64").reshape(-1, 2).T
+
+    def closest(rows: pa.Table) -> pa.Table:
+        others = rows["others"].combine_chunks()
+        book = np.repeat(rows["number"].to_numpy().astype("int64"), others.value_lengths().to_numpy(zero_copy_only=False))
+        pairs, shared = np.unique(book << 32 | others.flatten().to_numpy(), return_counts=True)
+        book, other = pairs >> 32, pairs & (2**32 - 1)
+        linked = (shared >= least_borrowers) & (book != other)
+        book, other, shared = book[linked], other[linked], shared[linked]
+        borrowers = lambda number: sizes[np.searchsorted(first, number, side="right") - 1]
+        similarity = shared / (borrowers(book) + borrowers(other) - shared)
+        # Books that tie in both have equally many borrowers, so their numbers follow their ids.
+        order = np.lexsort((other, -shared, -similarity, book))
+        book, other, shared = book[order], other[order], shared[order]
+        best = np.arange(len(book)) - np.searchsorted(book, book) < suggestions
+        return pa.table({"number": book[best].astype("int32"), "other": other[best].astype("int32"), "shared_borrowers": shared[best].astype("int64")})
+
+    return closest
+
+
 def also_borrowed(
     loans: DataFrame, catalog: DataFrame, suggestions: int = 5, least_borrowers: int = 2
 ) -> DataFrame:
@@ -100,34 +144,52 @@ def also_borrowed(
 
     Two books are linked when at least ``least_borrowers`` people borrowed
     both; their similarity is the share of both books' borrowers who did. Ties
-    go to more shared borrowers, then to the smaller id. Each reader adds one
-    count for every two books they borrowed, combined before the shuffle. The
-    books of an account with very many, such as a shared desk, are dealt into parts
-    that different tasks compare with all its books.
+    go to more shared borrowers, then to the smaller id. Each book gets the lists of
+    its readers' books, as short numbers, and one task counts and ranks all
+    links of a group of books, so that links never leave it. Books with very many readers are
+    counted by several tasks, and so are the books of an account with very many,
+    such as a shared desk.
     """
-    borrowed = loans.where(F.col("book_id").isNotNull()).select("user_id", "book_id").distinct()
-    books = borrowed.groupBy("user_id").agg(F.count(F.lit(1)).alias("books"))
-    parts = F.ceil(F.col("books") / READER_BOOKS).cast("int")
-    dealt = borrowed.join(books, "user_id").withColumn("parts", parts)
-    one = dealt.select("user_id", "book_id", F.pmod(F.hash("book_id"), "parts").alias("part"))
-    other = dealt.select("user_id", F.col("book_id").alias("also_book_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    shared = (
-        one.join(other, ["user_id", "part"])
-        .where(F.col("book_id") < F.col("also_book_id"))
-        .groupBy("book_id", "also_book_id")
+    borrowed = loans.where(F.col("book_id").isNotNull()).groupBy("user_id").agg(F.collect_set("book_id").alias("books"))
+    readers = materialize(borrowed.select(F.monotonically_increasing_id().alias("reader"), F.col("user_id").isNotNull().alias("known"), "books"), "readers")
+    books = materialize(_numbered_books(readers, least_borrowers), "linkable-books")
+    lists = (
+        readers.where("known").select("reader", F.explode("books").alias("book_id"))
+        .join(books, "book_id")
+        .groupBy("reader")
+        .agg(F.sort_array(F.collect_list("number")).alias("others"))
+    )
+    lists = materialize(lists.select("others"), "reader-lists")
+    size = F.size("others").cast("long")
+    groups = int((lists.agg(F.sum(size * size)).first()[0] or 0) / COMPARED_PAIRS) + 1
+    parts = F.sequence(F.lit(0), F.floor((size - 1) / READER_BOOKS))
+    dealt = lists.select("others", F.explode(F.transform(parts, lambda k: F.slice("others", (k * READER_BOOKS + 1).cast("int"), READER_BOOKS))).alias("own"))
+    compared = dealt.repartition(groups, "own").select(F.explode("own").alias("number"), "others")
+
+    # Books whose readers' lists are too long for one task; few can be.
+    read = lists.select(F.explode("others").alias("number"), size.alias("size")).groupBy("number").agg(F.sum("size").alias("size"))
+    popular = F.broadcast(materialize(read.where(F.col("size") > COMPARED_PAIRS).select("number"), "popular-books"))
+    steps = books.groupBy("borrowers").agg(F.min("number").alias("first")).orderBy("first").select("first", "borrowers").collect()
+    closest = _closest_books([tuple(s) for s in steps], suggestions, least_borrowers)
+    few = (
+        compared.join(popular, "number", "left_anti")
+        .groupBy(F.pmod(F.hash("number"), F.lit(groups)).alias("group"))
+        .applyInArrow(closest, "number int, other int, shared_borrowers long")
+    )
+    many = (
+        compared.join(popular, "number", "left_semi")
+        .select("number", F.explode("others").alias("other"))
+        .where(F.col("number") != F.col("other"))
+        .groupBy("number", "other")
         .agg(F.count(F.lit(1)).alias("shared_borrowers"))
         .where(F.col("shared_borrowers") >= least_borrowers)
     )
-    borrowers = borrowed.groupBy("book_id").agg(F.count(F.lit(1)).alias("borrowers"))
     either = F.col("borrowers") + F.col("also_borrowers") - F.col("shared_borrowers")
     links = (
-        shared.join(borrowers, "book_id")
-        .join(borrowers.toDF("also_book_id", "also_borrowers"), "also_book_id")
+        few.unionByName(many)
+        .join(books, "number")
+        .join(books.toDF("also_book_id", "also_borrowers", "other"), "other")
         .withColumn("similarity", F.col("shared_borrowers") / either)
-        .select("similarity", "shared_borrowers", F.inline(F.array(
-            F.struct("book_id", "also_book_id"),
-            F.struct(F.col("also_book_id").alias("book_id"), F.col("book_id").alias("also_book_id")),
-        )))
     )
     best = Window.partitionBy("book_id").orderBy(F.desc("similarity"), F.desc("shared_borrowers"), "also_book_id")
     ranked = links.withColumn("suggestion_rank", F.row_number().over(best)).where(
