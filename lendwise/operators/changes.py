@@ -9,6 +9,8 @@ merged in any grouping - the property the streaming jobs rely on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,17 +19,17 @@ from lendwise.sources.tables import LOAN_COLUMNS
 STATE_COLUMNS = [*LOAN_COLUMNS, "updated_at"]
 
 
-def latest_state(updates: DataFrame) -> DataFrame:
-    """One row per loan id: its latest update (ten loan columns and ``updated_at``).
+def latest_state(updates: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    """One row per loan id: its latest update (``columns``, by default the ten of a loan and ``updated_at``).
 
     ``max_by`` is an ordinary aggregate, combined map-side, so a loan with
     many corrections costs no more than any other.
     """
-    row = F.struct(*[F.col(c) for c in STATE_COLUMNS])
+    row = F.struct(*[F.col(c) for c in columns])
     return (
         updates.groupBy("loan_id")
         .agg(F.max_by(row, F.col("updated_at")).alias("s"))
-        .select(*[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS])
+        .select(*[F.col(f"s.{c}").alias(c) for c in columns])
     )
 
 

@@ -23,7 +23,7 @@ readers that began earlier.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +56,12 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STATE_DDL)
 
 
-def state_as_of(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, state_dir: str, before: int | None = None, columns: Sequence[str] = STATE_COLUMNS
+) -> DataFrame:
     """One row per loan id from the base and changes older than batch ``before``.
 
-    Without ``before`` every stored batch counts.
+    Without ``before`` every stored batch counts. ``columns`` are those that the table was written with.
     """
     base_path, changes_path = f"{state_dir}/base", f"{state_dir}/changes"
     parts = []
@@ -69,7 +71,7 @@ def state_as_of(spark: SparkSession, state_dir: str, before: int | None = None)
         if before is not None:
             bases = bases.where(F.col(BASE_COL) < before)
         through = bases.agg(F.max(BASE_COL)).scalar()
-        parts.append(bases.where(F.col(BASE_COL) == through).select(*STATE_COLUMNS))
+        parts.append(bases.where(F.col(BASE_COL) == through).select(*columns))
     if _exists(spark, changes_path):
         changes = spark.read.parquet(changes_path)
         if before is not None:
@@ -78,13 +80,13 @@ def state_as_of(spark: SparkSession, state_dir: str, before: int | None = None)
             changes = changes.where(
                 through.isNull() | (F.col(BATCH_COL) > through)
             )
-        parts.append(changes.select(*STATE_COLUMNS))
+        parts.append(changes.select(*columns))
     if not parts:
-        return _empty(spark)
+        return _empty(spark).select(*columns)
     combined = parts[0]
     for part in parts[1:]:
         combined = combined.unionByName(part)
-    return latest_state(combined)
+    return latest_state(combined, columns)
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -99,10 +101,12 @@ def merge_updates(
     state_dir: str,
     compact_every: int = DEFAULT_COMPACT_EVERY,
     own: OwnFolders | None = None,
-) -> None:
+    columns: Sequence[str] = STATE_COLUMNS,
+) -> DataFrame:
     """Add a batch of loan updates to the state table (and compact when due).
 
-    With ``own``, folders written through it that newer ones replace are deleted.
+    Returns the batch as stored: the latest update per loan, with ``columns``. With ``own``,
+    folders written through it that newer ones replace are deleted.
     """
     if own:
         bases = [n for n in own.numbers("base") if n < batch_id]
@@ -110,14 +114,15 @@ def merge_updates(
             own.drop("changes", bases[-2] + 1)
             own.drop("base", bases[-2])
     changes = f"{state_dir}/changes/{BATCH_COL}={batch_id}"
-    latest_state(updates).write.mode("overwrite").parquet(changes)
+    latest_state(updates, columns).write.mode("overwrite").parquet(changes)
     if own:
         own.add("changes", batch_id, changes)
     if (batch_id + 1) % compact_every == 0:
         base = f"{state_dir}/base/{BASE_COL}={batch_id}"
-        state_as_of(spark, state_dir, before=batch_id + 1).write.mode("overwrite").parquet(base)
+        state_as_of(spark, state_dir, before=batch_id + 1, columns=columns).write.mode("overwrite").parquet(base)
         if own:
             own.add("base", batch_id, base)
+    return spark.read.parquet(changes)
 
 
 def start_state_stream(

@@ -1,35 +1,30 @@
 """Report views kept current from the loan change feed.
 
 The live views (checkouts and returns per day, open loans per category) are
-maintained incrementally. A stateful Structured Streaming operator
-(``applyInPandasWithState``, keyed by loan id) keeps what the views need of each loan's
-latest update in the stream's checkpointed state store, which holds it on disk, so that
-memory doesn't bound the number of loans. When a micro-batch brings a
-newer update for a loan, the operator emits the loan's previous state with
+maintained incrementally. Beside them the stream keeps a state table with what the
+views need of each loan's latest update (see :mod:`lendwise.streaming.state`). When a
+micro-batch brings a newer update for a loan, the loan's previous state counts with
 sign -1 and its new state with sign +1; records older than the stored state,
-and replayed copies, emit nothing. Each view then adds the batch's signed
+and replayed copies, add nothing. Each view then adds the batch's signed
 contributions to its previous version and writes the result as a new
 version named by the batch id.
 
-Per trigger the work is proportional to the batch (plus the small view),
-not to the whole history. A batch replayed after a failure sees the same
-stored state (the state store is versioned with the checkpoint) and the same
-previous view version, so it rewrites the same version: no double counting. Versions that
-newer ones replaced are deleted.
+Per trigger the stored loans are read and matched with those of the batch, without
+running code for each loan; only the batch and the small views are regrouped. A batch
+replayed after a failure sees the state before it and the same previous view version,
+so it rewrites the same version: no double counting. Versions that newer ones replaced
+are deleted.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lendwise.operators import series as ser
 from lendwise.operators.changes import STATE_COLUMNS
@@ -37,71 +32,24 @@ from lendwise.operators.loans import open_loans
 from lendwise.sources.tables import LOAN_UPDATES_SCHEMA
 from lendwise.streaming.retention import OwnFolders
 from lendwise.streaming.sources import file_stream, trigger_args
+from lendwise.streaming.state import merge_updates, state_as_of
 
 VERSION_COL = "version"
 
-# Keeps keyed state in local files, backed up to the checkpoint, instead of in memory.
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-
 # Versions of a view that stay: the newest, the one it was made from, and one for slow readers.
 KEPT_VERSIONS = 3
 
-INT_COLUMNS = {"overdue_status", "checkout_hour"}
-
-
-def _plain(value, column: str):
-    """A pandas cell as a plain Python value (None for missing)."""
-    if value is None or value is pd.NaT:
-        return None
-    if isinstance(value, float) and np.isnan(value):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    if isinstance(value, np.generic):
-        value = value.item()
-    if column in INT_COLUMNS:
-        return int(value)
-    return value
 
+def signed_changes(known: DataFrame, newest: DataFrame) -> DataFrame:
+    """Rows with ``sign`` 1 for loans whose update in ``newest`` is new, and -1 for what it replaces.
 
-def state_changes(columns: list[str]) -> Callable:
-    """Emits retract and insert rows for a loan whose latest update changed.
-
-    ``columns`` are kept of each loan; the last one is ``updated_at``.
+    Both tables hold one row per loan and the same columns, ``updated_at`` among them.
     """
-
-    def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        chunks = [b for b in batches if len(b)]
-        if not chunks:
-            return
-        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        newest = rows.iloc[int(rows["updated_at"].to_numpy().argmax())]
-        new = tuple(_plain(newest[c], c) for c in columns)
-        if state.exists:
-            old = tuple(state.get)
-            if new[-1] <= old[-1]:
-                return
-            out = [(-1, *old), (1, *new)]
-        else:
-            out = [(1, *new)]
-        state.update(new)
-        yield pd.DataFrame.from_records(out, columns=["sign", *columns])
-
-    return changes
-
-
-def signed_changes(updates: DataFrame, needed: set[str]) -> DataFrame:
-    """Signed changes of the ``needed`` columns per loan from a stream of loan updates."""
-    columns = [c for c in STATE_COLUMNS if c in needed and c != "updated_at"] + ["updated_at"]
-    kinds = ", ".join(f"{c} {updates.schema[c].dataType.simpleString()}" for c in columns)
-    return (
-        updates.select("loan_id", *[c for c in columns if c != "loan_id"])
-        .groupBy("loan_id")
-        .applyInPandasWithState(
-            state_changes(columns), f"sign int, {kinds}", kinds, "append", GroupStateTimeout.NoTimeout
-        )
-    )
+    old = F.struct(*newest.columns)
+    replaced = known.join(newest.select("loan_id"), "loan_id", "left_semi").select("loan_id", old.alias("old"))
+    changed = newest.join(replaced, "loan_id", "left").where("old is null or updated_at > old.updated_at")
+    rows = F.array(F.struct(F.lit(1).alias("sign"), old.alias("loan")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("loan")))
+    return changed.select(F.inline(rows)).where("loan is not null").select("sign", "loan.*")
 
 
 @dataclass(frozen=True)
@@ -200,12 +148,18 @@ def start_view_stream(
     interval: str | None = "15 seconds",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start maintaining ``views`` (name -> view) under ``out_dir/views/<name>``."""
+    """Start maintaining ``views`` (name -> view) under ``out_dir/views/<name>``.
 
+    The loans' latest updates are kept in ``out_dir/state``.
+    """
     own = OwnFolders(spark)
+    state_dir = f"{out_dir}/state"
+    needed = {"loan_id", "updated_at"}.union(*[view.needs for view in views.values()])
+    columns = [c for c in STATE_COLUMNS if c in needed]
 
-    def per_batch(signed: DataFrame, batch_id: int) -> None:
-        signed = signed.persist()
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = merge_updates(spark, batch, batch_id, state_dir, own=own, columns=columns)
+        signed = signed_changes(state_as_of(spark, state_dir, before=batch_id, columns=columns), newest).persist()
         for name, view in views.items():
             path = f"{out_dir}/views/{name}"
             apply_delta(spark, view, signed, path, batch_id)
@@ -214,19 +168,12 @@ def start_view_stream(
         signed.unpersist()
 
     stream = file_stream(spark, source, LOAN_UPDATES_SCHEMA, None, max_files_per_trigger)
-    writer = (
-        signed_changes(stream, {c for view in views.values() for c in view.needs})
-        .writeStream.foreachBatch(per_batch)
+    return (
+        stream.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_args(interval))
+        .start()
     )
-    # A stream takes the session's settings as they are when it starts.
-    before = spark.conf.get(STATE_STORE_SETTING)
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STATE_STORE_SETTING, before)
 
 
 # --- the same views computed from a whole current-state table ---------------
