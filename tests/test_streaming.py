@@ -206,3 +206,21 @@ def test_report_log_ignores_a_repeated_arrival(spark, small_tables):
         logs.append(_rows(streams.read_run_log(spark, out), ["run_number", "report_day", "loans", "open_loans", "lost_loans", "refreshed_at"]))
     assert [len(log) for log in logs] == [1, 2, 2] and logs[2] == logs[1] and logs[1][0] == logs[0][0]
     assert streams.read_report_table(spark, out, "lost_loans").count() == logs[1][1][4]
+
+
+def test_views_need_no_code_for_each_loan(spark, small_tables):
+    """The stream keeps the loans in a table, not one by one; a late record and a copy change nothing."""
+    updates = read_loan_updates(spark, small_tables)
+    work = tempfile.mkdtemp(prefix="view-state-")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    wanted = {"daily_flows": views.DAILY_FLOWS, "open_loans_by_category": views.OPEN_LOANS_BY_CATEGORY}
+    newest = changes.latest_state(updates)
+    ids = ["loan_id", "updated_at"]
+    late = updates.join(newest.select(ids), ids, "left_anti").select(updates.columns)
+    for arrival in (updates.join(newest.select(ids), ids, "left_semi").select(updates.columns), late, updates):
+        arrival.write.mode("append").parquet(feed)
+        q = views.start_view_stream(spark, feed, wanted, out, os.path.join(work, "checkpoint"), interval=None)
+        q.awaitTermination()
+        assert not q.lastProgress.stateOperators
+        flows = views.read_view(spark, os.path.join(out, "views", "daily_flows"))
+        assert _rows(flows, ["date", "checkouts", "returns"]) == _rows(views.daily_flows_view(newest), ["date", "checkouts", "returns"])
