@@ -41,9 +41,6 @@ SECRET_CUE = r"(?i)(token|secret|password|passwd|pwd|key)[\"']? ?[:=] ?[\"']?$"
 # Characters of context before a candidate.
 CONTEXT = 24
 
-# The model learns from this many labelled candidates at most, chosen by hash.
-TRAINING_ROWS = 20_000
-
 # Share of the candidates accepted that must be right among those held out.
 PRECISION = 0.98
 
@@ -117,19 +114,22 @@ FEATURES = ["length", "digits", "letters", "capitals", "digit_runs", "turns", "d
 
 
 def accept_candidates(candidates: DataFrame) -> DataFrame:
-    """Candidates that are personal data by their label or by the model, with their ``score``."""
-    order = F.xxhash64("row", "start", "kind")
-    labelled = candidates.where("label is not null").orderBy(order, "row", "start", "kind").limit(TRAINING_ROWS)
-    sample = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled).withColumn("held_out", F.pmod(order, F.lit(4)) == 0), "personal-sample")
+    """Candidates that are personal data by their label or by the model, with their ``score``.
+
+    All labelled candidates count: three in four teach the model, the others set the cut-off. Those
+    with equal features and label are one row whose weight is their number.
+    """
+    held_out = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(4)) == 0
+    alike = candidates.where("label is not null").groupBy("label", held_out.alias("held_out"), *FEATURES).agg(F.count("*").cast("double").alias("weight"))
+    lessons = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(alike.orderBy(*FEATURES, "label")), "personal-lessons")
     known = candidates.where("label = 1").withColumn("score", F.lit(1.0))
-    kinds = {r["label"]: r["n"] for r in sample.where("not held_out").groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(kinds) < 2:
+    if lessons.where("not held_out").select("label").distinct().count() < 2:
         return known
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(sample.where("not held_out"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(lessons.where("not held_out"))
     chance = vector_to_array("probability")[1]
-    held = model.transform(sample.where("held_out")).select("label", chance.alias("score"))
+    held = model.transform(lessons.where("held_out")).select("label", "weight", chance.alias("score"))
     steps = F.explode(F.array(*[F.lit(k / 20) for k in range(10, 20)])).alias("cutoff")
-    precise = held.select("*", steps).where("score >= cutoff").groupBy("cutoff").agg(F.avg("label").alias("precision"))
+    precise = held.select("*", steps).where("score >= cutoff").groupBy("cutoff").agg((F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("precision"))
     cutoff = precise.where(F.col("precision") >= PRECISION).agg(F.min("cutoff")).first()[0]
     if cutoff is None:
         return known

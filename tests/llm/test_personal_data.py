@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lendwise.llm import personal_data
 from lendwise.llm.personal_data import find_personal_data, redact
 
 PATTERNS = {
@@ -89,3 +91,17 @@ def test_redacted_text_and_empty_table(spark):
     texts = docs.join(spans, "doc_id").select("doc_id", redact(F.col("text"), F.concat("plain", "added")).alias("text"))
     assert {r["doc_id"]: r["text"] for r in texts.collect()} == {1: "mail <email> or <phone>!", 2: "nothing"}
     assert find_personal_data(docs.where("false")).count() == 0
+
+
+def test_every_labelled_candidate_teaches_the_model(spark):
+    """Of 25,000 made-up candidates, the 600 that are personal have the largest hashes."""
+    hashed = spark.range(25_001).select(F.col("id").alias("row"), F.lit("number").alias("kind"), F.lit(0).alias("start"), F.lit(12).alias("end"))
+    place = F.row_number().over(Window.orderBy(F.xxhash64("row", "start", "kind").desc()))
+    personal = F.col("place") <= 601
+    features = {name: F.lit(0.0) for name in personal_data.FEATURES} | {"digits": F.when(personal, 12.0).otherwise(5.0)}
+    candidates = hashed.withColumn("place", place).select(
+        "row", "kind", "start", "end", F.lit("").alias("value"), F.lit("").alias("before"), F.lit(False).alias("plain"),
+        *[c.alias(name) for name, c in features.items()],
+        F.when(F.col("place") > 1, personal.cast("double")).alias("label"),
+    )
+    assert personal_data.accept_candidates(candidates).where("label is null").count() == 1
