@@ -20,19 +20,33 @@ from lendwise.streaming.sources import file_stream, trigger_args
 
 SCORE_COLUMNS = ["loan_id", "user_id", "borrow_date", "prior_loans", "prior_late", "late_probability"]
 
+# What the model and the borrowers' records take from a past loan.
+LEARNT_COLUMNS = ["user_id", "borrow_date", "return_date", "reservation_status", "overdue_status", "user_role", "book_category"]
+
 
 def prepare_scoring(loans: DataFrame, policy: DataFrame, model_dir: str) -> None:
     """Fit the checkout model on all loans that can teach it and save what scoring needs in ``model_dir``.
 
     The model knows role, category, reservation and the borrower's earlier loans. ``model_dir`` must not exist yet.
+    Past loans are looked up in the saved records like new ones, and of each loan only what that takes is kept.
     """
     spark = loans.sparkSession
-    loans = ln.distinct_loans(loans)
-    known = clf.eligible_loans(ln.violation_features(loans, policy)).join(ln.borrower_history(loans, policy), "loan_id")
+    loans = materialize(ln.distinct_loans(loans).select(*LEARNT_COLUMNS), "past-loans")
+    ln.borrower_records(loans, policy).write.parquet(f"{model_dir}/borrowers")
+    features = ln.apply_policy(loans, policy).select(
+        "user_id",
+        "borrow_date",
+        "expected_days",
+        "user_role",
+        "book_category",
+        F.col("reservation_status").cast("int").alias("reservation"),
+        F.col("overdue_status").alias(clf.LABEL),
+    )
+    eligible = clf.eligible_loans(features).where("user_id is not null and borrow_date is not null").drop("expected_days")
+    known = ln.with_prior_loans(eligible, spark.read.parquet(f"{model_dir}/borrowers")).drop("user_id", "borrow_date")
     known = materialize(known, "checkout-features")
     encoding = clf.learn_encoding(known, clf.WITHOUT_DURATIONS, ("prior_loans", "prior_late"))
     clf.save_model(spark, clf.fit_late_classifier(known, encoding), f"{model_dir}/model")
-    ln.borrower_records(loans, policy).write.parquet(f"{model_dir}/borrowers")
     policy.write.parquet(f"{model_dir}/policy")
 
 

@@ -13,6 +13,7 @@ from lendwise.operators import catalog as cat
 from lendwise.operators import classifier as clf
 from lendwise.operators import usage
 from lendwise.plans import streams
+from lendwise.session import materialize
 from lendwise.sources.tables import read_loan_updates, read_loans, read_policy
 from lendwise.streaming import ingest, scoring
 
@@ -57,6 +58,14 @@ def test_scores_survive_a_stop_late_checkouts_and_a_repeated_batch(spark, small_
     assert {r["loan_id"]: r for r in scoring.read_scores(spark, out).collect()} == scores
 
 
+def test_preparing_scores_keeps_no_ids_of_loans_or_books(spark, small_tables, tmp_path, monkeypatch):
+    """The model needs none of them, and they make up most of a stored loan."""
+    stored = []
+    monkeypatch.setattr(scoring, "materialize", lambda df, job: stored.extend(df.columns) or materialize(df, job))
+    scoring.prepare_scoring(read_loans(spark, small_tables), read_policy(spark, small_tables), str(tmp_path / "model"))
+    assert "prior_late" in stored and not {"loan_id", "book_id"} & set(stored)
+
+
 def test_saved_model_is_read_back_unchanged(spark, tmp_path):
     encoding = clf.Encoding({"user_role": ["staff"], "book_category": []}, False, ("prior_loans",))
     for k, model in enumerate((clf.LateModel(encoding, 0.1, [1.5, -2.0, 0.0], 7), clf.LateModel(encoding, None, [None] * 3, 0))):
