@@ -21,9 +21,10 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
 
     Rows sharing a ``loan_id`` are exact copies, so any one of them will do.
     The shuffle is keyed by the loan id, which spreads evenly whatever the
-    book or borrower skew.
+    book or borrower skew. Copies are rare, so they are dropped after the shuffle
+    only: before it, a task would sort all rows it has read in memory.
     """
-    return loans.dropDuplicates(["loan_id"])
+    return loans.repartition("loan_id").dropDuplicates(["loan_id"])
 
 
 def distinct_loans_with(loans: DataFrame, *columns: str) -> DataFrame:

@@ -90,3 +90,14 @@ def test_repeated_rows_count_once(spark):
         {"loan_id": "x2", "borrow_date": D(2026, 1, 2)}
     ]
     assert ln.distinct_loans(loans_frame(spark, rows)).count() == 2
+
+
+def test_copies_are_dropped_after_the_shuffle_only(spark, small_tables):
+    from lendwise.sources.tables import read_loans
+
+    loans = ln.distinct_loans(read_loans(spark, small_tables))
+    plan = loans._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first. No task sorts or groups the rows it has just read.
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan.split("Exchange")[0]
+    assert "Aggregate" not in plan.split("Exchange")[1] and "Sort" not in plan.split("Exchange")[1]
