@@ -1,9 +1,9 @@
 """The circulation report: one snapshot run that writes every report table.
 
-A run first writes a snapshot of its inputs (distinct loans, catalog entries,
-policy) into its run folder and derives every table from that snapshot, so
-all tables agree with each other even if the sources change meanwhile, and
-the loans are de-duplicated once rather than once per table. Each table is
+A run first writes a snapshot of its inputs into its run folder: catalog entries, policy,
+and the distinct loans with their titles, which are a report table themselves. Every other table
+is derived from that snapshot, so all tables agree with each other even if the sources change
+meanwhile, and the loans are de-duplicated and stored once. Each table is
 written as Parquet under the run folder; the run's result lists each table
 with its row count. The report day and threshold are parameters, never the
 wall clock.
@@ -36,7 +36,7 @@ from lendwise.plans.circulation import (
 from lendwise.plans.risk import riskiest_first, train_late_model
 from lendwise.session import new_run_dir
 from lendwise.sources import export
-from lendwise.sources.tables import read_books, read_loans, read_policy
+from lendwise.sources.tables import LOAN_COLUMNS, read_books, read_loans, read_policy
 
 REPORT_TABLES = [
     "enriched_loans",
@@ -84,7 +84,10 @@ def run_circulation_report(
     as_of: datetime.date = REPORT_DAY,
     threshold_days: int = LOST_THRESHOLD_DAYS,
 ) -> dict[str, str]:
-    """Write every report table and the loans CSV; returns table name -> path."""
+    """Write every report table and the loans CSV; returns table name -> path.
+
+    ``snap.loans`` is read once, for the enriched loans; all other tables take the loans from there.
+    """
     spark = snap.loans.sparkSession
     paths = {name: f"{run_dir}/tables/{name}" for name in REPORT_TABLES}
 
@@ -92,25 +95,24 @@ def run_circulation_report(
         df.write.mode("overwrite").parquet(paths[name])
         return spark.read.parquet(paths[name])
 
-    write("enriched_loans", cat.enrich_loans(snap.loans, snap.catalog))
-    demand = write("demand_backtest", fc.forecast_demand(ser.monthly_demand(snap.loans)))
-    split = fc.availability_split(ser.availability_series(snap.loans, snap.catalog))
+    loans = write("enriched_loans", cat.enrich_loans(snap.loans, snap.catalog)).select(*LOAN_COLUMNS)
+    demand = write("demand_backtest", fc.forecast_demand(ser.monthly_demand(loans)))
+    split = fc.availability_split(ser.availability_series(loans, snap.catalog))
     split = write_table(split, f"{run_dir}/work/availability_series")
     availability = write("availability_backtest", fc.compare_availability(split))
     write("model_metrics", mt.model_scoreboard(demand, availability))
     write(
         "lost_loans",
-        lost_loans_report(snap.loans, snap.catalog, snap.policy, as_of, threshold_days),
+        lost_loans_report(loans, snap.catalog, snap.policy, as_of, threshold_days),
     )
-    features = ln.violation_features(snap.loans, snap.policy, as_of)
-    features = write_table(features, f"{run_dir}/work/loan_features")
-    late = train_late_model(features)
+    # Reading a few columns of the loans again costs less than another copy of them.
+    late = train_late_model(ln.violation_features(loans, snap.policy, as_of))
     write(
         "scored_loans",
         late.scored_open_loans().select("loan_id", "margin", "late_probability", "predicted_late"),
     )
     write("classifier_accuracy", clf.classifier_accuracy(late.test, late.model))
-    export.write_loans_csv(snap.loans, f"{run_dir}/export/loans_csv")
+    export.write_loans_csv(loans, f"{run_dir}/export/loans_csv")
     return paths
 
 
@@ -134,11 +136,10 @@ def circulation_report(
 ) -> DataFrame:
     """Run the full report from one snapshot of the tables; returns row counts."""
     run_dir = run_dir or new_run_dir(spark, "report")
-    snap = write_snapshot(
-        read_loans(spark, tables_dir),
-        read_books(spark, tables_dir),
-        read_policy(spark, tables_dir),
-        run_dir,
+    snap = Snapshot(
+        ln.distinct_loans(read_loans(spark, tables_dir)),
+        write_table(cat.dedupe_catalog(read_books(spark, tables_dir)), f"{run_dir}/snapshot/catalog"),
+        write_table(read_policy(spark, tables_dir), f"{run_dir}/snapshot/policy"),
     )
     paths = run_circulation_report(snap, run_dir, as_of, threshold_days)
     return row_counts(spark, paths)

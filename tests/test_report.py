@@ -26,6 +26,14 @@ def test_report_run_writes_every_table_and_the_export(spark, small_tables):
     assert exported == counts["enriched_loans"]
 
 
+def test_report_run_stores_the_loans_once_beside_the_export(spark, small_tables):
+    run_dir = os.path.join(tempfile.mkdtemp(prefix="report-"), "run")
+    loans = {r["report_table"]: r["row_count"]
+             for r in report.circulation_report(spark, small_tables, run_dir=run_dir).collect()}["enriched_loans"]
+    folders = [f"{kind}/{name}" for kind in ("snapshot", "tables", "work") for name in os.listdir(os.path.join(run_dir, kind))]
+    assert [f for f in folders if spark.read.parquet(os.path.join(run_dir, f)).count() == loans] == ["tables/enriched_loans"]
+
+
 def test_dashboard_has_six_panels(spark, small_tables):
     panels = report.dashboard_panels(spark, small_tables)
     names = {r["panel"] for r in panels.select("panel").distinct().collect()}
