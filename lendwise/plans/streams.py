@@ -114,7 +114,7 @@ def start_report_stream(
 ) -> StreamingQuery:
     """Start rerunning the whole circulation report as loan updates arrive in ``source``.
 
-    Each trigger merges the new updates, then writes the merged loans and every
+    Each trigger merges the new updates, then writes every
     report table under ``out_dir/runs/run=<batch>``, with the catalog and policy in
     ``tables_dir`` as they are at that time, and a row in the log (:func:`read_run_log`).
     ``as_of=None`` takes the day of the latest update received as the report day. Updates
@@ -137,12 +137,12 @@ def start_report_stream(
             received = max(received, last["received_until"])
         merge_updates(spark, batch, batch_id, state_dir, own=own)
         run_dir = f"{out_dir}/runs/run={batch_id}"
-        # Every report table reads this run's loans; merge the state once.
-        loans = write_table(state_as_of(spark, state_dir, before=batch_id + 1), f"{run_dir}/snapshot/loans")
+        state = state_as_of(spark, state_dir, before=batch_id + 1)
         catalog = write_table(cat.dedupe_catalog(read_books(spark, tables_dir)), f"{run_dir}/snapshot/catalog")
-        snapshot = Snapshot(loans, catalog, read_policy(spark, tables_dir))
+        snapshot = Snapshot(state, catalog, read_policy(spark, tables_dir))
         report_day = as_of or received.date()
         tables = run_circulation_report(snapshot, run_dir, report_day, threshold_days)
+        loans = spark.read.parquet(tables["enriched_loans"])
         row = loans.agg(F.count(F.lit(1)).alias("loans"), F.count_if(F.col("return_date").isNull()).alias("open_loans")).select(
             F.lit(last["run_number"] + 1 if last else 1).alias("run_number"),
             F.lit(report_day).alias("report_day"),

@@ -224,3 +224,16 @@ def test_views_need_no_code_for_each_loan(spark, small_tables):
         assert not q.lastProgress.stateOperators
         flows = views.read_view(spark, os.path.join(out, "views", "daily_flows"))
         assert _rows(flows, ["date", "checkouts", "returns"]) == _rows(views.daily_flows_view(newest), ["date", "checkouts", "returns"])
+
+
+def test_report_stream_stores_the_loans_of_a_run_once(spark, small_tables):
+    from lendwise.plans import streams
+
+    work = tempfile.mkdtemp(prefix="report-once-")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    read_loan_updates(spark, small_tables).write.parquet(feed)
+    streams.start_report_stream(spark, feed, small_tables, out, os.path.join(work, "cp"), interval=None).awaitTermination()
+    run = os.path.join(out, "runs", "run=0")
+    loans = streams.read_report_table(spark, out, "enriched_loans").count()
+    folders = [f"{kind}/{name}" for kind in ("snapshot", "tables", "work") for name in os.listdir(os.path.join(run, kind))]
+    assert [f for f in folders if spark.read.parquet(os.path.join(run, f)).count() == loans] == ["tables/enriched_loans"]
